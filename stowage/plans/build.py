@@ -20,7 +20,8 @@ class RentalBuild:
 
     ``units`` and ``rent_rows`` are typed as by :func:`staging.type_unit_lines`
     and :func:`staging.type_rent_roll`; they may still hold copies of a line.
-    With ``keyed=True`` they already carry a dense ``id`` and one row per line.
+    With ``keyed=True`` they are already staged: one row per line, a dense ``id``
+    and, for rent-roll rows, the cleaned tenant columns and parsed dates.
     """
 
     def __init__(self, units: DataFrame, rent_rows: DataFrame, *, keyed: bool = False):
@@ -42,7 +43,7 @@ class RentalBuild:
     @cached_property
     def staged_rent_roll(self) -> Keyed:
         if self._keyed:
-            return Keyed(staging.with_tenant_cleaning(self._rent_rows), -1)
+            return Keyed(self._rent_rows, -1)
         return staging.key_lines(staging.with_tenant_cleaning(self._rent_rows), "stage-rent-roll")
 
     @property

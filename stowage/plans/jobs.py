@@ -133,3 +133,138 @@ def keyed_rent_roll(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = b.rent_rows.join(tables.facility_lookup(b.facility.df), "facilityName", "left")
     rows = tables.with_unit_id(tables.with_tenant_id(rows, b.tenant.df), b.unit.df)
     return rows.select("id", "line_id", "facilityid", "unitid", "tenantid", "startdate")
+
+
+# audits ----------------------------------------------------------------------
+
+from stowage.operators.publish import RunStore  # noqa: E402
+from stowage.plans import migration, quality  # noqa: E402
+from stowage.plans.targets import target_root  # noqa: E402
+
+
+def staging_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each staging table and whether it is empty (an empty one stops the migration)."""
+    return migration.staging_sizes(_build(spark, source_dir))
+
+
+def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every NOT NULL column of the five tables built from all staged rows."""
+    return quality.not_null_report(quality.audit_frames(_build(spark, source_dir)))
+
+
+def audit_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated key values in the tables as the reference builds them."""
+    return quality.unique_report(quality.compat_frames(_build(spark, source_dir)))
+
+
+def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose foreign key names no parent, over the five built tables."""
+    return quality.orphan_report(quality.audit_frames(_build(spark, source_dir)))
+
+
+def audit_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text wider than its target column and amounts that do not fit DECIMAL(10,2)."""
+    return quality.limits_report(quality.audit_frames(_build(spark, source_dir)))
+
+
+def constraint_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One violation count per table, rule and column of the five built tables."""
+    return quality.constraint_report(quality.audit_frames(_build(spark, source_dir)))
+
+
+def long_facility_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities whose name is longer than 100 characters, trailing spaces counted."""
+    f = _build(spark, source_dir).facility.df
+    return f.where(F.length("name") > 100).select("facilityid", "name", F.length("name").alias("name_length"))
+
+
+def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged unit line and rent-roll row that cannot be published, with all its reasons."""
+    return migration.flag_rows(_build(spark, source_dir)).quarantine
+
+
+# migrations ------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, job: str, target_dir: str | None, part: str = "target") -> RunStore:
+    return RunStore(spark, f"{target_root(spark, job, target_dir)}/{part}")
+
+
+def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stage, quarantine, build, audit and publish the five tables; rows stored per table."""
+    store = _store(spark, "full_migration", target_dir)
+    run = migration.publish_kept(_build(spark, source_dir), store)
+    return migration.run_report(store, run)
+
+
+def strict_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every violation of a fail-on-error run; the five tables are published only when there is none."""
+    store = _store(spark, "strict_migration", target_dir)
+    found, _ = migration.publish_strict(_build(spark, source_dir), store)
+    return found
+
+
+def raw_staging_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Replace both staging tables with the current exports and verify the stored counts."""
+    store = _store(spark, "raw_staging_load", target_dir, "staging")
+    run = migration.stage_to_store(_build(spark, source_dir), store)
+    return _staging_report(store, run)
+
+
+def _staging_report(store: RunStore, run) -> DataFrame:
+    parts = []
+    for table in ("unit", "rentRoll"):
+        stored = store.read(table, run.run_id)
+        parts.append(
+            stored.agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("valid")).alias("invalid")
+            ).select(
+                F.lit(table).alias("table_name"),
+                "rows",
+                "invalid",
+                (F.col("rows") == F.lit(run.rows[table])).alias("verified"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def target_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load staging, then rebuild and republish all five tables from the stored staging tables."""
+    staging_store = _store(spark, "target_refresh", target_dir, "staging")
+    run = migration.stage_to_store(_build(spark, source_dir), staging_store)
+    store = _store(spark, "target_refresh", target_dir)
+    published = migration.publish_kept(migration.build_from_staging(staging_store, run.run_id), store)
+    return migration.run_report(store, published)
+
+
+def rerun_idempotence(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run the whole migration twice on one input and compare the stored tables."""
+    store = _store(spark, "rerun_idempotence", target_dir)
+    return migration.rerun_comparison(spark, Exports.read(spark, source_dir), store)
+
+
+def failed_publish_keeps_previous(
+    spark: SparkSession, exports: Exports, failing: Exports, target_dir: str | None = None
+) -> DataFrame:
+    """Publish ``exports``, fail a strict run on ``failing``, and show readers still see the first run."""
+    store = _store(spark, "failed_publish_keeps_previous", target_dir)
+    return migration.failed_publish_comparison(spark, exports, failing, store)
+
+
+def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish a full migration, then check each stored key runs exactly 1..N."""
+    store = _store(spark, "dense_key_check", target_dir)
+    run = migration.publish_kept(_build(spark, source_dir), store)
+    keys = {"facility": "facilityid", "unit": "unitid", "tenant": "tenantid",
+            "rentalContract": "rentalcontractid", "rentalInvoice": "invoiceid"}
+    parts = [
+        store.read(t, run.run_id).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(k).alias("min_key"), F.max(k).alias("max_key"),
+            F.count_distinct(k).alias("distinct_keys"),
+        ).select(F.lit(t).alias("table_name"), F.lit(k).alias("key_column"), "rows", "min_key", "max_key", "distinct_keys")
+        for t, k in keys.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -69,7 +69,6 @@ def type_rent_roll(rent_roll_export: DataFrame) -> DataFrame:
         (~(cast_failed(number_text, number) | cast_failed(rent_text, rent) | cast_failed(owed_text, owed))).alias(
             "valid"
         ),
-        cast_failed(rent_text, rent).alias("money_failed"),
     )
 
 
@@ -96,9 +95,25 @@ def key_lines(df: DataFrame, label: str) -> Keyed:
     return assign_dense_key(df, ["line_id"], "id", dedup_on=["line_id"], label=label)
 
 
+# Landed text kept beside the typed staging columns, so audits can tell a
+# missing value from one that failed its cast.
+UNIT_LANDED_TEXT = ("unit_number",)
+RENT_ROLL_LANDED_TEXT = ("unit_number", "monthly_rent", "current_rent_owed")
+
+
 def stage_units_output(staged: DataFrame) -> DataFrame:
     return staged.select(*STAGE_UNIT.column_names)
 
 
 def stage_rent_roll_output(staged: DataFrame) -> DataFrame:
     return staged.select(*STAGE_RENT_ROLL.column_names)
+
+
+def stored_units(staged: DataFrame) -> DataFrame:
+    """The unit staging table as stored: typed columns plus the landed unit number text."""
+    return staged.select(*STAGE_UNIT.column_names, *UNIT_LANDED_TEXT)
+
+
+def stored_rent_roll(staged: DataFrame) -> DataFrame:
+    """The rent-roll staging table as stored: typed columns plus the landed number and money text."""
+    return staged.select(*STAGE_RENT_ROLL.column_names, *RENT_ROLL_LANDED_TEXT)

@@ -61,6 +61,7 @@ def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> K
         dims["unitheight"].alias("unitheight"),
         F.col("first_line.unitType").alias("unittype"),
         money("latest_rent").alias("monthlyrent"),
+        "latest_rent",
     )
     return assign_dense_key(shaped, UNIT_KEY, "unitid", label="unit")
 
