@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.casts import money
+from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key
@@ -56,7 +56,7 @@ def build_unit_compat(units: DataFrame, rent_rows: DataFrame, facility: DataFram
 
 def build_contract_compat(rent_rows: DataFrame, tenant: DataFrame, unit_compat: DataFrame) -> Keyed:
     """Dated rows x tenants equal on name and email x unit rows of the same facility and number."""
-    dated = rent_rows.where(F.col("rentStartDate").isNotNull())
+    dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull())
     tenants = tenant.select(*NAME_EMAIL, "tenantid")
     with_tenants = null_safe_join(dated, tenants, NAME_EMAIL, "left")
     units = unit_compat.select(*UNIT_KEY, "unitid")

@@ -268,3 +268,279 @@ def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# diagnostics -------------------------------------------------------------------
+
+from stowage.operators import profile  # noqa: E402
+from stowage.plans import deliveries, diagnostics, incremental  # noqa: E402
+from stowage.plans.schema import TARGETS  # noqa: E402
+from stowage.sources import csv_lines  # noqa: E402
+from stowage.sources.exports import (  # noqa: E402
+    EXPORT_FILES, EXPORT_LINES, RENT_ROLL_EXPORT, UNIT_EXPORT, read_table,
+)
+
+
+def incomplete_unit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit lines that make no unit, with the reason."""
+    return diagnostics.incomplete_unit_lines(_build(spark, source_dir).units)
+
+
+def undated_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent-roll rows without a start date: tenants but no contract or invoice."""
+    return diagnostics.undated_rentals(_build(spark, source_dir))
+
+
+def unit_rent_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct rent seen per unit, how often, and its first and last staging ids."""
+    return diagnostics.unit_rent_history(_build(spark, source_dir).rent_rows)
+
+
+def multi_rent_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units charged more than one rent in the rent roll."""
+    return diagnostics.multi_rent_units(_build(spark, source_dir))
+
+
+def repeated_unit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units listed on more than one line, and whether the lines agree."""
+    return diagnostics.repeated_unit_lines(_build(spark, source_dir).units)
+
+
+def tenants_with_two_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who appear as several tenants because of different phones."""
+    return diagnostics.tenants_with_two_phones(_build(spark, source_dir).tenant.df)
+
+
+def shared_unit_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit numbers held by several facilities and the invoice fan-out they cause by number-only links."""
+    return diagnostics.shared_unit_numbers(_build(spark, source_dir))
+
+
+def unknown_unit_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent-roll rows that name no known unit, with the reason."""
+    return diagnostics.unknown_unit_rentals(_build(spark, source_dir))
+
+
+def date_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per date layout of the start and end date text."""
+    return diagnostics.date_format_profile(_rent_lines(spark, source_dir))
+
+
+def phone_length_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tenants whose cleaned phone is not a plausible 9- or 10-digit number."""
+    return diagnostics.phone_length_flags(_build(spark, source_dir).tenant.df)
+
+
+def redelivered_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals exported more than once under different landing ids."""
+    return diagnostics.redelivered_rentals(read_table(spark, source_dir, RENT_ROLL_EXPORT))
+
+
+def amount_owed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each contract's amount owed against the sum of its invoice balances."""
+    return diagnostics.amount_owed_reconciliation(_build(spark, source_dir))
+
+
+# profiles ----------------------------------------------------------------------
+
+
+def column_width_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest value of each text column of both staging tables."""
+    b = _build(spark, source_dir)
+    return profile.width_profile(staging.stage_units_output(b.units), "stage_units").unionByName(
+        profile.width_profile(staging.stage_rent_roll_output(b.rent_rows), "stage_rent_roll")
+    )
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, exact distinct values and text lengths of every column of both landed exports."""
+    return profile.column_profile(read_table(spark, source_dir, UNIT_EXPORT), UNIT_EXPORT).unionByName(
+        profile.column_profile(read_table(spark, source_dir, RENT_ROLL_EXPORT), RENT_ROLL_EXPORT)
+    )
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs and approximate distinct values of every column of both landed exports."""
+    return profile.approx_column_profile(read_table(spark, source_dir, UNIT_EXPORT), UNIT_EXPORT).unionByName(
+        profile.approx_column_profile(read_table(spark, source_dir, RENT_ROLL_EXPORT), RENT_ROLL_EXPORT)
+    )
+
+
+# Type map applied to the landed rent roll by ``lenient_column_cast``.
+RENT_ROLL_TYPE_MAP = {"unit_number": "BIGINT", "monthly_rent": "FLOAT", "current_rent_owed": "FLOAT"}
+
+
+def lenient_column_cast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Convert mapped rent-roll columns only where every value converts; report per column."""
+    lines = read_table(spark, source_dir, RENT_ROLL_EXPORT).dropDuplicates(["line_id"])
+    _, report = profile.lenient_cast(lines, RENT_ROLL_TYPE_MAP)
+    return report
+
+
+# deliveries --------------------------------------------------------------------
+
+
+def file_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manifest against landed files and lines: match, mismatch, undeclared, missing, unlisted."""
+    return deliveries.file_count_reconciliation(
+        read_table(spark, source_dir, EXPORT_FILES),
+        read_table(spark, source_dir, UNIT_EXPORT),
+        read_table(spark, source_dir, RENT_ROLL_EXPORT),
+        read_table(spark, source_dir, EXPORT_LINES),
+    )
+
+
+def delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours each delivered file took to arrive, and whether it arrived out of extraction order."""
+    return deliveries.delivery_lag(read_table(spark, source_dir, EXPORT_FILES))
+
+
+def late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent-roll lines written more than a day before the rest of their file."""
+    return deliveries.late_lines(read_table(spark, source_dir, RENT_ROLL_EXPORT))
+
+
+# raw CSV files -----------------------------------------------------------------
+
+UNIT_FILE_PREFIX = "legacy_unit_"
+RENT_ROLL_FILE_PREFIX = "legacy_rent_roll_"
+
+
+def ingest_unit_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw unit-list CSV file read into one text table, columns bound by header name."""
+    lines = read_table(spark, source_dir, EXPORT_LINES)
+    return csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS).df
+
+
+def ingest_rent_roll_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw rent-roll CSV file read into one text table, columns bound by header name."""
+    lines = read_table(spark, source_dir, EXPORT_LINES)
+    return csv_lines.read_csv_lines(lines, RENT_ROLL_FILE_PREFIX, csv_lines.RENT_ROLL_COLUMNS).df
+
+
+def inferred_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column types an exploratory read would infer for each raw CSV kind."""
+    lines = read_table(spark, source_dir, EXPORT_LINES)
+    units = csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS).df
+    rents = csv_lines.read_csv_lines(lines, RENT_ROLL_FILE_PREFIX, csv_lines.RENT_ROLL_COLUMNS).df
+    return (
+        profile.inferred_types(units, list(csv_lines.UNIT_COLUMNS))
+        .select(F.lit("unit").alias("kind"), "*")
+        .unionByName(
+            profile.inferred_types(rents, list(csv_lines.RENT_ROLL_COLUMNS)).select(F.lit("rent_roll").alias("kind"), "*")
+        )
+    )
+
+
+def csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
+    """A build over the raw CSV files, their record id standing in for line_id."""
+    lines = read_table(spark, source_dir, EXPORT_LINES)
+    units = csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS).df
+    rents = csv_lines.read_csv_lines(lines, RENT_ROLL_FILE_PREFIX, csv_lines.RENT_ROLL_COLUMNS).df
+    typed_units = staging.type_unit_lines(csv_lines.as_export_rows(units, csv_lines.UNIT_COLUMNS))
+    typed_rents = staging.type_rent_roll(csv_lines.as_export_rows(rents, csv_lines.RENT_ROLL_COLUMNS))
+    return RentalBuild(
+        typed_units.withColumn("id", F.col("line_id")),
+        staging.with_tenant_cleaning(typed_rents.withColumn("id", F.col("line_id"))),
+        keyed=True,
+    )
+
+
+def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Migrate the raw CSV files: typed staging, quarantine, five tables, publish and read-back."""
+    staging_store = _store(spark, "csv_migration", target_dir, "staging")
+    run = migration.stage_to_store(csv_build(spark, source_dir), staging_store)
+    store = _store(spark, "csv_migration", target_dir)
+    published = migration.publish_kept(migration.build_from_staging(staging_store, run.run_id), store)
+    return migration.run_report(store, published)
+
+
+# incremental loads -------------------------------------------------------------
+
+
+def incremental_tenant_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Tenants loaded in two batches by extraction time, load-1 keys kept."""
+    store = _store(spark, "incremental_tenant_load", target_dir)
+    return incremental.incremental_tenants(_build(spark, source_dir).rent_rows, store)
+
+
+def incremental_unit_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Units loaded in two batches by extraction time, load-1 facility and unit keys kept."""
+    store = _store(spark, "incremental_unit_load", target_dir)
+    b = _build(spark, source_dir)
+    return incremental.incremental_units(b.units, b.rent_rows, store)
+
+
+# streaming ---------------------------------------------------------------------
+
+from stowage.plans.targets import target_root as _root  # noqa: E402
+from stowage.streaming import rent_roll as rent_stream  # noqa: E402
+
+
+def _fresh(spark: SparkSession, job: str, target_dir: str | None) -> str:
+    from stowage.operators.publish import new_run_id
+
+    return f"{_root(spark, job, target_dir)}/{new_run_id()}"
+
+
+def streaming_rent_roll_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stream the rent roll into typed staging, one row per line_id, resumable from its checkpoint."""
+    path = f"{source_dir.rstrip('/')}/{RENT_ROLL_EXPORT}.parquet"
+    base = _fresh(spark, "streaming_rent_roll_ingest", target_dir)
+    schema = spark.read.parquet(path).schema
+    rent_stream.ingest_rent_roll(spark, path, f"{base}/staging", f"{base}/checkpoint", schema)
+    return spark.read.parquet(f"{base}/staging")
+
+
+def streaming_late_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rent-roll lines per extraction hour as a stream, lines behind the watermark dropped."""
+    path = f"{source_dir.rstrip('/')}/{RENT_ROLL_EXPORT}.parquet"
+    base = _fresh(spark, "streaming_late_lines", target_dir)
+    schema = spark.read.parquet(path).schema
+    rent_stream.count_lines_per_hour(spark, path, f"{base}/hours", f"{base}/checkpoint", schema)
+    return rent_stream.latest_hour_counts(spark, f"{base}/hours")
+
+
+# schema and counts ---------------------------------------------------------------
+
+
+def target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column types, nullability and widths the five tables are conformed to, checked on the built data."""
+    b = _build(spark, source_dir)
+    conformed = migration.conformed_targets(b)
+    rows = []
+    for spec in TARGETS:
+        df = conformed[spec.name]
+        types = dict((f.name, f.dataType.simpleString().upper()) for f in df.schema.fields)
+        for pos, c in enumerate(spec.columns, start=1):
+            rows.append((spec.name, pos, c.name, types[c.name], c.nullable, c.max_length))
+    layout = spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, nullable boolean, max_length int"
+    )
+    nan_free = migration.nan_check(conformed)
+    return layout.join(F.broadcast(nan_free), "table_name").drop("nan_free")
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the landed, staged and built tables, corrected and reference-compatible."""
+    b = _build(spark, source_dir)
+    counts: list[tuple[str, DataFrame]] = [
+        (t, read_table(spark, source_dir, t)) for t in (UNIT_EXPORT, RENT_ROLL_EXPORT, EXPORT_LINES, EXPORT_FILES)
+    ]
+    counts += [("stage_units", b.units), ("stage_rent_roll", b.rent_rows)]
+    counts += [
+        ("facility", b.facility.df), ("unit", b.unit.df), ("tenant", b.tenant.df),
+        ("rentalContract", b.contract.df), ("rentalInvoice", b.invoice.df),
+        ("unit_compat", b.unit_compat.df), ("rentalContract_compat", b.contract_compat.df),
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in counts]
+    pairings = compat.compat_invoice_counts(b.rent_rows, b.contract_compat.df, b.unit_compat.df)
+    parts.append(
+        pairings.agg(F.coalesce(F.sum("invoices"), F.lit(0)).cast("bigint").alias("rows")).select(
+            F.lit("rentalInvoice_compat").alias("table_name"), "rows"
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

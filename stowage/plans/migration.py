@@ -164,3 +164,22 @@ def failed_publish_comparison(spark: SparkSession, exports: Exports, failing: Ex
         after = store.read(t, latest)
         rows.append((t, first.rows[t], after.count(), latest == first.run_id and same_rows(before, after)))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, unchanged boolean")
+
+
+def nan_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: (table_name, nan_free); raises when a double or decimal holds NaN."""
+    parts = []
+    for name, df in tables.items():
+        floats = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("double", "float")]
+        nan = F.lit(0)
+        for c in floats:
+            nan = nan + F.count_if(F.isnan(c))
+        parts.append(df.agg(nan.alias("nans")).select(F.lit(name).alias("table_name"), (F.col("nans") == 0).alias("nan_free")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = materialize(out, "nan-check")
+    bad = [r["table_name"] for r in out.where(~F.col("nan_free")).collect()]
+    if bad:
+        raise PublishError(f"NaN in published doubles of {bad}")
+    return out

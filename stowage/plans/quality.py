@@ -168,8 +168,8 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
             ("money_not_number", cast_failed(blank_to_null("monthly_rent"), F.col("monthlyRent"))
              | cast_failed(blank_to_null("current_rent_owed"), F.col("currentRentOwed"))),
             ("money_out_of_range", money_out_of_range("monthlyRent") | money_out_of_range("currentRentOwed")),
-            ("start_missing", F.col("rentStartDate").isNull()),
-            ("start_unreadable", F.col("rentStartDate").isNotNull() & F.col("startdate").isNull()),
+            ("start_missing", blank_to_null("rentStartDate").isNull()),
+            ("start_unreadable", blank_to_null("rentStartDate").isNotNull() & F.col("startdate").isNull()),
             ("name_too_long", too_long("firstname", 50) | too_long("lastname", 50)),
             ("email_too_long", too_long("email", 100)),
             ("phone_too_long", too_long("phone_clean", 20)),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.casts import money
+from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key
@@ -26,10 +26,14 @@ def unit_lines(units: DataFrame) -> DataFrame:
     return units.where(F.col("facilityName").isNotNull() & F.col("unitNumber").isNotNull())
 
 
+def facility_names(units: DataFrame) -> DataFrame:
+    """Distinct non-NULL facility names of the unit list, compared exactly."""
+    return units.where(F.col("facilityName").isNotNull()).select(F.col("facilityName").alias("name")).distinct()
+
+
 def build_facility(units: DataFrame) -> Keyed:
     """One facility per distinct non-NULL facility name of the unit list, keyed in binary name order."""
-    names = units.where(F.col("facilityName").isNotNull()).select(F.col("facilityName").alias("name")).distinct()
-    return assign_dense_key(names, ["name"], "facilityid", label="facility")
+    return assign_dense_key(facility_names(units), ["name"], "facilityid", label="facility")
 
 
 def facility_lookup(facility: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def latest_rents(rent_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> Keyed:
+def unit_rows(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> DataFrame:
     """One row per (facilityName, unitNumber); attributes from its first line, rent from its latest row."""
     first = unit_lines(units).groupBy(*UNIT_KEY).agg(
         F.min(F.struct("line_id", "unitSize", "unitType")).alias("first_line")
@@ -63,17 +67,26 @@ def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> K
         money("latest_rent").alias("monthlyrent"),
         "latest_rent",
     )
-    return assign_dense_key(shaped, UNIT_KEY, "unitid", label="unit")
+    return shaped
+
+
+def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> Keyed:
+    """The unit table, keyed by facility name (binary) then unit number (numeric)."""
+    return assign_dense_key(unit_rows(units, rent_rows, facility), UNIT_KEY, "unitid", label="unit")
 
 
 def unit_lookup(unit: DataFrame) -> DataFrame:
     return unit.select(*UNIT_KEY, "unitid")
 
 
+def tenant_rows(rent_rows: DataFrame) -> DataFrame:
+    """Distinct cleaned tenants (NULL equal to NULL) with the first line giving each."""
+    return rent_rows.groupBy(*TENANT_KEY).agg(F.min("line_id").alias("first_line"))
+
+
 def build_tenant(rent_rows: DataFrame) -> Keyed:
-    """Distinct cleaned tenants of every rent-roll row (NULL equal to NULL), keyed by first appearance."""
-    tenants = rent_rows.groupBy(*TENANT_KEY).agg(F.min("line_id").alias("first_line"))
-    return assign_dense_key(tenants, ["first_line"], "tenantid", label="tenant")
+    """Distinct cleaned tenants of every rent-roll row, keyed by first appearance."""
+    return assign_dense_key(tenant_rows(rent_rows), ["first_line"], "tenantid", label="tenant")
 
 
 def tenant_lookup(tenant: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def with_unit_id(rows: DataFrame, unit: DataFrame) -> DataFrame:
 
 def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) -> Keyed:
     """One contract per rent-roll row with a start date text, keyed by file order."""
-    dated = rent_rows.where(F.col("rentStartDate").isNotNull())
+    dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull())
     joined = with_unit_id(with_tenant_id(dated, tenant), unit)
     shaped = joined.select(
         "line_id",

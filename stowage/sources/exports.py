@@ -26,3 +26,24 @@ class Exports:
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Exports":
         return cls(read_table(spark, source_dir, UNIT_EXPORT), read_table(spark, source_dir, RENT_ROLL_EXPORT))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system (HDFS, object store or local)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to stream from and an optional file-name filter.
+
+    A file stream watches a folder.  A table stored as a folder of parts is
+    streamed as is; a table stored as one file streams its parent folder,
+    filtered to that file name.
+    """
+    if is_directory(spark, path):
+        return path, None
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent or "/", name

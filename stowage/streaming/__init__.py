@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed rent-roll files."""
