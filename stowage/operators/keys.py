@@ -12,9 +12,10 @@ split, because the order is total.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.materialize import materialize
@@ -44,6 +45,8 @@ def assign_dense_key(
     *,
     start: int = 0,
     dedup_on: list[str] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    weight: str | None = None,
     label: str = "keyed",
 ) -> Keyed:
     """Add ``key`` = start + rank of each row in ``order_by`` (1-based, no gaps).
@@ -52,15 +55,27 @@ def assign_dense_key(
     first, as Spark sorts.  With ``dedup_on`` the rows are first reduced to one per
     value of those columns; the order must start with them so that the
     deduplication reuses the range partitioning instead of shuffling again.
+    ``prepare`` is a row-wise, order-keeping projection applied after the
+    shuffle, so per-row work runs spread over the range partitions and is
+    stored once with the keyed rows.
+
+    With ``weight`` (a non-negative integer column) each row owns a block of
+    that many consecutive keys and ``key`` is the first key of its block;
+    ``rows`` is then the total weight.  The within-partition running total is a
+    window over one range partition at a time, never over the whole table.
     """
     order = _order_cols(order_by)
     ranged = df.repartitionByRange(*order)
     if dedup_on:
         ranged = ranged.dropDuplicates(dedup_on)
-    tagged = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id())
+    ranged = ranged.sortWithinPartitions(*order)
+    if prepare is not None:
+        ranged = prepare(ranged)
+    tagged = ranged.withColumn(_POS, F.monotonically_increasing_id())
     stored = materialize(tagged, label)
 
-    counts = stored.groupBy(F.shiftright(F.col(_POS), 33).alias(_PART)).agg(F.count(F.lit(1)).alias("n")).collect()
+    size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    counts = stored.groupBy(F.shiftright(F.col(_POS), 33).alias(_PART)).agg(F.sum(size).alias("n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[_PART]):
         offsets.append((int(row[_PART]), running))
@@ -68,10 +83,11 @@ def assign_dense_key(
     spark = df.sparkSession
     offsets_df = spark.createDataFrame(offsets, f"{_PART} bigint, {_BASE} bigint")
 
-    keyed = (
-        stored.withColumn(_PART, F.shiftright(F.col(_POS), 33))
-        .join(F.broadcast(offsets_df), _PART)
-        .withColumn(key, F.col(_BASE) + (F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))) + F.lit(start + 1))
-        .drop(_POS, _PART, _BASE)
-    )
+    parts = stored.withColumn(_PART, F.shiftright(F.col(_POS), 33)).join(F.broadcast(offsets_df), _PART)
+    if weight:
+        before = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+        local = F.coalesce(F.sum(size).over(before), F.lit(0))
+    else:
+        local = F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
+    keyed = parts.withColumn(key, F.col(_BASE) + local + F.lit(start + 1)).drop(_POS, _PART, _BASE)
     return Keyed(keyed, running)

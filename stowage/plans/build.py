@@ -18,10 +18,10 @@ from stowage.sources.exports import Exports
 class RentalBuild:
     """Builders of one migration over typed unit lines and rent-roll rows.
 
-    ``units`` and ``rent_rows`` are typed as by :func:`staging.type_unit_lines`
-    and :func:`staging.type_rent_roll`; they may still hold copies of a line.
-    With ``keyed=True`` they are already staged: one row per line, a dense ``id``
-    and, for rent-roll rows, the cleaned tenant columns and parsed dates.
+    ``units`` and ``rent_rows`` are the landed exports, which may hold copies
+    of a line; staging types, cleans and keys them.  With ``keyed=True`` they
+    are already staged: one row per line, a dense ``id`` and, for rent-roll
+    rows, the cleaned tenant columns and parsed dates.
     """
 
     def __init__(self, units: DataFrame, rent_rows: DataFrame, *, keyed: bool = False):
@@ -31,20 +31,20 @@ class RentalBuild:
 
     @classmethod
     def from_exports(cls, exports: Exports) -> "RentalBuild":
-        return cls(staging.type_unit_lines(exports.unit_export), staging.type_rent_roll(exports.rent_roll_export))
+        return cls(exports.unit_export, exports.rent_roll_export)
 
     # staging -------------------------------------------------------------
     @cached_property
     def staged_units(self) -> Keyed:
         if self._keyed:
             return Keyed(self._units, -1)
-        return staging.key_lines(self._units, "stage-unit")
+        return staging.stage_unit_lines(self._units)
 
     @cached_property
     def staged_rent_roll(self) -> Keyed:
         if self._keyed:
             return Keyed(self._rent_rows, -1)
-        return staging.key_lines(staging.with_tenant_cleaning(self._rent_rows), "stage-rent-roll")
+        return staging.stage_rent_rows(self._rent_rows)
 
     @property
     def units(self) -> DataFrame:

@@ -18,6 +18,7 @@ from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key
+from stowage.operators.materialize import materialize
 from stowage.operators.lookup import null_safe_join
 from stowage.plans.tables import UNIT_KEY, facility_lookup, unit_lines
 
@@ -78,19 +79,44 @@ def contracts_by_number(contract_compat: DataFrame, unit_compat: DataFrame) -> D
     return contract_compat.select("rentalcontractid", "unitid").join(units, "unitid", "left")
 
 
-def build_invoice_compat(rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame) -> Keyed:
-    """Every rent-roll row x every compat contract whose unit number equals its number, in any facility."""
+def contracts_ranked_by_number(contract_compat: DataFrame, unit_compat: DataFrame) -> DataFrame:
+    """Compat contracts with their unit number and 1-based rank by rentalcontractid within that number."""
     contracts = contracts_by_number(contract_compat, unit_compat)
+    ranked = assign_dense_key(contracts, ["contract_number", "rentalcontractid"], "__g", label="contract-by-number").df
+    first = ranked.groupBy("contract_number").agg(F.min("__g").alias("__first"), F.count(F.lit(1)).alias("contracts"))
+    return null_safe_join(ranked, first, ["contract_number"], "inner").select(
+        "rentalcontractid", "contract_number", "unit_rent", "contracts", (F.col("__g") - F.col("__first") + 1).alias("within")
+    )
+
+
+def build_invoice_compat(rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame) -> Keyed:
+    """Every rent-roll row x every compat contract whose unit number equals its number, in any facility.
+
+    Invoice ids follow (row line_id, rentalcontractid).  Each row owns a block of
+    ids as long as its number of pairings; the block start is a weighted dense
+    key over the rent-roll rows and the position in the block is the
+    contract's rank within the unit number.  The pairs themselves come from one
+    equi-join and are never sorted or materialised.
+    """
+    contracts = materialize(contracts_ranked_by_number(contract_compat, unit_compat), "contracts-by-number")
+    per_number = contracts.groupBy(F.col("contract_number").alias("unitNumber")).agg(F.max("contracts").alias("contracts"))
     rows = rent_rows.select("line_id", "unitNumber", "startdate", "currentRentOwed")
-    pairs = rows.join(contracts, rows["unitNumber"].eqNullSafe(contracts["contract_number"]), "left")
+    weighted = null_safe_join(rows, per_number, ["unitNumber"], "left").withColumn(
+        "pairings", F.greatest(F.coalesce("contracts", F.lit(0)), F.lit(1))
+    )
+    blocks = assign_dense_key(weighted, ["line_id"], "first_invoice", weight="pairings", label="invoice-blocks")
+    pairs = blocks.df.drop("contracts").join(
+        contracts, blocks.df["unitNumber"].eqNullSafe(contracts["contract_number"]), "left"
+    )
     shaped = pairs.select(
+        (F.col("first_invoice") + F.coalesce("within", F.lit(1)) - 1).alias("invoiceid"),
         "line_id",
         "rentalcontractid",
         next_month_start("startdate").alias("invoiceduedate"),
         F.col("unit_rent").alias("invoiceamount"),
         money("currentRentOwed").alias("invoicebalance"),
     )
-    return assign_dense_key(shaped, ["line_id", "rentalcontractid"], "invoiceid", label="invoice-compat")
+    return Keyed(shaped, blocks.rows)
 
 
 def compat_invoice_counts(rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame) -> DataFrame:

@@ -37,11 +37,13 @@ def stage_rent_roll(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _unit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.distinct_lines(staging.type_unit_lines(Exports.read(spark, source_dir).unit_export))
+    """Typed unit lines, one per line_id, without ids; typing runs after the deduplicating shuffle."""
+    return staging.type_unit_lines(staging.distinct_lines(Exports.read(spark, source_dir).unit_export))
 
 
 def _rent_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.distinct_lines(staging.type_rent_roll(Exports.read(spark, source_dir).rent_roll_export))
+    """Typed rent-roll rows, one per line_id, without ids; typing runs after the deduplicating shuffle."""
+    return staging.type_rent_roll(staging.distinct_lines(Exports.read(spark, source_dir).rent_roll_export))
 
 
 # column cleaning -----------------------------------------------------------

@@ -90,9 +90,22 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["line_id"])
 
 
-def key_lines(df: DataFrame, label: str) -> Keyed:
-    """One row per ``line_id`` with ``id`` = rank of line_id, 1..N, in a single range shuffle."""
-    return assign_dense_key(df, ["line_id"], "id", dedup_on=["line_id"], label=label)
+def key_lines(df: DataFrame, label: str, prepare=None) -> Keyed:
+    """One row per ``line_id`` with ``id`` = rank of line_id, 1..N, in a single range shuffle.
+
+    ``prepare`` (typing, cleaning) runs after the shuffle, once per kept line.
+    """
+    return assign_dense_key(df, ["line_id"], "id", dedup_on=["line_id"], prepare=prepare, label=label)
+
+
+def stage_unit_lines(unit_export: DataFrame) -> Keyed:
+    """Typed unit staging with dense ids, materialised."""
+    return key_lines(unit_export, "stage-unit", type_unit_lines)
+
+
+def stage_rent_rows(rent_roll_export: DataFrame) -> Keyed:
+    """Typed and cleaned rent-roll staging with dense ids, materialised."""
+    return key_lines(rent_roll_export, "stage-rent-roll", lambda df: with_tenant_cleaning(type_rent_roll(df)))
 
 
 # Landed text kept beside the typed staging columns, so audits can tell a
