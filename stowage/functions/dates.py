@@ -107,14 +107,15 @@ def next_month_start(ts: Column | str) -> Column:
     return F.timestamp_add("MONTH", F.lit(1), month_start)
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_as_instant(ts: Column | str) -> Column:
     """TIMESTAMP_NTZ wall time read as a UTC instant (TIMESTAMP), exactly and whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
 
 
 def instant_as_ntz(ts: Column | str) -> Column:
     """Inverse of :func:`ntz_as_instant`: a TIMESTAMP back to its UTC wall time as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
