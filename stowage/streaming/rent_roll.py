@@ -64,11 +64,16 @@ def ingest_rent_roll(
 
 
 def hourly_line_counts(stream: DataFrame, watermark: str = "24 hours") -> DataFrame:
-    """Lines per extraction hour; lines behind the watermark on extracted_at are dropped."""
+    """Lines per extraction hour; lines behind the watermark on extracted_at are dropped.
+
+    Copies of a line share its extraction time, so deduplicating on
+    (line_id, event time) counts each line once while the watermark expires the
+    deduplication state and passes through unchanged to the hourly counts.
+    """
     events = stream.select("line_id", ntz_as_instant("extracted_at").alias("event_time"))
     return (
         events.withWatermark("event_time", watermark)
-        .dropDuplicatesWithinWatermark(["line_id"])
+        .dropDuplicates(["line_id", "event_time"])
         .groupBy(F.window("event_time", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(
