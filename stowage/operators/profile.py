@@ -48,18 +48,20 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and nulls, approximate distinct non-NULL values (HyperLogLog++)."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    stacked = F.stack(
-        F.lit(len(df.columns)),
-        *[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.col(f"n{i}"), F.col(f"d{i}"))],
-    ).alias("column_name", "nulls", "approx_distinct")
-    return wide.select(F.lit(table).alias("table_name"), F.col("__rows").alias("rows"), stacked).select(
-        "table_name", "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
+    """Per column: exact rows and nulls, approximate distinct non-NULL values (HyperLogLog++).
+
+    The table is unpivoted to (column, value) so each column's group carries a
+    single sketch; with 1% relative standard error the estimate stays well
+    inside 5% of the exact count.
+    """
+    cells = df.select(_stack([(c, F.col(c).cast("string")) for c in df.columns], ("column_name", "value")))
+    prof = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+    )
+    return prof.select(
+        F.lit(table).alias("table_name"), "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
         F.col("approx_distinct").cast("double"),
     )
 
