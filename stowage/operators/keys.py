@@ -5,7 +5,8 @@ Instead the rows are range-partitioned on the order, sorted within each
 partition and tagged with ``monotonically_increasing_id`` (partition index in
 the high bits, position in the low 33 bits).  The tagged rows are written once
 (see ``materialize``), the per-partition counts are aggregated into offsets
-(one row per partition, a bounded broadcast), and the key is
+(one number per partition, carried in the key expression itself, so no join
+is needed and the stored table keeps its file statistics), and the key is
 ``offset + position + 1``.  The result does not depend on how the input was
 split, because the order is total.
 """
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from stowage.operators.materialize import materialize
 
 _POS = "__stowage_pos"
-_PART = "__stowage_part"
-_BASE = "__stowage_base"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -75,19 +74,20 @@ def assign_dense_key(
     stored = materialize(tagged, label)
 
     size = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    counts = stored.groupBy(F.shiftright(F.col(_POS), 33).alias(_PART)).agg(F.sum(size).alias("n")).collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets.append((int(row[_PART]), running))
-        running += int(row["n"])
-    spark = df.sparkSession
-    offsets_df = spark.createDataFrame(offsets, f"{_PART} bigint, {_BASE} bigint")
-
-    parts = stored.withColumn(_PART, F.shiftright(F.col(_POS), 33)).join(F.broadcast(offsets_df), _PART)
+    counts = stored.groupBy(F.shiftright(F.col(_POS), 33).alias("part")).agg(F.sum(size).alias("n")).collect()
+    sizes = {int(r["part"]): int(r["n"] or 0) for r in counts}
+    # Offset of each partition = rows (or weight) of all partitions before it; one entry per partition.
+    bases, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        bases.append(running)
+        running += sizes.get(part, 0)
+
+    part = F.shiftright(F.col(_POS), 33)
+    base = F.element_at(F.lit(bases).cast("array<bigint>"), (part + 1).cast("int")) if bases else F.lit(0).cast("bigint")
     if weight:
-        before = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(part).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
         local = F.coalesce(F.sum(size).over(before), F.lit(0))
     else:
         local = F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
-    keyed = parts.withColumn(key, F.col(_BASE) + local + F.lit(start + 1)).drop(_POS, _PART, _BASE)
+    keyed = stored.withColumn(key, base + local + F.lit(start + 1)).drop(_POS)
     return Keyed(keyed, running)
