@@ -22,7 +22,7 @@ from stowage.operators.materialize import materialize
 from stowage.operators.lookup import null_safe_join
 from stowage.plans.tables import UNIT_KEY, facility_lookup, unit_lines
 
-NAME_EMAIL = ["firstname", "lastname", "email"]
+NAME_EMAIL = ["first_clean", "last_clean", "email"]
 
 
 def distinct_rents(rent_rows: DataFrame) -> DataFrame:

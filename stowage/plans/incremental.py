@@ -35,14 +35,25 @@ def incremental_tenants(rent_rows: DataFrame, store: RunStore, cutoff: _dt.datet
     store.publish({"tenant": first_table})
 
     kept = store.read("tenant").select(
-        "tenantid", "firstname", "lastname", "email", F.col("phone").alias("phone_clean")
+        "tenantid",
+        F.col("firstname").alias("first_clean"),
+        F.col("lastname").alias("last_clean"),
+        "email",
+        F.col("phone").alias("phone_clean"),
     )
     new = null_safe_join(tables.tenant_rows(rent_rows), kept.select(*TENANT_KEY), TENANT_KEY, "left_anti")
     numbered = assign_dense_key(new, ["first_line"], "tenantid", start=first.rows, label="tenant-new").df
     final = kept.withColumn("first_load", F.lit(True)).unionByName(
         numbered.select("tenantid", *TENANT_KEY, F.lit(False).alias("first_load"))
     )
-    out = final.select("tenantid", "firstname", "lastname", "email", F.col("phone_clean").alias("phone"), "first_load")
+    out = final.select(
+        "tenantid",
+        F.col("first_clean").alias("firstname"),
+        F.col("last_clean").alias("lastname"),
+        "email",
+        F.col("phone_clean").alias("phone"),
+        "first_load",
+    )
     store.publish({"tenant": out})
     return store.read("tenant")
 

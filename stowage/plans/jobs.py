@@ -68,7 +68,7 @@ def clean_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_tenant_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last names without surrounding white space, for every rent-roll row."""
     rows = staging.with_tenant_cleaning(_rent_lines(spark, source_dir))
-    return rows.select("line_id", "firstname", "lastname")
+    return rows.select("line_id", F.col("first_clean").alias("firstname"), F.col("last_clean").alias("lastname"))
 
 
 def parse_rent_dates(spark: SparkSession, source_dir: str) -> DataFrame:

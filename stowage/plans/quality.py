@@ -170,7 +170,7 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
             ("money_out_of_range", money_out_of_range("monthlyRent") | money_out_of_range("currentRentOwed")),
             ("start_missing", blank_to_null("rentStartDate").isNull()),
             ("start_unreadable", blank_to_null("rentStartDate").isNotNull() & F.col("startdate").isNull()),
-            ("name_too_long", too_long("firstname", 50) | too_long("lastname", 50)),
+            ("name_too_long", too_long("first_clean", 50) | too_long("last_clean", 50)),
             ("email_too_long", too_long("email", 100)),
             ("phone_too_long", too_long("phone_clean", 20)),
             ("unknown_unit", F.col("__known").isNull()),

@@ -73,11 +73,15 @@ def type_rent_roll(rent_roll_export: DataFrame) -> DataFrame:
 
 
 def with_tenant_cleaning(rent_rows: DataFrame) -> DataFrame:
-    """Add the cleaned tenant columns and parsed dates every later builder uses."""
+    """Add the cleaned tenant columns and parsed dates every later builder uses.
+
+    The cleaned names get names of their own: Spark resolves column names
+    without regard to case, so ``firstname`` would replace ``firstName``.
+    """
     return rent_rows.withColumns(
         {
-            "firstname": strip_space("firstName"),
-            "lastname": strip_space("lastName"),
+            "first_clean": strip_space("firstName"),
+            "last_clean": strip_space("lastName"),
             "phone_clean": clean_phone("phone"),
             "startdate": parse_date("rentStartDate"),
             "enddate": parse_date("rentEndDate"),

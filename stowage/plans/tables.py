@@ -18,7 +18,7 @@ from stowage.operators.lookup import null_safe_join
 from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TENANT, UNIT
 
 UNIT_KEY = ["facilityName", "unitNumber"]
-TENANT_KEY = ["firstname", "lastname", "phone_clean", "email"]
+TENANT_KEY = ["first_clean", "last_clean", "phone_clean", "email"]
 
 
 def unit_lines(units: DataFrame) -> DataFrame:
@@ -143,7 +143,13 @@ def unit_output(df: DataFrame) -> DataFrame:
 
 
 def tenant_output(df: DataFrame) -> DataFrame:
-    return df.select("tenantid", "firstname", "lastname", "email", F.col("phone_clean").alias("phone"))
+    return df.select(
+        "tenantid",
+        F.col("first_clean").alias("firstname"),
+        F.col("last_clean").alias("lastname"),
+        "email",
+        F.col("phone_clean").alias("phone"),
+    )
 
 
 def contract_output(df: DataFrame) -> DataFrame:
