@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
-from stowage.plans import compat, staging, tables
+from stowage.operators import profile
+from stowage.operators.publish import RunStore, new_run_id
+from stowage.plans import compat, deliveries, diagnostics, incremental, migration, quality, staging, tables
 from stowage.plans.build import RentalBuild
-from stowage.sources.exports import Exports
+from stowage.plans.schema import TARGETS
+from stowage.plans.targets import target_root
+from stowage.sources import csv_lines
+from stowage.sources.exports import EXPORT_FILES, EXPORT_LINES, RENT_ROLL_EXPORT, UNIT_EXPORT, Exports, read_table
+from stowage.streaming import rent_roll as rent_stream
 
 
 def _build(spark: SparkSession, source_dir: str) -> RentalBuild:
@@ -139,9 +145,6 @@ def keyed_rent_roll(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # audits ----------------------------------------------------------------------
 
-from stowage.operators.publish import RunStore  # noqa: E402
-from stowage.plans import migration, quality  # noqa: E402
-from stowage.plans.targets import target_root  # noqa: E402
 
 
 def staging_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,13 +277,6 @@ def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None
 
 # diagnostics -------------------------------------------------------------------
 
-from stowage.operators import profile  # noqa: E402
-from stowage.plans import deliveries, diagnostics, incremental  # noqa: E402
-from stowage.plans.schema import TARGETS  # noqa: E402
-from stowage.sources import csv_lines  # noqa: E402
-from stowage.sources.exports import (  # noqa: E402
-    EXPORT_FILES, EXPORT_LINES, RENT_ROLL_EXPORT, UNIT_EXPORT, read_table,
-)
 
 
 def incomplete_unit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -475,14 +471,10 @@ def incremental_unit_load(spark: SparkSession, source_dir: str, target_dir: str
 
 # streaming ---------------------------------------------------------------------
 
-from stowage.plans.targets import target_root as _root  # noqa: E402
-from stowage.streaming import rent_roll as rent_stream  # noqa: E402
 
 
 def _fresh(spark: SparkSession, job: str, target_dir: str | None) -> str:
-    from stowage.operators.publish import new_run_id
-
-    return f"{_root(spark, job, target_dir)}/{new_run_id()}"
+    return f"{target_root(spark, job, target_dir)}/{new_run_id()}"
 
 
 def streaming_rent_roll_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

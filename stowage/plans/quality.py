@@ -10,7 +10,7 @@ from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
 from stowage.functions.text import width
 from stowage.operators import audit
 from stowage.plans.build import RentalBuild
-from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TARGET_BY_NAME, TARGETS, UNIT
+from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TARGETS, UNIT
 from stowage.plans.tables import UNIT_KEY, tenant_output
 from stowage.spec import TableSpec
 
@@ -22,7 +22,6 @@ AMOUNT_SOURCES = {
     ("rentalInvoice", "invoicebalance"): "currentRentOwed",
 }
 
-TABLE_ORDER = [t.name for t in TARGETS]
 
 
 def audit_frames(b: RentalBuild) -> dict[str, DataFrame]:
@@ -185,9 +184,3 @@ def quarantine(units_flagged: DataFrame, rents_flagged: DataFrame) -> DataFrame:
     r = rents_flagged.where(F.size("reasons") > 0).select(F.lit("rent_roll").alias("source"), "line_id", "id", "reasons")
     return u.unionByName(r)
 
-
-__all__ = [
-    "AMOUNT_SOURCES", "TABLE_ORDER", "TARGET_BY_NAME", "audit_frames", "compat_frames", "constraint_report",
-    "limits_report", "not_null_report", "orphan_report", "quarantine", "rent_row_reasons", "unique_report",
-    "unit_line_reasons",
-]

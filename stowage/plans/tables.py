@@ -15,7 +15,7 @@ from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key
 from stowage.operators.lookup import null_safe_join
-from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TENANT, UNIT
+from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, UNIT
 
 UNIT_KEY = ["facilityName", "unitNumber"]
 TENANT_KEY = ["first_clean", "last_clean", "phone_clean", "email"]
