@@ -168,3 +168,40 @@ def amount_owed_reconciliation(b: RentalBuild) -> DataFrame:
         F.col("currentamountowed").cast("decimal(20,2)").eqNullSafe(F.col("invoice_balance_sum")).alias("matches"),
     )
 
+
+
+def facility_occupancy(b: RentalBuild) -> DataFrame:
+    """Per facility: units, units ever rented, open contracts (no end date) and the listed monthly rent."""
+    contracts = b.contract.df.groupBy("unitid").agg(
+        F.count(F.lit(1)).alias("contracts"), F.count_if(F.col("enddate").isNull()).alias("open")
+    )
+    units = b.unit.df.select("unitid", "facilityid", "monthlyrent").join(contracts, "unitid", "left")
+    per_facility = units.groupBy("facilityid").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count_if(F.col("contracts") > 0).alias("rented_units"),
+        F.coalesce(F.sum("open"), F.lit(0)).alias("open_contracts"),
+        F.sum("monthlyrent").cast("decimal(20,2)").alias("listed_monthly_rent"),
+    )
+    return b.facility.df.select("facilityid", "name").join(per_facility, "facilityid", "left").select(
+        "facilityid",
+        "name",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce("rented_units", F.lit(0)).cast("bigint").alias("rented_units"),
+        F.coalesce("open_contracts", F.lit(0)).cast("bigint").alias("open_contracts"),
+        "listed_monthly_rent",
+    )
+
+
+def tenant_balances(b: RentalBuild) -> DataFrame:
+    """Per tenant: contracts, open contracts and the total amount owed over them."""
+    per_tenant = b.contract.df.groupBy("tenantid").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_if(F.col("enddate").isNull()).alias("open_contracts"),
+        F.sum("currentamountowed").cast("decimal(20,2)").alias("amount_owed"),
+    )
+    return tenant_output(b.tenant.df).select("tenantid").join(per_tenant, "tenantid", "left").select(
+        "tenantid",
+        F.coalesce("contracts", F.lit(0)).cast("bigint").alias("contracts"),
+        F.coalesce("open_contracts", F.lit(0)).cast("bigint").alias("open_contracts"),
+        "amount_owed",
+    )

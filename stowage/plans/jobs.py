@@ -339,6 +339,16 @@ def amount_owed_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return diagnostics.amount_owed_reconciliation(_build(spark, source_dir))
 
 
+def facility_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, rented units, open contracts and listed rent per facility."""
+    return diagnostics.facility_occupancy(_build(spark, source_dir))
+
+
+def tenant_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, open contracts and total amount owed per tenant."""
+    return diagnostics.tenant_balances(_build(spark, source_dir))
+
+
 # profiles ----------------------------------------------------------------------
 
 
