@@ -50,6 +50,18 @@ class RentalBuild:
     def units(self) -> DataFrame:
         return self.staged_units.df
 
+    @property
+    def unit_lines(self) -> DataFrame:
+        """Typed unit lines for builders that only aggregate them.
+
+        Copies of a line change neither a distinct name nor the first line of a
+        unit, so these builders need no deduplicated, keyed staging; the staged
+        table is reused when a job has built it anyway.
+        """
+        if self._keyed or "staged_units" in self.__dict__:
+            return self.units
+        return staging.type_unit_lines(self._units)
+
     @property
     def rent_rows(self) -> DataFrame:
         return self.staged_rent_roll.df
@@ -57,11 +69,11 @@ class RentalBuild:
     # corrected tables ----------------------------------------------------
     @cached_property
     def facility(self) -> Keyed:
-        return tables.build_facility(self.units)
+        return tables.build_facility(self.unit_lines)
 
     @cached_property
     def unit(self) -> Keyed:
-        return tables.build_unit(self.units, self.rent_rows, self.facility.df)
+        return tables.build_unit(self.unit_lines, self.rent_rows, self.facility.df)
 
     @cached_property
     def tenant(self) -> Keyed:
