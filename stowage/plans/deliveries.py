@@ -16,11 +16,8 @@ def landed_csv_lines(export_lines: DataFrame) -> DataFrame:
     """Per raw CSV file: data lines after the header that are not empty once a trailing CR is dropped."""
     lines = export_lines.dropDuplicates(["file_name", "line_no"])
     text = F.regexp_replace("line", "\r$", "")
-    return (
-        lines.where((F.col("line_no") > 1) & (text != ""))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("landed_rows"))
-    )
+    # Counted over all lines of a file, so a file holding only its header lands with 0 rows.
+    return lines.groupBy("file_name").agg(F.count_if((F.col("line_no") > 1) & (text != "")).alias("landed_rows"))
 
 
 def landed_export_lines(export: DataFrame) -> DataFrame:

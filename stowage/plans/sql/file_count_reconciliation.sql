@@ -3,8 +3,8 @@ WITH landed AS (
   SELECT file_name, sum(n) AS landed_rows FROM (
     SELECT file_name, count(DISTINCT line_id) AS n FROM unit_export GROUP BY file_name
     UNION ALL SELECT file_name, count(DISTINCT line_id) FROM rent_roll_export GROUP BY file_name
-    UNION ALL SELECT file_name, count(*) FROM (SELECT DISTINCT file_name, line_no, line FROM export_lines)
-              WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> '' GROUP BY file_name
+    UNION ALL SELECT file_name, count_if(line_no > 1 AND regexp_replace(line, '\r$', '') <> '')
+              FROM (SELECT DISTINCT file_name, line_no, line FROM export_lines) GROUP BY file_name
   ) GROUP BY file_name
 )
 SELECT coalesce(m.file_name, l.file_name) AS file_name, m.declared_rows, CAST(l.landed_rows AS BIGINT) AS landed_rows,

@@ -18,13 +18,15 @@ def test_reconciliation_statuses(spark):
             ("r1.csv", "rent_roll", "a", D(2025, 1, 2), D(2025, 1, 2, 5), 5),
             ("r2.csv", "rent_roll", "a", D(2025, 1, 3), None, 3),
             ("legacy_unit_1.csv", "unit", "b", D(2025, 1, 4), D(2025, 1, 4, 1), None),
+            ("legacy_unit_2.csv", "unit", "b", D(2025, 1, 5), D(2025, 1, 5, 1), 0),
         ],
         FILES_SCHEMA,
     )
     units = spark.createDataFrame([(1, "u1.csv", D(2025, 1, 1)), (2, "u1.csv", D(2025, 1, 1)), (2, "u1.csv", D(2025, 1, 1))], LINES_SCHEMA)
     rents = spark.createDataFrame([(7, "r1.csv", D(2025, 1, 2)), (8, "r9.csv", D(2025, 1, 2))], LINES_SCHEMA)
     lines = spark.createDataFrame(
-        [("legacy_unit_1.csv", 1, "h"), ("legacy_unit_1.csv", 2, "x\r"), ("legacy_unit_1.csv", 3, "\r"), ("legacy_unit_1.csv", 4, "y")],
+        [("legacy_unit_1.csv", 1, "h"), ("legacy_unit_1.csv", 2, "x\r"), ("legacy_unit_1.csv", 3, "\r"), ("legacy_unit_1.csv", 4, "y"),
+         ("legacy_unit_2.csv", 1, "h\r")],
         "file_name string, line_no int, line string",
     )
     got = {r["file_name"]: tuple(r)[1:] for r in deliveries.file_count_reconciliation(files, units, rents, lines).collect()}
@@ -34,6 +36,7 @@ def test_reconciliation_statuses(spark):
         "r2.csv": (3, None, "missing"),
         "r9.csv": (None, 1, "unlisted"),
         "legacy_unit_1.csv": (None, 2, "undeclared"),
+        "legacy_unit_2.csv": (0, 0, "match"),
     }
 
 
