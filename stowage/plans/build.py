@@ -66,6 +66,19 @@ class RentalBuild:
     def rent_rows(self) -> DataFrame:
         return self.staged_rent_roll.df
 
+    @property
+    def rent_lines(self) -> DataFrame:
+        """Typed, cleaned rent-roll rows for builders that only aggregate them.
+
+        Copies of a line change neither a unit's latest rent, nor a tenant's
+        first line, nor the distinct rents of a unit, so these builders read the
+        rows lazily (Spark then computes only the columns they use); the staged
+        table is reused when a job has built it anyway.
+        """
+        if self._keyed or "staged_rent_roll" in self.__dict__:
+            return self.rent_rows
+        return staging.with_tenant_cleaning(staging.type_rent_roll(self._rent_rows))
+
     # corrected tables ----------------------------------------------------
     @cached_property
     def facility(self) -> Keyed:
@@ -73,11 +86,11 @@ class RentalBuild:
 
     @cached_property
     def unit(self) -> Keyed:
-        return tables.build_unit(self.unit_lines, self.rent_rows, self.facility.df)
+        return tables.build_unit(self.unit_lines, self.rent_lines, self.facility.df)
 
     @cached_property
     def tenant(self) -> Keyed:
-        return tables.build_tenant(self.rent_rows)
+        return tables.build_tenant(self.rent_lines)
 
     @cached_property
     def contract(self) -> Keyed:
@@ -90,7 +103,7 @@ class RentalBuild:
     # reference-compatible tables ----------------------------------------
     @cached_property
     def unit_compat(self) -> Keyed:
-        return compat.build_unit_compat(self.units, self.rent_rows, self.facility.df)
+        return compat.build_unit_compat(self.units, self.rent_lines, self.facility.df)
 
     @cached_property
     def contract_compat(self) -> Keyed:
