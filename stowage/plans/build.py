@@ -100,7 +100,7 @@ class RentalBuild:
     def invoice(self) -> Keyed:
         return tables.build_invoice(self.contract.df)
 
-    # reference-compatible tables ----------------------------------------
+    # legacy-compatible tables -------------------------------------------
     @cached_property
     def unit_compat(self) -> Keyed:
         return compat.build_unit_compat(self.units, self.rent_lines, self.facility.df)

@@ -1,4 +1,4 @@
-"""Builders that reproduce the reference's rows exactly, fan-outs included.
+"""Builders that reproduce the legacy migration's rows exactly, fan-outs included.
 
 * a unit with r distinct rents becomes r unit rows, and repeated unit lines stay;
 * tenants are looked up on first name, last name and email only, so a person

@@ -121,17 +121,17 @@ def rental_invoice_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unit_table_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unit rows as the reference makes them: one per line and distinct rent."""
+    """Unit rows as the legacy migration makes them: one per line and distinct rent."""
     return tables.unit_output(_build(spark, source_dir).unit_compat.df)
 
 
 def rental_contract_table_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Contract rows as the reference makes them, with its tenant and unit fan-outs."""
+    """Contract rows as the legacy migration makes them, with its tenant and unit fan-outs."""
     return tables.contract_output(_build(spark, source_dir).contract_compat.df)
 
 
 def rental_invoice_table_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Invoice rows as the reference makes them, linked by unit number alone."""
+    """Invoice rows as the legacy migration makes them, linked by unit number alone."""
     return tables.invoice_output(_build(spark, source_dir).invoice_compat.df)
 
 
@@ -158,7 +158,7 @@ def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated key values in the tables as the reference builds them."""
+    """Repeated key values in the tables as the legacy migration builds them."""
     return quality.unique_report(quality.compat_frames(_build(spark, source_dir)))
 
 
@@ -526,7 +526,7 @@ def target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the landed, staged and built tables, corrected and reference-compatible."""
+    """Rows of the landed, staged and built tables, corrected and legacy-compatible."""
     b = _build(spark, source_dir)
     counts: list[tuple[str, DataFrame]] = [
         (t, read_table(spark, source_dir, t)) for t in (UNIT_EXPORT, RENT_ROLL_EXPORT, EXPORT_LINES, EXPORT_FILES)

@@ -36,7 +36,7 @@ def audit_frames(b: RentalBuild) -> dict[str, DataFrame]:
 
 
 def compat_frames(b: RentalBuild) -> dict[str, DataFrame]:
-    """The tables as the reference builds them: compat units, contracts and invoices."""
+    """The tables as the legacy migration builds them: compat units, contracts and invoices."""
     return {
         "facility": b.facility.df.select(*FACILITY.column_names),
         "unit": b.unit_compat.df.select(*UNIT.column_names),

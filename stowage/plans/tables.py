@@ -1,4 +1,4 @@
-"""Builders of the five target tables, with the reference's fan-outs corrected.
+"""Builders of the five target tables, with the legacy migration's fan-outs corrected.
 
 Every builder takes typed staging frames (see ``staging``) and returns a
 :class:`Keyed` frame: the target columns plus the natural-key columns later
