@@ -65,7 +65,7 @@ class TextRun:
         return TextRun(self.first, LOWER[self.data], self.bounds)
 
     @cached_property
-    def _sums(self) -> np.ndarray:
+    def sums(self) -> np.ndarray:
         forward, _ = powers(len(self.data))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_CODES[self.data] * forward[: len(self.data)], out=sums[1:])
@@ -74,7 +74,7 @@ class TextRun:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each range; equal bytes hash alike anywhere."""
         _, back = powers(len(self.data))
-        return mix((self._sums[ends] - self._sums[starts]) * back[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * back[starts])
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,12 +128,12 @@ def map_text(
     text: str,
     keep: list[str | Column],
     added: str,
-    measure: Callable[[TextRun], tuple[np.ndarray | None, list]],
+    measure: Callable[[TextRun, list[pa.Array]], tuple[np.ndarray | None, list]],
 ) -> DataFrame:
     """Rows with the kept columns and the ``added`` ones, which ``measure`` takes from the text.
 
-    ``measure`` gets a run of rows and returns the row of each result (None: one
-    result per row, in order) and one array per added column.
+    ``measure`` gets a run of rows and their kept columns.  It returns the row of
+    each result (None: one result per row, in order) and one array per added column.
     """
     source = df.select(*keep, F.col(text).alias("text"))
     kept = StructType(source.schema.fields[:-1])
@@ -144,8 +144,8 @@ def map_text(
         types = arrow.types[len(kept) :]
         for batch in batches:
             for run in text_runs(batch.column(batch.num_columns - 1)):
-                rows, columns = measure(run)
                 part = [c.slice(run.first, len(run)) for c in batch.columns[:-1]]
+                rows, columns = measure(run, part)
                 if rows is not None:
                     part = [c.take(pa.array(rows)) for c in part]
                 extra = [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]

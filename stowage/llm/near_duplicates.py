@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.arrow_text import TextRun, in_rows, map_text, mix
+from stowage.llm.arrow_text import TextRun, map_text, mix
 from stowage.llm.components import connected_components
 from stowage.operators.materialize import materialize
 
@@ -76,10 +76,132 @@ def _as_lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _fingerprint(run: TextRun) -> tuple[None, list]:
+def _fingerprint(run: TextRun, _kept: list) -> tuple[None, list]:
     sets = _shingles(run)
     signatures = np.stack([_signature(s) if len(s) else np.zeros(BINS, np.uint64) for s in sets])
     cut = signatures.reshape(len(sets), BANDS, -1) * _BAND_ODD
     bands = mix(cut.sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
     sums = np.array([[s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
     return None, [np.array([len(s) for s in sets]), sums[:, 0], sums[:, 1], _as_lists(list(bands)), _as_lists(list(signatures))]
+
+
+def _similar(size_a, size_b, shared, percent: int):
+    """Whether 100 times the intersection reaches the given percent of the union."""
+    return 100 * shared >= percent * (size_a + size_b - shared)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs whose full shingle sets are similar."""
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return pairs.join(one, "a").join(two, "b").where(_similar(F.size("set_a"), F.size("set_b"), shared, percent)).select("a", "b")
+
+
+def _comparable(percent: int):
+    """Sets of too different sizes can't reach the similarity."""
+    return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+
+def _centre_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each bucket member paired with the bucket's centre, the member that shares buckets with most others."""
+    central = members.groupBy("id").agg(F.sum("crowd").alias("met"))
+    ranked = members.join(central, "id")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", F.col("id").alias("b"), F.col("size").alias("size_b"))).alias("c"))
+    pairs = members.select("bucket", F.col("id").alias("a"), F.col("size").alias("size_a")).join(centres.select("bucket", "c.b", "c.size_b"), "bucket")
+    return pairs.where((F.col("a") != F.col("b")) & _comparable(percent)).select("a", "b").distinct()
+
+
+def _agreeing(percent: int):
+    """Compares two blocks of a bucket by signature and returns the pairs of different components that may be similar."""
+    # Six standard deviations below the agreement expected at the similarity itself.
+    p = percent / 100
+    least = BINS * p - 6 * (BINS * p * (1 - p)) ** 0.5
+
+    def compare(block: pa.Table) -> pa.Table:
+        side = block["side"].to_numpy()
+        ids, groups = block["id"].to_numpy(), block["component"].to_numpy()
+        sizes = block["size"].to_numpy()
+        signatures = np.stack(block["signature"].to_numpy(zero_copy_only=False))
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for i in left:
+            j = right[(groups[right] != groups[i]) & (100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i]))]
+            j = j[(signatures[j] == signatures[i]).sum(1) >= least]
+            found.append((np.full(len(j), ids[i]), ids[j]))
+        a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (zip(*found, strict=True) if found else ((), ())))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return compare
+
+
+def _block_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Pairs of different components in one bucket that agree in signature, compared block by block.
+
+    A bucket of n members is dealt into n / ``block`` blocks and each two blocks
+    meet in a task of their own, so that no task holds a whole large bucket.
+    """
+    blocks = F.ceil(F.col("crowd") / block).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    dealt = (
+        members.withColumn("blocks", blocks)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("side", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1))
+        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "side", "id", "component", "size", "signature")
+    )
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(_agreeing(percent), "a long, b long").distinct()
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, block: int = 1000) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for every document.
+
+    Two documents are linked if the intersection of their sets of five-word
+    shingles is at least ``percent`` percent of the union.  Words are runs without
+    ASCII white space, A-Z in lower case; a text of one to four words is a single
+    shingle.  ``component_id`` is the smallest id that links lead to, and only that
+    document is kept.  A null, empty or blank text has no shingles and is linked
+    with nothing.  Rows that repeat an id count as one document each, in one
+    component; a row with a null id is a component of its own (null) and is kept.
+    """
+    prints = materialize(
+        map_text(docs, text, [F.col(doc_id).alias("id")], "size long, h1 long, h2 long, bands array<long>, signature array<long>", _fingerprint),
+        "fingerprints",
+    )
+    known = prints.where("size > 0 and id is not null")
+    same = ["size", "h1", "h2"]
+    classes = materialize(known.groupBy(*same).agg(F.min("id").alias("first")), "classes")
+
+    # Buckets of the first document of each class; those with one member are dropped early.
+    firsts = known.select("id", "size", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    spread = firsts.select("id", "size", F.explode("bands").alias("bucket"))
+    crowds = spread.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = materialize(spread.join(crowds, "bucket"), "buckets")
+
+    pairs = materialize(_centre_pairs(members, percent), "pairs")
+    in_buckets = members.select("id").distinct()
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(in_buckets, "id", "left_semi").dropDuplicates(["id"])
+    sets = materialize(map_text(texts, "text", ["id"], "shingles array<long>", lambda run, _: (None, [_as_lists(_shingles(run))])), "sets")
+    links = materialize(_confirmed(pairs, sets, percent), "links")
+    groups = connected_components(links)
+
+    # Buckets that still hold several components may hide links that no centre has shown.
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    rest = placed.where("crowd > 2").join(apart, "bucket").join(prints.select("id", "signature").dropDuplicates(["id"]), "id")
+    more = _confirmed(materialize(_block_pairs(rest, percent, block), "pairs"), sets, percent)
+    groups = connected_components(links.union(more))
+
+    rooted = classes.join(groups, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    return prints.join(rooted, same, "left").select(
+        F.col("id").alias(doc_id),
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+        F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"),
+    )
+
+
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+    """The documents without their near copies, with all columns: the smallest id of each component stays."""
+    dropped = near_duplicate_groups(docs, doc_id, text, percent).where("not kept").select(F.col(doc_id).alias("dropped_id")).distinct()
+    return docs.join(dropped, docs[doc_id] == dropped["dropped_id"], "left_anti")

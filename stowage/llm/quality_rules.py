@@ -67,7 +67,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _measure(run: TextRun) -> tuple[None, list]:
+def _measure(run: TextRun, _kept: list) -> tuple[None, list]:
     starts, ends, rows = run.words
     n_words = np.diff(rows)
     word = run.hashes(starts, ends)

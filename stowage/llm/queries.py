@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import quality_rules
+from stowage.llm import near_duplicates, quality_rules, repeated_passages
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("failed").alias("failed_rules"),
         F.lit(quality_rules.WEB_TEXT.version).alias("policy"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the hash of what is left."""
+    return repeated_passages.repeated_bytes(_table(spark, source_dir, "documents"), ["doc_id"])
