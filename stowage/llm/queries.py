@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import near_duplicates, quality_rules, repeated_passages
+from stowage.llm import length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,13 @@ def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the hash of what is left."""
     return repeated_passages.repeated_bytes(_table(spark, source_dir, "documents"), ["doc_id"])
+
+
+def document_token_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document's token ids lie in the stored codes, with their number and checksum."""
+    return token_codes.stored_documents(_table(spark, source_dir, "documents"), end=2)
+
+
+def document_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens dealt into training batches of similar lengths."""
+    return length_buckets.packed_batches(_table(spark, source_dir, "documents"))
