@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
+from stowage.llm import decontamination, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_token_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's tokens dealt into training batches of similar lengths."""
     return length_buckets.packed_batches(_table(spark, source_dir, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and the edits in it."""
+    return decontamination.leaked_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), ["doc_id"])
