@@ -29,6 +29,7 @@ from stowage.operators.materialize import materialize
 SHINGLE_WORDS = 5
 BINS = 256
 BANDS = 32
+BROADCAST_IDS = 1_000_000
 
 _rng = np.random.default_rng(11)
 _ODD = _rng.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -82,7 +83,7 @@ def _fingerprint(run: TextRun, _kept: list) -> tuple[None, list]:
     cut = signatures.reshape(len(sets), BANDS, -1) * _BAND_ODD
     bands = mix(cut.sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
     sums = np.array([[s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
-    return None, [np.array([len(s) for s in sets]), sums[:, 0], sums[:, 1], _as_lists(list(bands)), _as_lists(list(signatures))]
+    return None, [np.array([len(s) for s in sets]), sums[:, 0], sums[:, 1], _as_lists(list(bands)), pa.array([s.tobytes() for s in signatures.astype(np.uint8)])]
 
 
 def _similar(size_a, size_b, shared, percent: int):
@@ -112,45 +113,54 @@ def _centre_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.where((F.col("a") != F.col("b")) & _comparable(percent)).select("a", "b").distinct()
 
 
-def _agreeing(percent: int):
-    """Compares two blocks of a bucket by signature and returns the pairs of different components that may be similar."""
-    # Six standard deviations below the agreement expected at the similarity itself.
+def _linked_blocks(percent: int):
+    """Finds links between different components in two blocks of a bucket, on the full shingle sets."""
+    # Signatures rule out most pairs: six standard deviations below the agreement expected at the similarity itself.
     p = percent / 100
     least = BINS * p - 6 * (BINS * p * (1 - p)) ** 0.5
 
     def compare(block: pa.Table) -> pa.Table:
-        side = block["side"].to_numpy()
-        ids, groups = block["id"].to_numpy(), block["component"].to_numpy()
-        sizes = block["size"].to_numpy()
-        signatures = np.stack(block["signature"].to_numpy(zero_copy_only=False))
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for i in left:
-            j = right[(groups[right] != groups[i]) & (100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i]))]
-            j = j[(signatures[j] == signatures[i]).sum(1) >= least]
-            found.append((np.full(len(j), ids[i]), ids[j]))
-        a, b = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (zip(*found, strict=True) if found else ((), ())))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        block = block.combine_chunks()
+        side, ids, groups, sizes = (block[c].to_numpy() for c in ("side", "id", "component", "size"))
+        band = block["band"][0].as_py()
+        signatures = np.stack([np.frombuffer(x, np.uint8) for x in block["signature"].to_pylist()])
+        sets = [x.values.to_numpy() for x in block["shingles"]]
+        groups = groups.copy()
+        right = np.flatnonzero(side != 0)
+        links = []
+        for i in np.flatnonzero(side != 1):
+            near = right[(groups[right] != groups[i]) & (100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i]))]
+            same = signatures[near] == signatures[i]
+            # A pair that shares several buckets is compared in the first only.
+            first = same.reshape(len(near), BANDS, BINS // BANDS).all(2).argmax(1) == band
+            agreed = same.sum(1)
+            likely = np.flatnonzero(first & (agreed >= least))
+            for j in near[likely[np.argsort(-agreed[likely])]]:
+                if groups[j] != groups[i]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if _similar(sizes[i], sizes[j], shared, percent):
+                        links.append((ids[i], ids[j]))
+                        groups[groups == groups[j]] = groups[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return compare
 
 
-def _block_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Pairs of different components in one bucket that agree in signature, compared block by block.
+def _block_links(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between different components of one bucket, compared block by block.
 
     A bucket of n members is dealt into n / ``block`` blocks and each two blocks
     meet in a task of their own, so that no task holds a whole large bucket.
     """
     blocks = F.ceil(F.col("crowd") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = (
-        members.withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("side", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1))
-        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "side", "id", "component", "size", "signature")
+        .select("bucket", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "side", "id", "component", "size", "signature", "shingles")
     )
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(_agreeing(percent), "a long, b long").distinct()
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(_linked_blocks(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, block: int = 1000) -> DataFrame:
@@ -165,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     component; a row with a null id is a component of its own (null) and is kept.
     """
     prints = materialize(
-        map_text(docs, text, [F.col(doc_id).alias("id")], "size long, h1 long, h2 long, bands array<long>, signature array<long>", _fingerprint),
+        map_text(docs, text, [F.col(doc_id).alias("id")], "size long, h1 long, h2 long, bands array<long>, signature binary", _fingerprint),
         "fingerprints",
     )
     known = prints.where("size > 0 and id is not null")
@@ -174,12 +184,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Buckets of the first document of each class; those with one member are dropped early.
     firsts = known.select("id", "size", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    spread = firsts.select("id", "size", F.explode("bands").alias("bucket"))
+    spread = firsts.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
     crowds = spread.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = materialize(spread.join(crowds, "bucket"), "buckets")
 
     pairs = materialize(_centre_pairs(members, percent), "pairs")
-    in_buckets = members.select("id").distinct()
+    in_buckets = materialize(members.select("id").distinct(), "candidates")
+    if in_buckets.count() <= BROADCAST_IDS:
+        in_buckets = F.broadcast(in_buckets)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(in_buckets, "id", "left_semi").dropDuplicates(["id"])
     sets = materialize(map_text(texts, "text", ["id"], "shingles array<long>", lambda run, _: (None, [_as_lists(_shingles(run))])), "sets")
     links = materialize(_confirmed(pairs, sets, percent), "links")
@@ -188,8 +200,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Buckets that still hold several components may hide links that no centre has shown.
     placed = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    rest = placed.where("crowd > 2").join(apart, "bucket").join(prints.select("id", "signature").dropDuplicates(["id"]), "id")
-    more = _confirmed(materialize(_block_pairs(rest, percent, block), "pairs"), sets, percent)
+    rest = placed.where("crowd > 2").join(apart, "bucket")
+    rest = rest.join(prints.select("id", "signature").join(sets, "id").dropDuplicates(["id"]), "id")
+    more = materialize(_block_links(rest, percent, block), "links")
     groups = connected_components(links.union(more))
 
     rooted = classes.join(groups, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
