@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import decontamination, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
+from stowage.llm import balanced_shards, decontamination, host_reputation, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,24 @@ def document_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark passage found in a document, with its place and the edits in it."""
     return decontamination.leaked_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), ["doc_id"])
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by fixed rules or by its host's reputation.
+
+    Labels carry the number of the page they judge; low quality and toxic both count as bad.
+    """
+    labels = _table(spark, source_dir, "labels")
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return host_reputation.judge_urls(
+        _table(spark, source_dir, "pages"),
+        outcomes,
+        allow=["org/", "com/fr/"],
+        block=["example.org/es/", "example.org/en/1", "com/de/"],
+    )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal row counts."""
+    placed = balanced_shards.assign_shards(_table(spark, source_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
