@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import balanced_shards, decontamination, host_reputation, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
+from stowage.llm import balanced_shards, decontamination, host_reputation, language_model, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in 40 shards of equal row counts."""
     placed = balanced_shards.assign_shards(_table(spark, source_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is under a language model trained on six sevenths of them."""
+    return language_model.held_out_scores(_table(spark, source_dir, "documents"))
