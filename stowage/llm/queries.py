@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import balanced_shards, decontamination, host_reputation, language_model, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
+from stowage.llm import balanced_shards, decontamination, host_reputation, language_model, length_buckets, near_duplicates, page_text, quality_rules, repeated_passages, token_codes
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is under a language model trained on six sevenths of them."""
     return language_model.held_out_scores(_table(spark, source_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, source_dir, "pages"))
