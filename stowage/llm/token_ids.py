@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +47,7 @@ class Encoder:
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.array([len(i) for i in found], np.int64)
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
     def _learn(self, first: int) -> None:
         new = list(self._codes)[first:]
@@ -90,5 +91,6 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer: str) -> Encoder:
-    """One encoder per worker process."""
+    """One encoder per worker process, on a single thread: a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer)
