@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # Whole-text shapes of the strict casts; (?U) makes \s match Unicode white space.
 INTEGER_TEXT = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_TEXT = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 MONEY_TYPE = "decimal(10,2)"
 MONEY_LIMIT = 100000000  # |amount| must stay below 10^8 to fit DECIMAL(10,2)

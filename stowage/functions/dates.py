@@ -41,19 +41,19 @@ _MS = "([0-5][0-9])"    # two-digit minute or second
 _WORD3 = "([A-Za-z]{3})"
 _WORD = "([A-Za-z]+)"
 
-# layout -> (whole-text regex, role of each capture group in order)
+# layout -> (whole-text regex up to \z, as $ would let a line break follow, role of each capture group in order)
 _LAYOUTS = {
-    "yyyy-M-d": (f"^{_Y}-{_N}-{_N}$", ("year", "month", "day")),
-    "M/d/yyyy": (f"^{_N}/{_N}/{_Y}$", ("month", "day", "year")),
-    "d/M/yyyy": (f"^{_N}/{_N}/{_Y}$", ("day", "month", "year")),
-    "yyyy/M/d": (f"^{_Y}/{_N}/{_N}$", ("year", "month", "day")),
-    "yyyyMMdd": ("^([0-9]{4})([0-9]{2})([0-9]{2})$", ("year", "month", "day")),
-    "MMM d, yyyy": (f"^{_WORD3} {_N}, {_Y}$", ("month_abbr", "day", "year")),
-    "MMMM d, yyyy": (f"^{_WORD} {_N}, {_Y}$", ("month_name", "day", "year")),
-    "d MMM yyyy": (f"^{_N} {_WORD3} {_Y}$", ("day", "month_abbr", "year")),
-    "yyyy-M-d H:mm:ss": (f"^{_Y}-{_N}-{_N} {_N}:{_MS}:{_MS}$", ("year", "month", "day", "hour", "minute", "second")),
-    "yyyy-M-d'T'H:mm:ss": (f"^{_Y}-{_N}-{_N}T{_N}:{_MS}:{_MS}$", ("year", "month", "day", "hour", "minute", "second")),
-    "M/d/yyyy H:mm": (f"^{_N}/{_N}/{_Y} {_N}:{_MS}$", ("month", "day", "year", "hour", "minute")),
+    "yyyy-M-d": (f"^{_Y}-{_N}-{_N}\\z", ("year", "month", "day")),
+    "M/d/yyyy": (f"^{_N}/{_N}/{_Y}\\z", ("month", "day", "year")),
+    "d/M/yyyy": (f"^{_N}/{_N}/{_Y}\\z", ("day", "month", "year")),
+    "yyyy/M/d": (f"^{_Y}/{_N}/{_N}\\z", ("year", "month", "day")),
+    "yyyyMMdd": ("^([0-9]{4})([0-9]{2})([0-9]{2})\\z", ("year", "month", "day")),
+    "MMM d, yyyy": (f"^{_WORD3} {_N}, {_Y}\\z", ("month_abbr", "day", "year")),
+    "MMMM d, yyyy": (f"^{_WORD} {_N}, {_Y}\\z", ("month_name", "day", "year")),
+    "d MMM yyyy": (f"^{_N} {_WORD3} {_Y}\\z", ("day", "month_abbr", "year")),
+    "yyyy-M-d H:mm:ss": (f"^{_Y}-{_N}-{_N} {_N}:{_MS}:{_MS}\\z", ("year", "month", "day", "hour", "minute", "second")),
+    "yyyy-M-d'T'H:mm:ss": (f"^{_Y}-{_N}-{_N}T{_N}:{_MS}:{_MS}\\z", ("year", "month", "day", "hour", "minute", "second")),
+    "M/d/yyyy H:mm": (f"^{_N}/{_N}/{_Y} {_N}:{_MS}\\z", ("month", "day", "year", "hour", "minute")),
 }
 
 

@@ -30,4 +30,4 @@ def width(c: Column | str) -> Column:
 
 def is_phone_shaped(c: Column | str) -> Column:
     """True for 9 or 10 ASCII digits and nothing else."""
-    return _col(c).rlike(r"^[0-9]{9,10}$")
+    return _col(c).rlike(r"^[0-9]{9,10}\z")

@@ -8,19 +8,16 @@ statistics, and it survives the loss of any executor.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     It is taken from the running context or from ``spark.checkpoint.dir``.  Only
-    a local-mode session without either gets a private folder of its own.
+    a local-mode session without either uses a folder of its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,11 +29,8 @@ def scratch_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stowage jobs on a cluster")
-    key = sc.applicationId
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="stowage-checkpoint-")
-        sc.setCheckpointDir(_LOCAL_FALLBACK[key])
-    return sc.getCheckpointDir() or _LOCAL_FALLBACK[key]
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/stowage-scratch")
+    return sc.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,7 @@ run into a new folder ``<root>/runs/<run_id>/<table>``, parents first, counting
 the rows as they are written.  Each table is read back and its stored count
 must equal the rows written.  Only then is one row per table appended to the
 run log ``<root>/_runs``: that append is the completion mark.  Readers take the
-newest run in the log, so a failed or interrupted publish leaves the previous
+run that was completed last, so a failed or interrupted publish leaves the previous
 tables visible, and a reader never sees a mix of two runs.
 """
 
@@ -86,8 +86,8 @@ class RunStore:
             raise
 
     def latest_run_id(self) -> str | None:
-        row = self.runs().agg(F.max("run_id").alias("r")).first()
-        return row["r"] if row else None
+        last = self.runs().agg(F.max(F.struct("published_at", "run_id")).alias("last")).first()["last"]
+        return last["run_id"] if last else None
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """A table of the given run, by default of the newest complete run."""

@@ -9,6 +9,8 @@ Every job returns a DataFrame; jobs that write have already written when they re
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ def _build(spark: SparkSession, source_dir: str) -> RentalBuild:
 # staging -----------------------------------------------------------------
 
 
-def stage_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed unit lines, one per line_id, dense ids in file order, strict integer unit numbers."""
-    return staging.stage_units_output(_build(spark, source_dir).units)
+def stage_units(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Typed unit lines, one per line_id, dense ids in file order, strict integer unit numbers; stored as ``unit``."""
+    return _stored(spark, "stage_units", target_dir, "unit", staging.stage_units_output(_build(spark, source_dir).units))
 
 
-def stage_rent_roll(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rent-roll rows, one per line_id, dense ids in file order, strict numbers, dates as text."""
-    return staging.stage_rent_roll_output(_build(spark, source_dir).rent_rows)
+def stage_rent_roll(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Typed rent-roll rows, one per line_id, dense ids in file order, strict numbers, dates as text; stored as ``rentRoll``."""
+    rows = staging.stage_rent_roll_output(_build(spark, source_dir).rent_rows)
+    return _stored(spark, "stage_rent_roll", target_dir, "rentRoll", rows)
 
 
 def _unit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,9 +186,10 @@ def long_facility_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return f.where(F.length("name") > 100).select("facilityid", "name", F.length("name").alias("name_length"))
 
 
-def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every staged unit line and rent-roll row that cannot be published, with all its reasons."""
-    return migration.flag_rows(_build(spark, source_dir)).quarantine
+def quarantine_bad_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every staged unit line and rent-roll row that cannot be published, with all its reasons; stored as ``quarantine``."""
+    rows = migration.flag_rows(_build(spark, source_dir)).quarantine
+    return _stored(spark, "quarantine_bad_rows", target_dir, "quarantine", rows)
 
 
 # migrations ------------------------------------------------------------------
@@ -195,6 +199,18 @@ def _store(spark: SparkSession, job: str, target_dir: str | None, part: str = "t
     return RunStore(spark, f"{target_root(spark, job, target_dir)}/{part}")
 
 
+def _stored(spark: SparkSession, job: str, target_dir: str | None, table: str, rows: DataFrame) -> DataFrame:
+    """Publish one table as a set of its own and read it back."""
+    store = _store(spark, job, target_dir, f"{table}-table")
+    return store.read(table, store.publish({table: rows}).run_id)
+
+
+def _staging_store(spark: SparkSession, source_dir: str, target_dir: str | None) -> RunStore:
+    """The staging tables of a target folder, or, where none is given, of the exports they were loaded from."""
+    part = "staging" if target_dir else f"{zlib.crc32(source_dir.encode()):08x}"
+    return _store(spark, "staging", target_dir, part)
+
+
 def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage, quarantine, build, audit and publish the five tables; rows stored per table."""
     store = _store(spark, "full_migration", target_dir)
@@ -211,7 +227,7 @@ def strict_migration(spark: SparkSession, source_dir: str, target_dir: str | Non
 
 def raw_staging_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replace both staging tables with the current exports and verify the stored counts."""
-    store = _store(spark, "raw_staging_load", target_dir, "staging")
+    store = _staging_store(spark, source_dir, target_dir)
     run = migration.stage_to_store(_build(spark, source_dir), store)
     return _staging_report(store, run)
 
@@ -234,11 +250,11 @@ def _staging_report(store: RunStore, run) -> DataFrame:
 
 
 def target_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load staging, then rebuild and republish all five tables from the stored staging tables."""
-    staging_store = _store(spark, "target_refresh", target_dir, "staging")
-    run = migration.stage_to_store(_build(spark, source_dir), staging_store)
+    """Rebuild and republish all five tables from the stored staging tables, loading those first if there are none."""
+    staging_store = _staging_store(spark, source_dir, target_dir)
+    run_id = staging_store.latest_run_id() or migration.stage_to_store(_build(spark, source_dir), staging_store).run_id
     store = _store(spark, "target_refresh", target_dir)
-    published = migration.publish_kept(migration.build_from_staging(staging_store, run.run_id), store)
+    published = migration.publish_kept(migration.build_from_staging(staging_store, run_id), store)
     return migration.run_report(store, published)
 
 
@@ -381,8 +397,7 @@ RENT_ROLL_TYPE_MAP = {"unit_number": "BIGINT", "monthly_rent": "FLOAT", "current
 def lenient_column_cast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert mapped rent-roll columns only where every value converts; report per column."""
     lines = read_table(spark, source_dir, RENT_ROLL_EXPORT).dropDuplicates(["line_id"])
-    _, report = profile.lenient_cast(lines, RENT_ROLL_TYPE_MAP)
-    return report
+    return profile.lenient_cast_report(lines, RENT_ROLL_TYPE_MAP)
 
 
 # deliveries --------------------------------------------------------------------
@@ -440,7 +455,7 @@ def inferred_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
+def _csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
     """A build over the raw CSV files, their record id standing in for line_id."""
     lines = read_table(spark, source_dir, EXPORT_LINES)
     units = csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS).df
@@ -456,8 +471,8 @@ def csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
 
 def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Migrate the raw CSV files: typed staging, quarantine, five tables, publish and read-back."""
-    staging_store = _store(spark, "csv_migration", target_dir, "staging")
-    run = migration.stage_to_store(csv_build(spark, source_dir), staging_store)
+    staging_store = _store(spark, "csv_migration", target_dir, "csv-staging")
+    run = migration.stage_to_store(_csv_build(spark, source_dir), staging_store)
     store = _store(spark, "csv_migration", target_dir)
     published = migration.publish_kept(migration.build_from_staging(staging_store, run.run_id), store)
     return migration.run_report(store, published)
@@ -468,13 +483,13 @@ def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None =
 
 def incremental_tenant_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Tenants loaded in two batches by extraction time, load-1 keys kept."""
-    store = _store(spark, "incremental_tenant_load", target_dir)
+    store = _store(spark, "incremental_tenant_load", target_dir, "incremental-tenants")
     return incremental.incremental_tenants(_build(spark, source_dir).rent_rows, store)
 
 
 def incremental_unit_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Units loaded in two batches by extraction time, load-1 facility and unit keys kept."""
-    store = _store(spark, "incremental_unit_load", target_dir)
+    store = _store(spark, "incremental_unit_load", target_dir, "incremental-units")
     b = _build(spark, source_dir)
     return incremental.incremental_units(b.units, b.rent_rows, store)
 
@@ -490,7 +505,8 @@ def _fresh(spark: SparkSession, job: str, target_dir: str | None) -> str:
 def streaming_rent_roll_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the rent roll into typed staging, one row per line_id, resumable from its checkpoint."""
     path = f"{source_dir.rstrip('/')}/{RENT_ROLL_EXPORT}.parquet"
-    base = _fresh(spark, "streaming_rent_roll_ingest", target_dir)
+    # The same place on every call, so that a stopped ingest goes on where it was.
+    base = f"{target_root(spark, 'streaming_rent_roll_ingest', target_dir)}/rent-roll-{zlib.crc32(path.encode()):08x}"
     schema = spark.read.parquet(path).schema
     rent_stream.ingest_rent_roll(spark, path, f"{base}/staging", f"{base}/checkpoint", schema)
     return spark.read.parquet(f"{base}/staging")

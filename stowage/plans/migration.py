@@ -87,7 +87,7 @@ def publish_kept(build: RentalBuild, store: RunStore) -> PublishedRun:
     kept = flagged.kept()
     bad = violations_of(quality.constraint_report(quality.audit_frames(kept)))
     if bad:
-        raise PublishError(f"built tables violate constraints: {bad[:5]}")
+        raise PublishError(f"built tables violate constraints: {bad}")
     tables = conformed_targets(kept)
     tables["quarantine"] = flagged.quarantine
     return store.publish(tables)

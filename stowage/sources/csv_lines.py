@@ -26,7 +26,6 @@ RENT_ROLL_COLUMNS = (
 )
 
 CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
-BROADCAST_HEADER_BYTES = 64 * 1024 * 1024  # header side may be broadcast below this size
 
 
 def _fields(text: Column, width: int) -> Column:
@@ -40,21 +39,16 @@ def read_csv_lines(lines: DataFrame, file_prefix: str, columns: tuple[str, ...])
 
     Output: id, file_name, line_no and ``columns`` as text.
     """
-    picked = lines.where(F.col("file_name").startswith(file_prefix)).dropDuplicates(["file_name", "line_no"])
+    picked = lines.where(F.col("file_name").startswith(file_prefix))
     text = F.regexp_replace(F.col("line"), "\r$", "")
     cleaned = picked.select("file_name", "line_no", text.alias("text"))
     header_text = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace("text", "^\ufeff", "").alias("text")
     )
-    # The widest header bounds the fields any name can bind to; its size bounds the broadcast.
-    bounds = header_text.agg(
-        F.max(F.size(F.split("text", ",", -1))).alias("width"),
-        F.coalesce(F.sum(F.length("text") + 64), F.lit(0)).alias("bytes"),
-    ).first()
-    width = max(int(bounds["width"] or 1), 1)
-    headers = header_text.select("file_name", _fields(F.col("text"), width).alias("header"))
-    if int(bounds["bytes"]) <= BROADCAST_HEADER_BYTES:
-        headers = F.broadcast(headers)
+    # The widest header bounds the fields any name can bind to.
+    widest = header_text.agg(F.max(F.size(F.split("text", ",", -1)))).first()[0]
+    width = max(int(widest or 1), 1)
+    headers = header_text.select("file_name", _fields(F.col("text"), width).alias("header")).dropDuplicates(["file_name"])
 
     records = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "file_name", "line_no", _fields(F.col("text"), width).alias("fields")
@@ -67,7 +61,7 @@ def read_csv_lines(lines: DataFrame, file_prefix: str, columns: tuple[str, ...])
         return F.when(value != "", value).alias(name)
 
     shaped = bound.select("file_name", "line_no", *[column(c) for c in columns])
-    keyed = assign_dense_key(shaped, ["file_name", "line_no"], "id", label="csv-records")
+    keyed = assign_dense_key(shaped, ["file_name", "line_no"], "id", dedup_on=["file_name", "line_no"], label="csv-records")
     return Keyed(keyed.df.select("id", "file_name", "line_no", *columns), keyed.rows)
 
 

@@ -67,6 +67,11 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str], statemen
         conn.close()
 
 
+def table_name(table: str, schema: str | None = None) -> str:
+    """The quoted name that deletes, writes and reads all use, so that mixed case reaches the same table."""
+    return ".".join(_quote(part) for part in (schema, table) if part)
+
+
 def publish_jdbc(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -79,19 +84,16 @@ def publish_jdbc(
 
     ``tables`` is in parent-first order.  Returns the rows stored per table.
     """
-    qualified = (lambda t: f"{_quote(schema)}.{_quote(t)}") if schema else _quote
-    _execute(spark, url, properties, [f"DELETE FROM {qualified(t)}" for t in reversed(list(tables))])
+    _execute(spark, url, properties, [f"DELETE FROM {table_name(t, schema)}" for t in reversed(list(tables))])
     written: dict[str, int] = {}
     for t, df in tables.items():
-        name = f"{schema}.{t}" if schema else t
         obs = Observation(f"jdbc_rows_{t}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.option("batchsize", batch_size).jdbc(
-            url, name, mode="append", properties=properties
+            url, table_name(t, schema), mode="append", properties=properties
         )
         written[t] = int(obs.get["rows"])
     for t, rows in written.items():
-        name = f"{schema}.{t}" if schema else t
-        stored = spark.read.jdbc(url, name, properties=properties).count()
+        stored = spark.read.jdbc(url, table_name(t, schema), properties=properties).count()
         if stored != rows:
             raise PublishError(f"{t}: {rows} rows written but {stored} stored")
     return written

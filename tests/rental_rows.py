@@ -19,16 +19,20 @@ RENT_SCHEMA = (
     "current_rent_owed string, extracted_at timestamp_ntz"
 )
 
+# Three facilities, listed out of order.  Cedar Yard and Mill Lane both have a unit 58, which nobody rents.
 GOLDEN_UNITS = [
-    ("Harbor East", "10", "5x10x8 (WxLxH)", "Self-Storage"),
-    ("Harbor East", "9", "10x15x8 (WxLxH)", "Self-Storage"),
-    ("Harbor West", "9", "5x5x8 (WxLxH)", "Self-Storage"),
-    ("Harbor West", "10", "20x10x9 (LxWxH)", "Self-Storage"),
-    ("Harbor West", "11", "10x10x9 (WxLxH)", "Climate-Controlled"),
+    ("Mill Lane", "204", "12x20x10 (WxLxH)", "Vehicle"),
+    ("Cedar Yard", "31", "8x6x4 (HxLxW)", "Locker"),
+    ("Mill Lane", "58", "6x9x8 (WxLxH)", "Self-Storage"),
+    ("Old Brewery", "7", "15x10x12 (LxWxH)", "Climate-Controlled"),
+    ("Cedar Yard", "112", "9x9x9 (WxLxH)", "Self-Storage"),
+    ("Cedar Yard", "58", "4x5x8 (WxLxH)", "Locker"),
 ]
+# Noor rents twice; two rentals are open, and one balance is a credit.
 GOLDEN_RENTS = [
-    ("Harbor East", "10", "Robin ", "Vale", "202-555-0101", "robin@example.com", "2025-06-01", "2025-07-01", "150", "300"),
-    ("Harbor West", "11", "Alex", "Marsh", "202-555-0102", "alex@example.com", "02/17/2025", "07/01/2025", "210.5", "1"),
+    ("Old Brewery", "7", " Noor", "Ekström", "(303) 555 0144", "noor@example.org", "Mar 9, 2025", None, "95.75", "0"),
+    ("Cedar Yard", "31", "Jules", "O'Dell", "303.555.0178", "jules@example.org", "12/30/2024", "01/15/2026", "40", "-12.5"),
+    ("Mill Lane", "204", "Noor", "Ekström", "(303) 555 0144", "noor@example.org", "20250601", None, "310", "620"),
 ]
 
 WHEN = dt.datetime(2025, 7, 1, 12, 0, 0)

@@ -13,7 +13,7 @@ EXACT_NAME = "G" * 100
 
 def test_limits_found(spark):
     units = GOLDEN_UNITS + [(LONG_NAME, "1", "5x5x8 (WxLxH)", "Boat/RV Parking (Covered)"), (EXACT_NAME, "1", "5x5x8 (WxLxH)", "Self-Storage ")]
-    rents = GOLDEN_RENTS + [("Harbor West", "9", "Kim", "Lo", "555", "k@example.com", "2025-01-01", None, "100000000", "-1")]
+    rents = GOLDEN_RENTS + [("Mill Lane", "58", "Kim", "Lo", "555", "k@example.com", "2025-01-01", None, "100000000", "-1")]
     b = RentalBuild.from_exports(exports(spark, units, rents))
     found = sorted((r["table_name"], r["column_name"], r["value"], r["max_allowed"]) for r in quality.limits_report(quality.audit_frames(b)).collect())
     assert found == [
@@ -36,7 +36,7 @@ def test_duplicates_and_orphans(spark):
 
 
 def test_compat_tables_repeat_the_unit_natural_key(spark):
-    units = GOLDEN_UNITS + [GOLDEN_UNITS[1]]
+    units = GOLDEN_UNITS + [GOLDEN_UNITS[4]]
     b = RentalBuild.from_exports(exports(spark, units, GOLDEN_RENTS))
     found = [tuple(r) for r in quality.unique_report(quality.compat_frames(b)).collect()]
-    assert found == [("unit", "natural_key", "facilityid,number", "1,9", 2)]
+    assert found == [("unit", "natural_key", "facilityid,number", "1,112", 2)]

@@ -116,3 +116,10 @@ def test_ntz_instant_round_trip(spark):
 
 def test_width_drops_trailing_spaces_only(spark):
     assert one_col(spark, ["abc  ", "  abc", "a\t"], text.width) == [3, 5, 2]
+
+
+def test_a_trailing_line_break_is_not_part_of_a_value(spark):
+    # Made-up values with a line break at the end.
+    df = spark.createDataFrame([("2025-04-01\n", "2015550123\n")], "day string, phone string")
+    row = df.select(dates.parse_with("day", "yyyy-M-d").alias("day"), text.is_phone_shaped("phone").alias("phone")).first()
+    assert row["day"] is None and row["phone"] is False
