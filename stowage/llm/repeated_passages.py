@@ -1,20 +1,20 @@
 """Byte passages that occur more than once in a corpus.
 
 A byte goes if a string of 200 bytes covers it that also starts anywhere else, in
-any document or further on in the same one.  Sorting every suffix of the corpus
-would find these strings, but moves many times the corpus.  Instead a sample of
-suffixes stands for all: in each window of 200 bytes the 50-byte string with the
-smallest hash is its anchor.  Like the positions of a difference cover, anchors
-fall alike in equal windows, so equal windows have equal anchors, and about one
-position in 76 is sampled.
+any document or further on in the same one.  Sorted suffixes bring such strings
+next to each other, but sorting every suffix of the corpus moves many times its
+size.  So the corpus is first cut into groups that can be sorted apart: in each
+window of 200 bytes the 50-byte string with the smallest hash is its anchor.  Equal
+windows have equal anchors, wherever they are.
 
 Windows with the same anchor in a row form a zone.  Zones are named by their
 content, and names are compared first:
 
 * an anchor that occurs once has no repeated window around it;
 * a zone whose name occurs twice is repeated as a whole;
-* only zones that share an anchor but differ, at the edges of repeated passages,
-  are compared window by window.
+* zones that share an anchor but differ, at the edges of repeated passages, go to
+  one task, which sorts all their suffixes with a difference cover and compares
+  the first 200 bytes of neighbours.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.arrow_text import TextRun, in_rows, map_text, mix, powers, text_runs
+from stowage.llm.suffix_order import suffix_order
 from stowage.operators.materialize import materialize
 
 WINDOW = 200
 ANCHOR = 50
+BLOCK_BYTES = 4 << 20
 
 _ZONES = "start int, windows int, anchor long, content long"
 _SPANS = "array<struct<start:int,stop:int>>"
@@ -99,33 +101,50 @@ def _runs_of(marked: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> tuple
     return rows[cuts[:-1]], offsets[cuts[:-1]], offsets[cuts[1:] - 1]
 
 
-def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares all windows of one partition, which holds every zone of its anchors."""
-    rows, offsets, hashes, codes, starts, n = [], [], [], [], [], 0
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in blocks of about ``BLOCK_BYTES`` that never part the zones of an anchor.  Rows come sorted by anchor."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        code, start, piece = (batch.column(i) for i in range(3))
-        codes.append(code.to_numpy())
-        starts.append(start.to_numpy())
-        for run in text_runs(piece):
-            r, o, h = _window_hashes(run)
-            rows.append((r + run.first + n).astype(np.int32))
-            offsets.append(o.astype(np.int16))
-            hashes.append(h)
-        n += len(batch)
-    if not n:
-        return
-    row, offset, value = np.concatenate(rows), np.concatenate(offsets), np.concatenate(hashes)
-    order = np.argsort(value)
-    same = np.diff(value[order]) == 0
-    marked = np.zeros(len(value), bool)
-    marked[order[1:]] |= same
-    marked[order[:-1]] |= same
-    row, first, last = _runs_of(marked, row, offset)
-    code, start = np.concatenate(codes)[row], np.concatenate(starts)[row]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(code), pa.array((start + first).astype(np.int32)), pa.array((start + last + WINDOW).astype(np.int32))],
-        names=["code", "start", "stop"],
-    )
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            anchors = rows["anchor"].to_numpy()
+            last = int(np.searchsorted(anchors, anchors[-1]))
+            if last:
+                yield rows[:last]
+                held = rows[last:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _repeated_windows(run: TextRun) -> np.ndarray:
+    """Marks the bytes at which a window starts that the rows hold twice: suffixes are sorted and neighbours compared."""
+    # Each row ends in a symbol of its own, so that no suffix runs on into the next row.
+    ends = run.bounds[1:]
+    order = suffix_order(np.insert(run.data.astype(np.int64), ends, 256 + np.arange(len(run))))
+    at = np.insert(np.arange(len(run.data)), ends, -1)[order]
+    at = at[at >= 0]
+    at = at[at + WINDOW <= ends[in_rows(run.bounds)[at]]]
+    eight = np.ndarray(max(0, len(run.data) - 7), "<u8", np.ascontiguousarray(run.data), strides=(1,))
+    same = np.arange(1, len(at))
+    for k in range(0, WINDOW, 8):
+        same = same[eight[at[same] + k] == eight[at[same - 1] + k]]
+    marked = np.zeros(len(run.data), bool)
+    marked[at[same]] = marked[at[same - 1]] = True
+    return marked
+
+
+def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated windows of one partition, which holds every zone of its anchors."""
+    for block in _whole_anchors(batches):
+        run = next(text_runs(block["piece"].chunk(0), block.nbytes))
+        rows = in_rows(run.bounds)
+        row, first, last = _runs_of(_repeated_windows(run), rows, np.arange(len(rows)) - run.bounds[rows])
+        code, start = block["code"].to_numpy()[row], block["start"].to_numpy()[row]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(code), pa.array((start + first).astype(np.int32)), pa.array((start + last + WINDOW).astype(np.int32))],
+            names=["code", "start", "stop"],
+        )
 
 
 def _spread_windows(pieces: DataFrame) -> DataFrame:
@@ -202,7 +221,7 @@ def _with_spans(docs: DataFrame, text: str, crowd: int) -> DataFrame:
     pieces = materialize(map_text(texts, "text", ["code", "zones"], "anchor long, start int, copies long, piece binary", _cut_out).drop("zones"), "pieces")
     large = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor")
     columns = ["code", "start", "piece"]
-    few = pieces.join(large, "anchor", "left_anti").repartition("anchor").select(*columns)
+    few = pieces.join(large, "anchor", "left_anti").select("anchor", *columns).repartition("anchor").sortWithinPartitions("anchor")
     edges = few.mapInArrow(_shared_windows, "code long, start int, stop int").union(
         _spread_windows(pieces.join(large, "anchor", "left_semi").select(*columns))
     )
