@@ -21,6 +21,12 @@ def _stack(columns: list[tuple[str, Column]], names: tuple[str, ...]) -> Column:
     return F.stack(F.lit(len(columns)), *flat).alias(*names)
 
 
+def _every_column(profile: DataFrame, columns: list[str]) -> DataFrame:
+    """The profile with a row for each column, also if the table is empty."""
+    names = profile.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(profile, "column_name", "left")
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: rows, nulls, exact distinct non-NULL values, min and max text length (strings only)."""
     types = dict(df.dtypes)
@@ -36,12 +42,10 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
     )
     is_text = F.col("column_name").isin([c for c in df.columns if types[c] == "string"])
-    return prof.select(
+    return _every_column(prof, df.columns).select(
         F.lit(table).alias("table_name"),
         "column_name",
-        F.col("rows").cast("bigint"),
-        F.col("nulls").cast("bigint"),
-        F.col("distinct_values").cast("bigint"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")],
         F.when(is_text, F.col("min_length")).cast("int").alias("min_length"),
         F.when(is_text, F.col("max_length")).cast("int").alias("max_length"),
     )
@@ -60,9 +64,11 @@ def approx_column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataF
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.approx_count_distinct("value", rsd).alias("approx_distinct"),
     )
-    return prof.select(
-        F.lit(table).alias("table_name"), "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-        F.col("approx_distinct").cast("double"),
+    return _every_column(prof, df.columns).select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls")],
+        F.coalesce("approx_distinct", F.lit(0)).cast("double").alias("approx_distinct"),
     )
 
 

@@ -22,7 +22,7 @@ from stowage.plans import compat, deliveries, diagnostics, incremental, migratio
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import TARGETS
 from stowage.plans.targets import target_root
-from stowage.sources import csv_lines
+from stowage.sources import csv_files, csv_lines
 from stowage.sources.exports import EXPORT_FILES, EXPORT_LINES, RENT_ROLL_EXPORT, UNIT_EXPORT, Exports, read_table
 from stowage.streaming import rent_roll as rent_stream
 
@@ -455,11 +455,8 @@ def inferred_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
-    """A build over the raw CSV files, their record id standing in for line_id."""
-    lines = read_table(spark, source_dir, EXPORT_LINES)
-    units = csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS).df
-    rents = csv_lines.read_csv_lines(lines, RENT_ROLL_FILE_PREFIX, csv_lines.RENT_ROLL_COLUMNS).df
+def _csv_build(units: DataFrame, rents: DataFrame) -> RentalBuild:
+    """A build over CSV records, their id standing in for line_id."""
     typed_units = staging.type_unit_lines(csv_lines.as_export_rows(units, csv_lines.UNIT_COLUMNS))
     typed_rents = staging.type_rent_roll(csv_lines.as_export_rows(rents, csv_lines.RENT_ROLL_COLUMNS))
     return RentalBuild(
@@ -469,15 +466,29 @@ def _csv_build(spark: SparkSession, source_dir: str) -> RentalBuild:
     )
 
 
-def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Migrate the raw CSV files: typed staging, quarantine, five tables, publish and read-back."""
-    staging_store = _store(spark, "csv_migration", target_dir, "csv-staging")
-    run = migration.stage_to_store(_csv_build(spark, source_dir), staging_store)
-    store = _store(spark, "csv_migration", target_dir)
+def _migrate_csv(spark: SparkSession, job: str, target_dir: str | None, units: DataFrame, rents: DataFrame) -> DataFrame:
+    staging_store = _store(spark, job, target_dir, "csv-staging")
+    run = migration.stage_to_store(_csv_build(units, rents), staging_store)
+    store = _store(spark, job, target_dir)
     published = migration.publish_kept(migration.build_from_staging(staging_store, run.run_id), store)
     return migration.run_report(store, published)
 
 
+def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Migrate the landed raw CSV lines: typed staging, quarantine, five tables, publish and read-back."""
+    return _migrate_csv(
+        spark, "csv_migration", target_dir, ingest_unit_csv_files(spark, source_dir), ingest_rent_roll_csv_files(spark, source_dir)
+    )
+
+
+def csv_folder_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Migrate a folder of CSV files: unit lists named ``unit*.csv`` and rent rolls named ``rentRoll*.csv``."""
+    folder = source_dir.rstrip("/")
+    units = csv_files.read_csv_records(spark, f"{folder}/unit*.csv", csv_lines.UNIT_COLUMNS).df
+    rents = csv_files.read_csv_records(spark, f"{folder}/rentRoll*.csv", csv_lines.RENT_ROLL_COLUMNS).df
+    return _migrate_csv(spark, "csv_folder_migration", target_dir, units, rents)
+
+
 # incremental loads -------------------------------------------------------------
 
 

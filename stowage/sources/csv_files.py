@@ -5,8 +5,11 @@ lack columns cannot share one read.  Instead the files are read as text
 lines; each line's number inside its file comes from the order of
 (file, split start, position in split), ranked with the dense-key operator,
 so files split across many tasks keep their line order.  The lines then go
-through the same header-binding parser as landed raw lines.  Fields holding
-line breaks inside quotes are not supported.
+through the same header-binding parser as landed raw lines.
+
+A line break inside quotes belongs to its field, so files that may hold one
+can't be split at line breaks.  ``read_csv_records`` reads those, one task per
+file.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.keys import Keyed, assign_dense_key
-from stowage.sources.csv_lines import read_csv_lines
+from stowage.sources.csv_lines import CSV_OPTIONS, bind_by_header, read_csv_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,3 +40,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, path: str, columns: tuple[str, ...], file_prefix: str = "") -> Keyed:
     """Records of the CSV files under ``path`` (names starting with ``file_prefix``), keyed by file and line."""
     return read_csv_lines(read_lines(spark, path), file_prefix, columns)
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: tuple[str, ...], **options: str) -> Keyed:
+    """Records of the CSV files that ``path`` (a folder or pattern) names, line breaks inside quotes included.
+
+    ``options`` go to Spark's CSV reader, such as ``sep``, ``quote`` or ``encoding``.
+    ``line_no`` counts the records of a file, its header being 1.  File names must
+    differ.  Empty lines are skipped.
+    """
+    separator = options.get("sep", ",")
+    separators = spark.read.text(path).select(F.size(F.split("value", F.concat(F.lit("\\Q"), F.lit(separator), F.lit("\\E")), -1)).alias("n"))
+    # No header is wider than the line with most separators.
+    width = int(separators.agg(F.max("n")).first()[0] or 1)
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    reader = spark.read.schema(schema).options(**{**CSV_OPTIONS, **options, "multiLine": "true", "header": "false"})
+    raw = reader.csv(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
+    )
+    keyed = assign_dense_key(raw, ["file_name", "pos"], "seq", label="csv-file-records").df
+    first = keyed.groupBy("file_name").agg(F.min("seq").alias("first_seq"), F.min_by("fields", "seq").alias("header"))
+    headers = first.select("file_name", F.transform("header", lambda h: F.regexp_replace(h, "^\ufeff", "")).alias("header"))
+    numbered = keyed.join(first.select("file_name", "first_seq"), "file_name").select(
+        "file_name", (F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"), "fields"
+    )
+    bound = bind_by_header(numbered.where("line_no > 1"), headers, columns)
+    records = assign_dense_key(bound, ["file_name", "line_no"], "id", label="csv-records")
+    return Keyed(records.df.select("id", "file_name", "line_no", *columns), records.rows)

@@ -34,6 +34,17 @@ def _fields(text: Column, width: int) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
+def bind_by_header(records: DataFrame, headers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``(file_name, line_no, *columns)``: each column from the field at the place its name has in the file's ``header``."""
+
+    def column(name: str) -> Column:
+        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
+        return F.when(value != "", value).alias(name)
+
+    return records.join(headers, "file_name").select("file_name", "line_no", *[column(c) for c in columns])
+
+
 def read_csv_lines(lines: DataFrame, file_prefix: str, columns: tuple[str, ...]) -> Keyed:
     """Records of every file whose name starts with ``file_prefix``, keyed 1..N by (file_name, line_no).
 
@@ -53,14 +64,7 @@ def read_csv_lines(lines: DataFrame, file_prefix: str, columns: tuple[str, ...])
     records = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "file_name", "line_no", _fields(F.col("text"), width).alias("fields")
     )
-    bound = records.join(headers, "file_name")
-
-    def column(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
-        return F.when(value != "", value).alias(name)
-
-    shaped = bound.select("file_name", "line_no", *[column(c) for c in columns])
+    shaped = bind_by_header(records, headers, columns)
     keyed = assign_dense_key(shaped, ["file_name", "line_no"], "id", dedup_on=["file_name", "line_no"], label="csv-records")
     return Keyed(keyed.df.select("id", "file_name", "line_no", *columns), keyed.rows)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+from stowage.plans import jobs
 from stowage.sources.csv_files import read_csv_files, read_lines
 
 UNIT_COLUMNS = ("facilityName", "unitNumber", "unitSize", "unitType")
@@ -37,3 +38,17 @@ def test_line_numbers_survive_split_files(spark):
         assert bad == 0 and lines.count() == 20000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_folder_of_csv_files_becomes_the_five_tables(spark):
+    base, target = Path(tempfile.mkdtemp(prefix="stowage-test-csv-")), tempfile.mkdtemp(prefix="stowage-test-target-")
+    # Made-up files; one facility name holds a line break.
+    (base / "unit.csv").write_text(
+        'facilityName,unitNumber,unitSize,unitType\n"East\nYard",4,5x10x8 (WxLxH),Self-Storage\nMill,9,10x10x8 (WxLxH),Self-Storage\n'
+    )
+    (base / "rentRoll.csv").write_bytes(
+        "\ufeffunitNumber,facilityName,firstName,lastName,phone,email,rentStartDate,rentEndDate,monthlyRent,currentRentOwed\r\n"
+        '4,"East\nYard",Ida,"Moss, Jr",201-555-0100,ida@mail.example,2025-03-09,,80,0\r\n'.encode()
+    )
+    found = {r["table_name"]: r["rows"] for r in jobs.csv_folder_migration(spark, str(base), target).collect()}
+    assert found == {"facility": 2, "unit": 2, "tenant": 1, "rentalContract": 1, "rentalInvoice": 1, "quarantine": 0}

@@ -52,3 +52,9 @@ def test_lenient_cast_converts_whole_columns_only(spark):
     assert r == {"a": (0, True), "b": (1, False), "c": (1, False)}
     assert dict(out.dtypes) == {"a": "bigint", "b": "string", "c": "string"}
     assert sorted(x[0] for x in out.select("a").collect()) == [7, 8]
+
+
+def test_profiles_of_an_empty_table_list_every_column(spark):
+    empty = _frame(spark).limit(0)
+    assert sorted(tuple(r) for r in profile.column_profile(empty, "t").collect()) == [("t", c, 0, 0, 0, None, None) for c in ("n", "s", "t")]
+    assert sorted(tuple(r) for r in profile.approx_column_profile(empty, "t").collect()) == [("t", c, 0, 0, 0.0) for c in ("n", "s", "t")]
