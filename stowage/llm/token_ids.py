@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED = 300_000
-_JOINED_SPACES = re.compile(r"\s \s")
+_CACHED = 1_000_000
+_JOINED = 10_000
+_CUT = re.compile(r" (?=\S)")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -31,43 +32,56 @@ class _Codes(dict):
 class Encoder:
     """Encodes texts word by word and remembers the ids of the words it has seen.
 
-    Byte-level BPE never joins a word with the space after it, so a text can be
-    cut before each single space.  A space between other white space is the
-    exception; texts with one are encoded whole.
+    Byte-level BPE never joins what comes before a space and a visible character
+    with what follows, so texts are cut there, and new words are encoded many at a
+    time as one text.  The tokens' lengths in bytes tell which word each belongs to.
     """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        # A token is written with one character for each of its bytes.
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
         self._codes, self._ids = _Codes(), np.zeros(0, np.int32)
         self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: list[str]) -> np.ndarray:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in found], np.int64)
-        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
 
     def _learn(self, first: int) -> None:
-        new = list(self._codes)[first:]
-        ids, sizes = self._encode(new)
-        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        """Encode the pieces numbered from ``first`` on: starts of texts each by itself, words after a space together."""
+        new = list(islice(self._codes, first, None))
+        heads = np.array([piece[:1] == " " for piece in new])
+        order = np.argsort(~heads, kind="stable")
+        n_heads = int(heads.sum())
+        alone = [new[i][1:] for i in order[:n_heads]]
+        words = [" " + new[i] for i in order[n_heads:]]
+        ids = self._encode(alone + ["".join(words[i : i + _JOINED]) for i in range(0, len(words), _JOINED)])
+        stops = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in alone + words]), "right")
+        starts, sizes = np.empty((2, len(new)), np.int64)
+        starts[order] = len(self._ids) + np.concatenate([[0], stops[:-1]])
+        sizes[order] = np.diff(stops, prepend=0)
         self._ids = np.concatenate([self._ids, ids])
         self._starts = np.concatenate([self._starts, starts])
         self._sizes = np.concatenate([self._sizes, sizes])
 
     def codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The known pieces of all texts one after the other, and the number of pieces of each."""
+        """The known pieces of all texts one after the other, and the number of pieces of each.
+
+        A word is known without the space before it; the start of a text, which has
+        none, is known with a space added, as no word starts with one.
+        """
         if len(self._codes) > _CACHED:
             self._forget()
         known, rows = len(self._codes), []
         for text in texts:
-            if _JOINED_SPACES.search(text):
-                pieces = [text]
-            else:
-                first, *rest = text.split(" ")
-                pieces = [first, *map(" ".__add__, rest)]
+            pieces = _CUT.split(text)
+            pieces[0] = " " + pieces[0]
             rows.append(np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces)))
         if len(self._codes) > known:
             self._learn(known)
