@@ -23,6 +23,8 @@ from stowage.operators.materialize import materialize
 
 _POS = "__stowage_pos"
 _LOW_BITS = (1 << 33) - 1
+_BLOCK_ROWS = 1 << 15
+_MOST_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -91,3 +93,27 @@ def assign_dense_key(
         local = F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
     keyed = stored.withColumn(key, base + local + F.lit(start + 1)).drop(_POS)
     return Keyed(keyed, running)
+
+
+def number_where(df: DataFrame, position: str, keys: dict[str, Column]) -> DataFrame:
+    """Add one key per condition: 1..N over the rows where it holds, in ``position`` order, NULL elsewhere.
+
+    ``position`` is a dense key the rows already have; rows may be missing from
+    it.  It cuts them into blocks of even size, so all keys come from one
+    shuffle by block: each is its block's offset plus a running count inside the
+    block.  At most 10,000 blocks of offsets reach the driver.
+    """
+    last = df.agg(F.max(position)).first()[0] or 0
+    size = max(_BLOCK_ROWS, -(-last // _MOST_BLOCKS))
+    block = F.floor(F.col(position) / size).cast("int")
+    found = df.groupBy(block.alias("block")).agg(*[F.count_if(held).alias(key) for key, held in keys.items()]).collect()
+    totals = {r["block"]: r for r in found}
+    running = Window.partitionBy(block).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = {}
+    for key, held in keys.items():
+        bases = [0]
+        for b in range(last // size):
+            bases.append(bases[-1] + (totals[b][key] if b in totals else 0))
+        base = F.element_at(F.lit(bases).cast("array<bigint>"), block + 1)
+        numbered[key] = F.when(held, base + F.count_if(held).over(running))
+    return df.withColumns(numbered)

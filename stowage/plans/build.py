@@ -93,12 +93,12 @@ class RentalBuild:
         return tables.build_tenant(self.rent_lines)
 
     @cached_property
-    def contract(self) -> Keyed:
+    def contract(self) -> DataFrame:
         return tables.build_contract(self.rent_rows, self.unit.df, self.tenant.df)
 
     @cached_property
-    def invoice(self) -> Keyed:
-        return tables.build_invoice(self.contract.df)
+    def invoice(self) -> DataFrame:
+        return tables.build_invoice(self.contract)
 
     # legacy-compatible tables -------------------------------------------
     @cached_property
@@ -120,6 +120,6 @@ class RentalBuild:
             "facility": tables.facility_output(self.facility.df),
             "unit": tables.unit_output(self.unit.df),
             "tenant": tables.tenant_output(self.tenant.df),
-            "rentalContract": tables.contract_output(self.contract.df),
-            "rentalInvoice": tables.invoice_output(self.invoice.df),
+            "rentalContract": tables.contract_output(self.contract),
+            "rentalInvoice": tables.invoice_output(self.invoice),
         }

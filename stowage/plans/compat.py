@@ -89,14 +89,18 @@ def contracts_ranked_by_number(contract_compat: DataFrame, unit_compat: DataFram
     )
 
 
-def build_invoice_compat(rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame) -> Keyed:
+def build_invoice_compat(
+    rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame, block: int = 1000
+) -> Keyed:
     """Every rent-roll row x every compat contract whose unit number equals its number, in any facility.
 
     Invoice ids follow (row line_id, rentalcontractid).  Each row owns a block of
     ids as long as its number of pairings; the block start is a weighted dense
     key over the rent-roll rows and the position in the block is the
     contract's rank within the unit number.  The pairs themselves come from one
-    equi-join and are never sorted or materialised.
+    equi-join and are never sorted or materialised.  A number's contracts are cut
+    into blocks of ``block`` that each meet its rows in a task of their own, so a
+    number used everywhere doesn't make all its pairs in one task.
     """
     contracts = materialize(contracts_ranked_by_number(contract_compat, unit_compat), "contracts-by-number")
     per_number = contracts.groupBy(F.col("contract_number").alias("unitNumber")).agg(F.max("contracts").alias("contracts"))
@@ -105,9 +109,11 @@ def build_invoice_compat(rent_rows: DataFrame, contract_compat: DataFrame, unit_
         "pairings", F.greatest(F.coalesce("contracts", F.lit(0)), F.lit(1))
     )
     blocks = assign_dense_key(weighted, ["line_id"], "first_invoice", weight="pairings", label="invoice-blocks")
-    pairs = blocks.df.drop("contracts").join(
-        contracts, blocks.df["unitNumber"].eqNullSafe(contracts["contract_number"]), "left"
-    )
+    parts = F.sequence(F.lit(0), F.floor((F.col("pairings") - 1) / block).cast("int"))
+    rows = blocks.df.drop("contracts").withColumn("part", F.explode(parts))
+    cut = contracts.withColumn("contract_part", F.floor((F.col("within") - 1) / block).cast("int"))
+    same = F.col("unitNumber").eqNullSafe(F.col("contract_number")) & (F.col("part") == F.col("contract_part"))
+    pairs = rows.join(cut, same, "left")
     shaped = pairs.select(
         (F.col("first_invoice") + F.coalesce("within", F.lit(1)) - 1).alias("invoiceid"),
         "line_id",

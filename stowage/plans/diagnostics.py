@@ -157,10 +157,10 @@ def redelivered_rentals(rent_export: DataFrame) -> DataFrame:
 
 def amount_owed_reconciliation(b: RentalBuild) -> DataFrame:
     """Each contract's amount owed against the sum of its invoice balances."""
-    sums = b.invoice.df.groupBy("rentalcontractid").agg(
+    sums = b.invoice.groupBy("rentalcontractid").agg(
         F.sum("invoicebalance").cast("decimal(20,2)").alias("invoice_balance_sum")
     )
-    c = b.contract.df.select("rentalcontractid", "currentamountowed").join(sums, "rentalcontractid", "left")
+    c = b.contract.select("rentalcontractid", "currentamountowed").join(sums, "rentalcontractid", "left")
     return c.select(
         "rentalcontractid",
         "currentamountowed",
@@ -172,7 +172,7 @@ def amount_owed_reconciliation(b: RentalBuild) -> DataFrame:
 
 def facility_occupancy(b: RentalBuild) -> DataFrame:
     """Per facility: units, units ever rented, open contracts (no end date) and the listed monthly rent."""
-    contracts = b.contract.df.groupBy("unitid").agg(
+    contracts = b.contract.groupBy("unitid").agg(
         F.count(F.lit(1)).alias("contracts"), F.count_if(F.col("enddate").isNull()).alias("open")
     )
     units = b.unit.df.select("unitid", "facilityid", "monthlyrent").join(contracts, "unitid", "left")
@@ -194,7 +194,7 @@ def facility_occupancy(b: RentalBuild) -> DataFrame:
 
 def tenant_balances(b: RentalBuild) -> DataFrame:
     """Per tenant: contracts, open contracts and the total amount owed over them."""
-    per_tenant = b.contract.df.groupBy("tenantid").agg(
+    per_tenant = b.contract.groupBy("tenantid").agg(
         F.count(F.lit(1)).alias("contracts"),
         F.count_if(F.col("enddate").isNull()).alias("open_contracts"),
         F.sum("currentamountowed").cast("decimal(20,2)").alias("amount_owed"),

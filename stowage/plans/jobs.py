@@ -115,12 +115,12 @@ def tenant_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rental_contract_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """One contract per dated rent-roll row, with unit and tenant keys."""
-    return tables.contract_output(_build(spark, source_dir).contract.df)
+    return tables.contract_output(_build(spark, source_dir).contract)
 
 
 def rental_invoice_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """One invoice per contract with a readable start date."""
-    return tables.invoice_output(_build(spark, source_dir).invoice.df)
+    return tables.invoice_output(_build(spark, source_dir).invoice)
 
 
 def unit_table_compat(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -561,7 +561,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     counts += [("stage_units", b.units), ("stage_rent_roll", b.rent_rows)]
     counts += [
         ("facility", b.facility.df), ("unit", b.unit.df), ("tenant", b.tenant.df),
-        ("rentalContract", b.contract.df), ("rentalInvoice", b.invoice.df),
+        ("rentalContract", b.contract), ("rentalInvoice", b.invoice),
         ("unit_compat", b.unit_compat.df), ("rentalContract_compat", b.contract_compat.df),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in counts]

@@ -30,8 +30,8 @@ def audit_frames(b: RentalBuild) -> dict[str, DataFrame]:
         "facility": b.facility.df.select(*FACILITY.column_names),
         "unit": b.unit.df.select(*UNIT.column_names, "latest_rent"),
         "tenant": tenant_output(b.tenant.df),
-        "rentalContract": b.contract.df.select(*RENTAL_CONTRACT.column_names, "currentRentOwed"),
-        "rentalInvoice": b.invoice.df.select(*RENTAL_INVOICE.column_names, "monthlyRent", "currentRentOwed"),
+        "rentalContract": b.contract.select(*RENTAL_CONTRACT.column_names, "currentRentOwed"),
+        "rentalInvoice": b.invoice.select(*RENTAL_INVOICE.column_names, "monthlyRent", "currentRentOwed"),
     }
 
 

@@ -1,8 +1,7 @@
 """Builders of the five target tables, with the legacy migration's fan-outs corrected.
 
-Every builder takes typed staging frames (see ``staging``) and returns a
-:class:`Keyed` frame: the target columns plus the natural-key columns later
-builders join on.  ``line_id`` stands for file order throughout.
+Every builder takes typed staging frames (see ``staging``) and returns a keyed
+frame: the target columns plus the natural-key columns later builders join on.  ``line_id`` stands for file order throughout.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
-from stowage.operators.keys import Keyed, assign_dense_key
+from stowage.operators.keys import Keyed, assign_dense_key, number_where
 from stowage.operators.lookup import null_safe_join
+from stowage.operators.materialize import materialize
 from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, UNIT
 
 UNIT_KEY = ["facilityName", "unitNumber"]
@@ -103,11 +103,19 @@ def with_unit_id(rows: DataFrame, unit: DataFrame) -> DataFrame:
     return rows.join(unit_lookup(unit), UNIT_KEY, "left")
 
 
-def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) -> Keyed:
-    """One contract per rent-roll row with a start date text, keyed by file order."""
-    dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull())
-    joined = with_unit_id(with_tenant_id(dated, tenant), unit)
-    shaped = joined.select(
+def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) -> DataFrame:
+    """One contract per rent-roll row with a start date text, keyed by file order.
+
+    The lookups neither add nor drop rows, so contracts and their invoices (one
+    per readable start date) are numbered together, before the lookups.
+    """
+    dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull()).select(
+        "id", "line_id", *UNIT_KEY, *TENANT_KEY, "startdate", "enddate", "monthlyRent", "currentRentOwed"
+    )
+    numbered = number_where(dated, "id", {"rentalcontractid": F.lit(True), "invoiceid": F.col("startdate").isNotNull()})
+    shaped = with_unit_id(with_tenant_id(numbered, tenant), unit).select(
+        "rentalcontractid",
+        "invoiceid",
         "line_id",
         "unitid",
         "tenantid",
@@ -117,12 +125,13 @@ def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) ->
         "monthlyRent",
         "currentRentOwed",
     )
-    return assign_dense_key(shaped, ["line_id"], "rentalcontractid", label="contract")
+    return materialize(shaped, "contract")
 
 
-def build_invoice(contract: DataFrame) -> Keyed:
+def build_invoice(contract: DataFrame) -> DataFrame:
     """One invoice per contract with a readable start date, due the first of the next month."""
-    dated = contract.where(F.col("startdate").isNotNull()).select(
+    return contract.where(F.col("invoiceid").isNotNull()).select(
+        "invoiceid",
         "rentalcontractid",
         "line_id",
         next_month_start("startdate").alias("invoiceduedate"),
@@ -131,7 +140,6 @@ def build_invoice(contract: DataFrame) -> Keyed:
         "monthlyRent",
         "currentRentOwed",
     )
-    return assign_dense_key(dated, ["rentalcontractid"], "invoiceid", label="invoice")
 
 
 def facility_output(df: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def test_golden_passes_every_audit(golden):
 def counts(b: RentalBuild, compat: bool):
     if compat:
         return (b.unit_compat.df.count(), b.tenant.df.count(), b.contract_compat.df.count(), b.invoice_compat.df.count())
-    return (b.unit.df.count(), b.tenant.df.count(), b.contract.df.count(), b.invoice.df.count())
+    return (b.unit.df.count(), b.tenant.df.count(), b.contract.count(), b.invoice.count())
 
 
 NEW_TENANT = ("Sky", "Reed", "202-555-0199", "sky@example.com", "2025-05-01", None)
