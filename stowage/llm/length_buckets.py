@@ -10,6 +10,7 @@ padding included.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +58,14 @@ def packed_batches(
     buckets: int = 16,
     budget: int = 65_536,
     tokenizer: str | None = None,
+    end: int = 2,
+    with_ids: bool = True,
 ) -> DataFrame:
-    """``(doc_id, piece, first_token, n_tokens, width, batch, place)``: every document's tokens dealt into batches.
+    """``(doc_id, piece, first_token, n_tokens, width, batch, place, ids)``: every document's tokens dealt into batches.
 
-    A text's tokens and one end token are a sequence; longer ones than ``longest``
+    ``ids`` are the piece's token ids, without padding; the column is left out, and
+    tokens are only counted, unless ``with_ids`` is set.  A text's tokens and one
+    ``end`` token are a sequence; longer ones than ``longest``
     are cut into pieces of that length.  ``width`` is the bucket's bound, to which
     the piece is padded.  Batches are numbered over all buckets and hold at most
     ``budget`` tokens, padding included.  A null text counts as empty and gives the
@@ -71,15 +76,23 @@ def packed_batches(
         raise ValueError("a batch must have room for the longest sequence")
     content = read_tokenizer(tokenizer)
 
-    def lengths(run: TextRun, _kept: list) -> tuple[None, list]:
+    def cut(run: TextRun, _kept: list) -> tuple[np.ndarray, list]:
         data = run.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(run.bounds[:-1], run.bounds[1:], strict=True)]
-        return None, [encoder(content).lengths(texts) + 1]
+        ids, totals = encoder(content).ids(texts, end) if with_ids else (None, encoder(content).lengths(texts) + 1)
+        counts = -(-totals // longest)
+        rows = np.repeat(np.arange(len(texts)), counts)
+        piece = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+        size = np.minimum(totals[rows] - piece * longest, longest)
+        found = [piece, piece * longest, size]
+        if with_ids:
+            found.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(size)]).astype(np.int32), pa.array(ids)))
+        return rows, found
 
-    sizes = map_text(docs, text, [F.col(doc_id).alias("id")], "total long", lengths)
-    pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("total") - 1) / longest).cast("int"))))
-    first = F.col("piece").cast("long") * longest
-    pieces = materialize(pieces.select("id", "piece", first.alias("first_token"), F.least(F.col("total") - first, F.lit(longest)).alias("size")), "pieces")
+    added = "piece int, first_token long, size long" + (", ids array<int>" if with_ids else "")
+    stored = map_text(docs, text, [F.col(doc_id).alias("id")], added, cut)
+    stored = materialize(stored.withColumn("row", F.monotonically_increasing_id()) if with_ids else stored, "pieces")
+    pieces = stored.drop("ids")
 
     # At most ``longest`` rows: one per length.
     histogram = pieces.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()
@@ -103,7 +116,11 @@ def packed_batches(
     mixed = pieces.withColumn("width", width).withColumn("mixed", F.xxhash64("id", "piece"))
     dealt = assign_dense_key(mixed, ["width", "mixed", "id", "piece"], "rank", start=-1, label="packed").df
     place = F.col("rank") - F.col("filled")
-    return dealt.join(known, "width").select(
+    placed = dealt.join(known, "width")
+    if with_ids:
+        # The ids are moved once, to their places, and not along with every step before.
+        placed = stored.select("row", "ids").join(placed.hint("shuffle_hash"), "row")
+    return placed.select(
         F.col("id").alias(doc_id),
         "piece",
         "first_token",
@@ -111,4 +128,5 @@ def packed_batches(
         "width",
         (F.col("batches") + F.floor(place / F.col("room"))).alias("batch"),
         (place % F.col("room")).cast("int").alias("place"),
+        *(["ids"] if with_ids else []),
     )

@@ -49,8 +49,8 @@ def document_token_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's tokens dealt into training batches of similar lengths."""
-    return length_buckets.packed_batches(_table(spark, source_dir, "documents"))
+    """Where every document's tokens lie in training batches of similar lengths."""
+    return length_buckets.packed_batches(_table(spark, source_dir, "documents"), with_ids=False)
 
 
 def document_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,6 +136,18 @@ def test_packing(docs, texts, no_docs):
     assert length_buckets.packed_batches(no_docs).count() == 0
 
 
+def test_packed_pieces_hold_the_tokens(docs, texts):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    rows = length_buckets.packed_batches(docs, longest=256, buckets=4, budget=1024).collect()
+    found: dict[int, list[int]] = {i: [] for i in range(len(texts))}
+    for row in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        assert (row["first_token"], row["n_tokens"]) == (len(found[row["doc_id"]]), len(row["ids"]))
+        found[row["doc_id"]] += row["ids"]
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    assert len({(r["batch"], r["place"]) for r in rows}) == len(rows)
+    assert length_buckets.packed_batches(docs, with_ids=False).columns == [c for c in rows[0].asDict() if c != "ids"]
+
+
 def test_best_bounds_waste_least():
     lengths, counts = [1, 2, 3, 7, 8, 20], [5, 1, 4, 2, 9, 1]
 
