@@ -124,6 +124,7 @@ def _linked_blocks(percent: int):
         side, ids, groups, sizes = (block[c].to_numpy() for c in ("side", "id", "component", "size"))
         band = block["band"][0].as_py()
         signatures = np.stack([np.frombuffer(x, np.uint8) for x in block["signature"].to_pylist()])
+        buckets = np.stack([x.values.to_numpy() for x in block["bands"]])
         sets = [x.values.to_numpy() for x in block["shingles"]]
         groups = groups.copy()
         right = np.flatnonzero(side != 0)
@@ -132,7 +133,7 @@ def _linked_blocks(percent: int):
             near = right[(groups[right] != groups[i]) & (100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i]))]
             same = signatures[near] == signatures[i]
             # A pair that shares several buckets is compared in the first only.
-            first = same.reshape(len(near), BANDS, BINS // BANDS).all(2).argmax(1) == band
+            first = (buckets[near] == buckets[i]).argmax(1) == band
             agreed = same.sum(1)
             likely = np.flatnonzero(first & (agreed >= least))
             for j in near[likely[np.argsort(-agreed[likely])]]:
@@ -158,7 +159,7 @@ def _block_links(members: DataFrame, percent: int, block: int) -> DataFrame:
         members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("side", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1))
-        .select("bucket", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "side", "id", "component", "size", "signature", "shingles")
+        .select("bucket", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "side", "id", "component", "size", "signature", "bands", "shingles")
     )
     return dealt.groupBy("bucket", "i", "j").applyInArrow(_linked_blocks(percent), "a long, b long")
 
@@ -201,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     placed = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     rest = placed.where("crowd > 2").join(apart, "bucket")
-    rest = rest.join(prints.select("id", "signature").join(sets, "id").dropDuplicates(["id"]), "id")
+    rest = rest.join(prints.select("id", "signature", "bands").join(sets, "id").dropDuplicates(["id"]), "id")
     more = materialize(_block_links(rest, percent, block), "links")
     groups = connected_components(links.union(more))
 

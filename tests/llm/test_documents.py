@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from stowage.llm import balanced_shards, decontamination, language_model, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
@@ -67,6 +68,15 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_duplicates.keep_one_of_each(no_docs).count() == 0
 
 
+def test_leftover_pairs_meet_in_the_first_bucket_they_share():
+    # Both signatures keep the same bytes everywhere, yet only the fourth bucket is shared.
+    shingles = pa.array([list(range(100))] * 2, pa.list_(pa.int64()))
+    buckets = [[10 * b + (i if b != 3 else 0) for b in range(32)] for i in range(2)]
+    rows = {"side": [2, 2], "id": [1, 2], "component": [1, 2], "size": [100, 100], "band": [3, 3], "signature": [bytes(256)] * 2, "bands": buckets, "shingles": shingles}
+    links = near_duplicates._linked_blocks(85)(pa.table(rows)).to_pylist()
+    assert {frozenset(r.values()) for r in links} == {frozenset((1, 2))}
+
+
 def test_repeated_passages(docs, texts, no_docs):
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
