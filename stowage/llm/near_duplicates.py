@@ -4,9 +4,10 @@ A document is the set of its five-word shingles.  One pass over the set fills a
 signature of 256 bins: each bin keeps its smallest hash, and an empty bin borrows
 from the filled bin that comes first in an order of its own (optimal
 densification), so that short texts are compared as reliably as long ones.  The
-signature is cut into 32 bands; documents that agree on a whole band share a
-bucket.  Two documents at similarity 0.85 miss all buckets with a probability
-below 0.0001.
+signature is cut into bands; documents that agree on a whole band share a bucket.
+Bands are as wide as the wanted similarity allows: two documents that just reach it
+miss all buckets with a probability below 0.0001.  That takes 32 bands of 8 bins at
+0.85 and 42 bands of 6 at 0.80.
 
 Equal sets are joined first and only one document of each goes on.  In a bucket,
 all members are compared with one centre: the member that meets most others over
@@ -28,12 +29,12 @@ from stowage.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
 BINS = 256
-BANDS = 32
+MISSED = 0.0001
 BROADCAST_IDS = 1_000_000
 
 _rng = np.random.default_rng(11)
 _ODD = _rng.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_BAND_ODD = _rng.integers(1, 1 << 63, BINS // BANDS, dtype=np.uint64) | np.uint64(1)
+_BAND_ODD = _rng.integers(1, 1 << 63, BINS, dtype=np.uint64) | np.uint64(1)
 _BORROW = np.stack([_rng.permutation(BINS) for _ in range(BINS)]).astype(np.uint8)
 
 
@@ -77,13 +78,24 @@ def _as_lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _fingerprint(run: TextRun, _kept: list) -> tuple[None, list]:
-    sets = _shingles(run)
-    signatures = np.stack([_signature(s) if len(s) else np.zeros(BINS, np.uint64) for s in sets])
-    cut = signatures.reshape(len(sets), BANDS, -1) * _BAND_ODD
-    bands = mix(cut.sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-    sums = np.array([[s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
-    return None, [np.array([len(s) for s in sets]), sums[:, 0], sums[:, 1], _as_lists(list(bands)), pa.array([s.tobytes() for s in signatures.astype(np.uint8)])]
+def band_width(percent: int) -> int:
+    """The most bins a band may have so that pairs at the given similarity hardly ever miss all buckets."""
+    return max((w for w in range(1, BINS + 1) if (1 - (percent / 100) ** w) ** (BINS // w) < MISSED), default=1)
+
+
+def _fingerprints(percent: int):
+    width = band_width(percent)
+    count = BINS // width
+
+    def fingerprint(run: TextRun, _kept: list) -> tuple[None, list]:
+        sets = _shingles(run)
+        signatures = np.stack([_signature(s) if len(s) else np.zeros(BINS, np.uint64) for s in sets])
+        cut = signatures[:, : count * width].reshape(len(sets), count, width) * _BAND_ODD[:width]
+        bands = mix(cut.sum(2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
+        sums = np.array([[s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
+        return None, [np.array([len(s) for s in sets]), sums[:, 0], sums[:, 1], _as_lists(list(bands)), pa.array([s.tobytes() for s in signatures.astype(np.uint8)])]
+
+    return fingerprint
 
 
 def _similar(size_a, size_b, shared, percent: int):
@@ -176,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     component; a row with a null id is a component of its own (null) and is kept.
     """
     prints = materialize(
-        map_text(docs, text, [F.col(doc_id).alias("id")], "size long, h1 long, h2 long, bands array<long>, signature binary", _fingerprint),
+        map_text(docs, text, [F.col(doc_id).alias("id")], "size long, h1 long, h2 long, bands array<long>, signature binary", _fingerprints(percent)),
         "fingerprints",
     )
     known = prints.where("size > 0 and id is not null")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stowage.llm import balanced_shards, decontamination, language_model, length_buckets, near_duplicates, quality_rules, repeated_passages, token_codes
 from stowage.llm.token_ids import read_tokenizer
 
@@ -68,6 +69,17 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_duplicates.keep_one_of_each(no_docs).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(504)]
+    edited = [f"x{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    pairs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_duplicates.keep_one_of_each(pairs).count() == 2
+    assert corpus_pipeline.drop_near_copies(spark, pairs, "").count() == 1
+    for percent in (80, 85, 95):
+        width = near_duplicates.band_width(percent)
+        assert (1 - (percent / 100) ** width) ** (near_duplicates.BINS // width) < 0.0001
+
+
 def test_leftover_pairs_meet_in_the_first_bucket_they_share():
     # Both signatures keep the same bytes everywhere, yet only the fourth bucket is shared.
     shingles = pa.array([list(range(100))] * 2, pa.list_(pa.int64()))
