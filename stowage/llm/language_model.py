@@ -3,7 +3,7 @@
 The model is a trie.  Its first level holds every word of the training texts by
 hash, with its exact count and the weight it leaves to single words.  A pointer
 from each word leads to its successors in the second level, which holds every pair
-seen at least twice with its probability in 256 steps.
+with its probability in 256 steps.
 
 Both levels are sorted numbers in Elias-Fano form: the low 32 bits stand in an
 array, the high part only as a count per bucket, in unary.  The buckets of the
@@ -207,7 +207,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[tuple[str | None, ...],
     seen = Observation()
     pairs = map_text(docs, text, [], "code long, n long", _pairs).groupBy("code").agg(F.sum("n").alias("n"))
     pairs = pairs.observe(seen, F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
-    pairs = materialize(pairs.where("n > 1"), "pairs")
+    pairs = materialize(pairs, "pairs")
     once, twice = seen.get["once"] or 0, seen.get["twice"] or 0
     # The usual estimate of what a count loses from one half of a corpus to the other.
     discount = once / (once + 2 * twice) if once else 0.5

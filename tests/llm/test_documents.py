@@ -136,6 +136,24 @@ def test_language_model(docs, texts):
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+def test_language_model_knows_pairs_seen_once(docs, texts):
+    tokens = {i: [None, *lowered(t), None] for i, t in enumerate(texts)}
+    trained = [words for i, words in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    counts = Counter(w for words in trained for w in words[1:])
+    pairs = Counter(p for words in trained for p in zip(words, words[1:]))
+    once, twice = (sum(n == k for n in pairs.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice)
+    shares = {p: (n - discount) / counts[p[0]] for p, n in pairs.items()}
+    used = Counter()
+    for (word, _), share in shares.items():
+        used[word] += share
+    total = sum(counts.values()) + len(counts) + 1
+    for i, row in by_id(language_model.held_out_scores(docs)).items():
+        exact = [math.log10(max(1e-4, 1 - used[a]) * (counts[b] + 1) / total + shares.get((a, b), 0)) for a, b in zip(tokens[i], tokens[i][1:])]
+        # Probabilities are kept in steps of a thirty-second of a power of ten.
+        assert abs(row["score"] - sum(exact)) <= len(exact) / 60
+
+
 def test_shards(docs, texts, no_docs):
     rows = balanced_shards.assign_shards(docs, shards=5).collect()
     slots: dict[int, list[int]] = {}
