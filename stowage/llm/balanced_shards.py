@@ -1,10 +1,9 @@
 """Shards of equal row counts that keep equal texts together.
 
-Documents start in the shard of their id's hash.  In each round the copies of a
-text look at where most of them are and move there, as far as that shard has
-room; the moves into a shard are thinned to its free capacity by a hash, so no
-order among them has to be agreed on.  Documents without copies then fill the
-shards up to exactly equal counts.
+Texts with copies are placed first, those with most copies before the others, each
+in one shard.  Only the number of groups of each size is needed to plan that.  A
+group is split only if no shard has room for it.  Documents without copies start in
+the shard of their id's hash and fill the shards up to exactly equal counts.
 """
 
 from __future__ import annotations
@@ -28,31 +27,72 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def _gather(linked: DataFrame, shards: int, room: int, rounds: int) -> DataFrame:
-    """Move the copies of a text towards the shard that holds most of them, within the room of each shard."""
-    for turn in range(rounds):
-        votes = linked.groupBy("team", "shard").agg(F.count("*").alias("n"))
-        best = votes.groupBy("team").agg(F.max(F.struct("n", F.xxhash64("team", "shard").alias("tie"), "shard")).alias("best"))
-        wished = materialize(linked.join(best.select("team", F.col("best.shard").alias("goal")), "team"), "moves")
-        loads = _loads(wished, shards)
-        moves = {r["goal"]: r["count"] for r in wished.where("shard != goal").groupBy("goal").count().collect()}
-        if not moves:
-            break
-        # The chance of a move is the free room over all who want in; a team moves as one.
-        chances = [min(1.0, max(0, room - loads[s]) / moves[s]) if s in moves else 1.0 for s in range(shards)]
-        chance = F.element_at(F.array(*map(F.lit, chances)), F.col("goal") + 1)
-        draw = F.pmod(F.xxhash64("team", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        linked = wished.withColumn("shard", F.when(draw < chance, F.col("goal")).otherwise(F.col("shard"))).drop("goal")
-    return linked
-
-
-def assign_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text", rounds: int = 4) -> DataFrame:
+def plan_groups(sizes: dict[int, int], quotas: list[int]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int, list[int]]]]:
+    """Where groups of equal texts go, from the number of groups of each size.
+
+    The largest come first, and those of one size are spread evenly over the shards
+    with room for them.  The first list has ``(size, first, stop, shard)`` for whole
+    groups, numbered from 0 within their size.  The second has ``(size, number,
+    copies in each shard)`` for groups larger than any shard's free room; these fill
+    the emptiest shards, so that they lie in as few as possible.
+    """
+    room, whole, split = list(quotas), [], []
+    for size in sorted(sizes, reverse=True):
+        at, stop = 0, sizes[size]
+        while at < stop:
+            fitting = sorted((s for s in range(len(room)) if room[s] >= size), key=lambda s: -room[s])
+            if not fitting:
+                parts, left = [0] * len(room), size
+                for s in sorted(range(len(room)), key=lambda s: -room[s]):
+                    parts[s] = min(room[s], left)
+                    left -= parts[s]
+                    room[s] -= parts[s]
+                split.append((size, at, parts))
+                at += 1
+            for i, s in enumerate(fitting):
+                n = min(room[s] // size, -(-(stop - at) // (len(fitting) - i)))
+                if n:
+                    whole.append((size, at, at + n, s))
+                    room[s] -= n * size
+                    at += n
+    return whole, split
+
+
+def _place_copies(rows: DataFrame, same: list[str], quotas: list[int]) -> DataFrame:
+    """The rows with ``linked``, whether their text has copies, and the shard of those that have."""
+    copies = rows.groupBy(*same).agg(F.count("*").alias("copies")).where("copies > 1")
+    groups = assign_dense_key(copies, ["copies", *same], "number", start=-1, label="groups").df
+    # One row per different number of copies: these are few, as they add up to the number of rows at most.
+    sizes = {r["copies"]: r["count"] for r in groups.groupBy("copies").count().orderBy("copies").collect()}
+    first = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    whole, split = plan_groups(sizes, quotas)
+    plan = [(n, first[n] + a, first[n] + b, s, None) for n, a, b, s in whole]
+    plan += [(n, first[n] + a, first[n] + a + 1, None, list(accumulate(parts))) for n, a, parts in split]
+    plan = F.broadcast(rows.sparkSession.createDataFrame(plan, "copies long, first long, stop long, goal int, filled array<long>"))
+    placed = groups.join(plan, "copies").where("number >= first and number < stop").select(*same, "number", "goal", "filled")
+    known = materialize(rows.join(materialize(placed, "plan"), same, "left"), "copies")
+    known = known.withColumn("linked", F.col("number").isNotNull()).withColumn("shard", F.coalesce("goal", "shard"))
+    if split:
+        # At most one group per shard is split: each fills a shard.  Its copies are numbered to be dealt out.
+        parted = assign_dense_key(known.where("filled is not null"), ["number", "id"], "turn", start=-1, label="parted").df
+        starts, before = [], 0
+        for n, at in sorted((n, first[n] + at) for n, at, _ in split):
+            starts.append((at, before))
+            before += n
+        start = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in starts for x in pair]), F.col("number"))
+        turn = F.col("turn") - start
+        parted = parted.withColumn("shard", F.size(F.filter("filled", lambda end: end <= turn))).drop("turn")
+        known = known.where("filled is null").unionByName(parted)
+    return known.drop("number", "goal", "filled")
+
+
+def assign_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every document.
 
     Row counts of the shards differ by one at most; ``slot`` numbers the rows of a
-    shard from 0 without gaps.  ``size`` is the text's UTF-8 bytes plus 16.  A text
-    with more copies than an eighth of a shard is dealt into parts of about that
-    size, each kept together.  A null text counts as empty; rows with equal or null
+    shard from 0 without gaps.  ``size`` is the text's UTF-8 bytes plus 16.  The
+    copies of a text share a shard; if there are more than any shard has room for,
+    they share as few as possible.  A null text counts as empty; rows with equal or null
     ids stay separate rows.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -65,18 +105,10 @@ def assign_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", tex
     rows = materialize(rows.withColumn("shard", F.pmod(F.xxhash64("id", "copy_of"), F.lit(shards)).cast("int")), "documents")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    team_size = max(2, total // shards // 8)
-
-    same = ["copy_of", "size"]
-    copies = rows.groupBy(*same).agg(F.count("*").alias("copies"))
-    known = rows.join(copies.where("copies > 1"), same, "left")
-    part = F.pmod(F.xxhash64("id", F.lit(7)), F.ceil(F.col("copies") / team_size))
-    known = materialize(known.withColumn("team", F.when(F.col("copies") > 1, F.xxhash64(*same, part))), "teams").drop("copies")
-    linked = _gather(known.where("team is not null"), shards, total // shards, rounds)
-
-    # Linked rows come first in a shard, so that what is over its quota are single documents where possible.
-    placed = linked.select(*known.columns).union(known.where("team is null"))
-    ranked = assign_dense_key(placed.withColumn("single", F.col("team").isNull()), ["shard", "single", "team", "id", "text_crc32"], "rank", start=-1, label="ranked").df
+    placed = _place_copies(rows, ["copy_of", "size"], quotas)
+
+    # Copies come first in a shard, so that what is over its quota are single documents.
+    ranked = assign_dense_key(placed.withColumn("single", ~F.col("linked")), ["shard", "single", "copy_of", "id", "text_crc32"], "rank", start=-1, label="ranked").df
     loads = _loads(ranked, shards)
     starts = [0, *accumulate(loads)][:-1]
     over = [max(0, n - q) for n, q in zip(loads, quotas, strict=True)]

@@ -165,6 +165,18 @@ def test_shards(docs, texts, no_docs):
     assert balanced_shards.assign_shards(no_docs, shards=5).count() == 0
 
 
+def test_copies_share_as_few_shards_as_possible(spark):
+    texts = ["large"] * 150 + ["middle"] * 60 + ["small"] * 30 + [f"pair {i // 2}" for i in range(40)] + [f"single {i}" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found: dict[str, set[int]] = {}
+    rows = balanced_shards.assign_shards(docs, shards=4).collect()
+    for row in rows:
+        found.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
+    assert len(found.pop("large")) == 2
+    assert all(len(shards) == 1 for shards in found.values())
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(4) for i in range(100)]
+
+
 def test_packing(docs, texts, no_docs):
     rows = length_buckets.packed_batches(docs, longest=256, buckets=4, budget=1024).collect()
     assert {r["doc_id"] for r in rows} == set(range(len(texts)))
