@@ -4,7 +4,9 @@ Hosts differ in how many of their pages were ever labelled.  A host's share of b
 pages is therefore shrunk towards that of its registered domain, which is shrunk
 towards its suffix, and that towards all pages.  Each step is a beta-binomial
 model whose weight is estimated from how much the groups of one level really
-differ.  A host is blocked only when its share is too high with confidence.
+differ.  A host without labelled pages is judged by the same model, from its domain
+or else its suffix.  A host is blocked only when its share is too high with
+confidence.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.materialize import materialize
+
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -37,6 +41,7 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 def _spread(groups: DataFrame, parent: str) -> float:
     """The weight of the parent's share, in labelled pages, by the method of moments over all groups of a level."""
+    groups = groups.where("pages > 0")
     whole = groups.groupBy(parent).agg(F.sum("pages").alias("all"), F.sum("bad").alias("all_bad"))
     share = F.col("all_bad") / F.col("all")
     each = groups.join(whole, parent).select(
@@ -55,10 +60,12 @@ def host_shares(outcomes: DataFrame) -> DataFrame:
     """``(host, labelled, bad_share, lowest_share)`` from ``(host, bad)`` outcomes of single pages.
 
     ``lowest_share`` is the lower end of the posterior, 1.645 standard deviations
-    below its mean.  Rows with a null are ignored.
+    below its mean.  A null ``bad`` stands for a page without a label: a host with no
+    others has the share of its domain, or of its suffix if that has no labels
+    either, and is left out if even the suffix has none.
     """
-    hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    hosts = hosts.select(
+    hosts = outcomes.where("host is not null").groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
+    hosts = materialize(hosts, "hosts").select(
         F.lit("all").alias("top"),
         F.substring_index("host", ".", -1).alias("suffix"),
         F.substring_index("host", ".", -2).alias("domain"),
@@ -71,6 +78,8 @@ def host_shares(outcomes: DataFrame) -> DataFrame:
     for level in LEVELS:
         groups = hosts.groupBy(parent, level).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
         weight = _spread(groups, parent)
+        if level == "suffix":
+            groups = groups.where("pages > 0")
         alpha, beta = F.col("bad") + weight * F.col("share"), F.col("pages") - F.col("bad") + weight * (1 - F.col("share"))
         shares = groups.join(shares.select(parent, "share"), parent).select(level, "pages", alpha.alias("alpha"), beta.alias("beta"), (alpha / (alpha + beta)).alias("share"))
         parent = level
@@ -94,11 +103,11 @@ def judge_urls(
     share of bad pages is above ``limit`` with 95 percent confidence.  ``outcomes``
     holds ``(page_id, bad)`` of labelled pages; a page labelled twice counts twice.
     A URL that is null or lacks ``://`` has an empty host and path.  Hosts without
-    labels are allowed.  Rules are few and become part of the plan.
+    labels are judged by their domain or suffix, and allowed if these have none.  Rules are few and become part of the plan.
     """
     host, path = url_parts(F.coalesce(F.col(url), F.lit("")))
     parts = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"))
-    seen = parts.join(outcomes.select(F.col("page_id").alias("id"), "bad"), "id").select("host", "bad")
+    seen = parts.join(outcomes.select(F.col("page_id").alias("id"), "bad"), "id", "left").select("host", "bad")
     judged = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block])).join(host_shares(seen), "host", "left")
     verdict = (
         F.when(F.col("rule").isin(allow), "allow")

@@ -61,13 +61,13 @@ def document_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every page's URL is allowed, by fixed rules or by its host's reputation.
 
-    Labels carry the number of the page they judge; low quality and toxic both count as bad.
+    A page has the label of the document with its text; low quality and toxic both count as bad.
     """
-    labels = _table(spark, source_dir, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labels, pages = _table(spark, source_dir, "labels"), _table(spark, source_dir, "pages")
+    outcomes = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return host_reputation.judge_urls(
-        _table(spark, source_dir, "pages"),
-        outcomes,
+        pages,
+        page_text.page_outcomes(pages, _table(spark, source_dir, "documents"), outcomes),
         allow=["org/", "com/fr/"],
         block=["example.org/es/", "example.org/en/1", "com/de/"],
     )
