@@ -19,11 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.operators.lookup import null_safe_join
 from stowage.operators.materialize import materialize
 
 _POS = "__stowage_pos"
 _LOW_BITS = (1 << 33) - 1
-_BLOCK_ROWS = 1 << 15
+_ISSUED = "__stowage_issued"
+_BLOCK_ROWS = 1 << 12
 _MOST_BLOCKS = 10_000
 
 
@@ -117,3 +119,24 @@ def number_where(df: DataFrame, position: str, keys: dict[str, Column]) -> DataF
         base = F.element_at(F.lit(bases).cast("array<bigint>"), block + 1)
         numbered[key] = F.when(held, base + F.count_if(held).over(running))
     return df.withColumns(numbered)
+
+
+def extend_key(df: DataFrame, natural: list[str], order_by: list[str | Column], key: str, issued: DataFrame, *, label: str = "keyed") -> Keyed:
+    """Keep the keys issued before; number all other rows on from the highest, in ``order_by`` order.
+
+    ``issued`` holds one row per natural key (NULL equal to NULL) with its ``key``.
+    """
+    last = issued.agg(F.max(key)).first()[0] or 0
+    rows = null_safe_join(df, issued.select(*natural, F.col(key).alias(_ISSUED)), natural)
+    # New rows sort first, so that their ranks start at 1.
+    ranked = assign_dense_key(rows, [F.col(_ISSUED).isNotNull(), *_order_cols(order_by)], key, start=last, label=label)
+    return Keyed(ranked.df.withColumn(key, F.coalesce(_ISSUED, key)).drop(_ISSUED), ranked.rows)
+
+
+def extend_where(df: DataFrame, natural: str, position: str, keys: dict[str, Column], issued: DataFrame) -> DataFrame:
+    """``number_where``, but rows whose ``natural`` key is in ``issued`` keep its keys and the rest are numbered on."""
+    last = issued.agg(*[F.max(key).alias(key) for key in keys]).first()
+    old = {key: f"{_ISSUED}_{key}" for key in keys}
+    rows = df.join(issued.select(natural, *[F.col(key).alias(name) for key, name in old.items()]), natural, "left")
+    numbered = number_where(rows, position, {key: held & F.col(old[key]).isNull() for key, held in keys.items()})
+    return numbered.withColumns({key: F.coalesce(old[key], F.col(key) + (last[key] or 0)) for key in keys}).drop(*old.values())

@@ -6,7 +6,9 @@ the rows as they are written.  Each table is read back and its stored count
 must equal the rows written.  Only then is one row per table appended to the
 run log ``<root>/_runs``: that append is the completion mark.  Readers take the
 run that was completed last, so a failed or interrupted publish leaves the previous
-tables visible, and a reader never sees a mix of two runs.
+tables visible, and a reader never sees a mix of two runs.  Earlier runs stay
+stored: ``rollback`` appends an earlier run's mark again, which brings all its
+tables back for readers at once.
 """
 
 from __future__ import annotations
@@ -96,6 +98,34 @@ class RunStore:
             raise PublishError(f"no complete run under {self.root}")
         return self.spark.read.parquet(self.table_path(run_id, table))
 
+    def tables(self, run_id: str | None = None) -> dict[str, DataFrame]:
+        """All tables of one run, so that a publish in between can't mix two runs."""
+        run_id = run_id or self.latest_run_id()
+        if run_id is None:
+            raise PublishError(f"no complete run under {self.root}")
+        return {table: self.read(table, run_id) for table in self.run_rows(run_id)}
+
     def run_rows(self, run_id: str) -> dict[str, int]:
+        """Rows stored per table of a run."""
         rows = self.runs().where(F.col("run_id") == run_id).orderBy("position").collect()
         return {r["table_name"]: int(r["rows"]) for r in rows}
+
+    def rollback(self) -> PublishedRun:
+        """Undo the run readers see: bring back the one they saw before it was published.
+
+        Nothing is rebuilt.  The earlier run's tables are counted first, and must
+        still hold the rows its log names.  Raises when there is no earlier run.
+        """
+        runs, current = self.runs(), self.latest_run_id()
+        published = runs.where(F.col("run_id") == current).agg(F.min("published_at")).first()[0]
+        before = runs.where(F.col("published_at") < F.lit(published).cast("timestamp_ntz")) if current else runs
+        last = before.agg(F.max(F.struct("published_at", "run_id")).alias("last")).first()["last"]
+        if last is None:
+            raise PublishError(f"no earlier run under {self.root}")
+        rows = self.run_rows(last["run_id"])
+        for table, count in rows.items():
+            stored = self.read(table, last["run_id"]).count()
+            if stored != count:
+                raise PublishError(f"{table}: run {last['run_id']} had {count} rows but {stored} are stored; not rolled back")
+        self._mark_complete(last["run_id"], rows)
+        return PublishedRun(last["run_id"], rows)

@@ -6,28 +6,58 @@ builders, audits and writers read it back instead of recomputing its lineage.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowage.operators.keys import Keyed
 from stowage.plans import compat, staging, tables
 from stowage.sources.exports import Exports
 
 
+@dataclass(frozen=True)
+class IssuedKeys:
+    """The surrogate keys of a published run, each beside its natural key."""
+
+    facility: DataFrame
+    unit: DataFrame
+    tenant: DataFrame
+    contract: DataFrame
+
+    @classmethod
+    def of_run(cls, run: dict[str, DataFrame]) -> "IssuedKeys":
+        """From the tables of one run, which has to hold ``contractLine``: the landed line of each contract."""
+        units = run["unit"].join(run["facility"], "facilityid")
+        return cls(
+            run["facility"].select("name", "facilityid"),
+            units.select(F.col("name").alias("facilityName"), F.col("number").cast("int").alias("unitNumber"), "unitid"),
+            run["tenant"].select(
+                F.col("firstname").alias("first_clean"), F.col("lastname").alias("last_clean"), F.col("phone").alias("phone_clean"), "email", "tenantid"
+            ),
+            run["contractLine"],
+        )
+
+
 class RentalBuild:
     """Builders of one migration over typed unit lines and rent-roll rows.
 
     ``units`` and ``rent_rows`` are the landed exports, which may hold copies
     of a line; staging types, cleans and keys them.  With ``keyed=True`` they
     are already staged: one row per line, a dense ``id`` and, for rent-roll
-    rows, the cleaned tenant columns and parsed dates.
+    rows, the cleaned tenant columns and parsed dates.  The corrected tables keep
+    the keys ``issued`` by an earlier run.
     """
 
-    def __init__(self, units: DataFrame, rent_rows: DataFrame, *, keyed: bool = False):
+    def __init__(self, units: DataFrame, rent_rows: DataFrame, *, keyed: bool = False, issued: IssuedKeys | None = None):
         self._units = units
         self._rent_rows = rent_rows
         self._keyed = keyed
+        self._issued = issued
+
+    def _keys_of(self, table: str) -> DataFrame | None:
+        return getattr(self._issued, table) if self._issued else None
 
     @classmethod
     def from_exports(cls, exports: Exports) -> "RentalBuild":
@@ -82,19 +112,19 @@ class RentalBuild:
     # corrected tables ----------------------------------------------------
     @cached_property
     def facility(self) -> Keyed:
-        return tables.build_facility(self.unit_lines)
+        return tables.build_facility(self.unit_lines, self._keys_of("facility"))
 
     @cached_property
     def unit(self) -> Keyed:
-        return tables.build_unit(self.unit_lines, self.rent_lines, self.facility.df)
+        return tables.build_unit(self.unit_lines, self.rent_lines, self.facility.df, self._keys_of("unit"))
 
     @cached_property
     def tenant(self) -> Keyed:
-        return tables.build_tenant(self.rent_lines)
+        return tables.build_tenant(self.rent_lines, self._keys_of("tenant"))
 
     @cached_property
     def contract(self) -> DataFrame:
-        return tables.build_contract(self.rent_rows, self.unit.df, self.tenant.df)
+        return tables.build_contract(self.rent_rows, self.unit.df, self.tenant.df, self._keys_of("contract"))
 
     @cached_property
     def invoice(self) -> DataFrame:

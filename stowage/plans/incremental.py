@@ -4,6 +4,9 @@ Load 1 takes the rows extracted before a cut-off; load 2 takes all rows.
 Existing natural keys keep their ids; new ones are numbered after the
 largest id of load 1, in the order the full build would rank them.  The
 difference is a NULL-safe anti join, the new ids a dense key with an offset.
+
+``merge_delivery`` does the same for all five tables at once: everything is built
+and judged anew over all lines delivered so far, but keys already issued stay.
 """
 
 from __future__ import annotations
@@ -13,12 +16,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowage.operators.compare import version_changes
 from stowage.operators.keys import assign_dense_key
 from stowage.operators.lookup import null_safe_join
 from stowage.operators.materialize import materialize
-from stowage.operators.publish import RunStore
-from stowage.plans import tables
+from stowage.operators.publish import PublishedRun, RunStore
+from stowage.plans import migration, tables
+from stowage.plans.build import IssuedKeys, RentalBuild
+from stowage.plans.schema import TARGETS
 from stowage.plans.tables import TENANT_KEY, UNIT_KEY
+from stowage.sources.exports import Exports
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 1, 1)
 UNIT_COLUMNS = ("unitid", "facilityid", "number", "unitwidth", "unitlength", "unitheight", "unittype", "monthlyrent")
@@ -28,6 +35,34 @@ def _before(df: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     return df.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz"))
 
 
+def exports_before(exports: Exports, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> Exports:
+    """The lines extracted before the cut-off."""
+    return Exports(_before(exports.unit_export, cutoff), _before(exports.rent_roll_export, cutoff))
+
+
+def merge_delivery(build: RentalBuild, store: RunStore, *, first: bool = False) -> PublishedRun:
+    """Publish all lines delivered so far, keeping every key the current run has issued.
+
+    Units follow their latest rent, and quarantined rentals are released once their
+    unit is listed.  ``first`` starts over with new keys.
+    """
+    migration.check_not_empty(build)
+    issued = None if first or store.latest_run_id() is None else IssuedKeys.of_run(store.tables())
+    return migration.publish_flagged(migration.flag_rows(build), store, issued, with_lines=True)
+
+
+def run_changes(store: RunStore, old: PublishedRun, new: PublishedRun) -> DataFrame:
+    """Rows added, changed and removed per table between two runs that share their keys."""
+    before, after = store.tables(old.run_id), store.tables(new.run_id)
+    parts = [version_changes(before[t.name], after[t.name], [t.primary_key]).select(F.lit(t.name).alias("table_name"), "*") for t in TARGETS]
+    held = version_changes(before["quarantine"], after["quarantine"], ["source", "line_id"], ["reasons"])
+    parts.append(held.select(F.lit("quarantine").alias("table_name"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def incremental_tenants(rent_rows: DataFrame, store: RunStore, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Tenant table after two loads; ``first_load`` marks tenants issued by load 1."""
     first = tables.build_tenant(_before(rent_rows, cutoff))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
 from stowage.operators import profile
+from stowage.operators.keys import Keyed
+from stowage.operators.materialize import owned_scratch
 from stowage.operators.publish import RunStore, new_run_id
-from stowage.plans import compat, deliveries, diagnostics, incremental, migration, quality, staging, tables
+from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, published, quality, staging, tables, unified
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import TARGETS
 from stowage.plans.targets import target_root
@@ -34,11 +36,13 @@ def _build(spark: SparkSession, source_dir: str) -> RentalBuild:
 # staging -----------------------------------------------------------------
 
 
+@owned_scratch()
 def stage_units(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Typed unit lines, one per line_id, dense ids in file order, strict integer unit numbers; stored as ``unit``."""
     return _stored(spark, "stage_units", target_dir, "unit", staging.stage_units_output(_build(spark, source_dir).units))
 
 
+@owned_scratch()
 def stage_rent_roll(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Typed rent-roll rows, one per line_id, dense ids in file order, strict numbers, dates as text; stored as ``rentRoll``."""
     rows = staging.stage_rent_roll_output(_build(spark, source_dir).rent_rows)
@@ -186,6 +190,7 @@ def long_facility_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return f.where(F.length("name") > 100).select("facilityid", "name", F.length("name").alias("name_length"))
 
 
+@owned_scratch()
 def quarantine_bad_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every staged unit line and rent-roll row that cannot be published, with all its reasons; stored as ``quarantine``."""
     rows = migration.flag_rows(_build(spark, source_dir)).quarantine
@@ -211,6 +216,7 @@ def _staging_store(spark: SparkSession, source_dir: str, target_dir: str | None)
     return _store(spark, "staging", target_dir, part)
 
 
+@owned_scratch()
 def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage, quarantine, build, audit and publish the five tables; rows stored per table."""
     store = _store(spark, "full_migration", target_dir)
@@ -225,6 +231,7 @@ def strict_migration(spark: SparkSession, source_dir: str, target_dir: str | Non
     return found
 
 
+@owned_scratch()
 def raw_staging_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replace both staging tables with the current exports and verify the stored counts."""
     store = _staging_store(spark, source_dir, target_dir)
@@ -249,6 +256,7 @@ def _staging_report(store: RunStore, run) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@owned_scratch()
 def target_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild and republish all five tables from the stored staging tables, loading those first if there are none."""
     staging_store = _staging_store(spark, source_dir, target_dir)
@@ -258,12 +266,14 @@ def target_refresh(spark: SparkSession, source_dir: str, target_dir: str | None
     return migration.run_report(store, published)
 
 
+@owned_scratch()
 def rerun_idempotence(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Run the whole migration twice on one input and compare the stored tables."""
     store = _store(spark, "rerun_idempotence", target_dir)
     return migration.rerun_comparison(spark, Exports.read(spark, source_dir), store)
 
 
+@owned_scratch()
 def failed_publish_keeps_previous(
     spark: SparkSession, exports: Exports, failing: Exports, target_dir: str | None = None
 ) -> DataFrame:
@@ -272,6 +282,15 @@ def failed_publish_keeps_previous(
     return migration.failed_publish_comparison(spark, exports, failing, store)
 
 
+@owned_scratch()
+def rollback_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Migrate the older lines, then all of them, undo the second run and show that readers see the first again."""
+    exports = Exports.read(spark, source_dir)
+    store = _store(spark, "rollback_publish", target_dir)
+    return migration.rollback_comparison(spark, incremental.exports_before(exports), exports, store)
+
+
+@owned_scratch()
 def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish a full migration, then check each stored key runs exactly 1..N."""
     store = _store(spark, "dense_key_check", target_dir)
@@ -291,6 +310,14 @@ def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None
     return out
 
 
+@owned_scratch()
+def published_rent_roll(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every published rental with its facility, unit, tenant and invoice, read from the five tables of one run."""
+    store = _store(spark, "published_rent_roll", target_dir)
+    run = migration.publish_kept(_build(spark, source_dir), store)
+    return published.rent_roll(store.tables(run.run_id))
+
+
 # diagnostics -------------------------------------------------------------------
 
 
@@ -360,6 +387,18 @@ def facility_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.facility_occupancy(_build(spark, source_dir))
 
 
+def contract_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units let twice at the same time."""
+    return occupancy.contract_overlaps(_build(spark, source_dir).contract)
+
+
+def monthly_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rented units and occupancy per facility and month, up to the latest extraction."""
+    b = _build(spark, source_dir)
+    last = read_table(spark, source_dir, RENT_ROLL_EXPORT).agg(F.max("extracted_at")).first()[0]
+    return occupancy.monthly_occupancy(b.unit.df, b.contract, last)
+
+
 def tenant_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts, open contracts and total amount owed per tenant."""
     return diagnostics.tenant_balances(_build(spark, source_dir))
@@ -474,6 +513,7 @@ def _migrate_csv(spark: SparkSession, job: str, target_dir: str | None, units: D
     return migration.run_report(store, published)
 
 
+@owned_scratch()
 def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Migrate the landed raw CSV lines: typed staging, quarantine, five tables, publish and read-back."""
     return _migrate_csv(
@@ -481,23 +521,64 @@ def csv_migration(spark: SparkSession, source_dir: str, target_dir: str | None =
     )
 
 
+@owned_scratch()
+def migrate_csv_folders(
+    spark: SparkSession,
+    unit_files: str,
+    rent_roll_files: str,
+    target_dir: str | None = None,
+    unit_options: dict[str, str] | None = None,
+    rent_roll_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Migrate a folder (or pattern) of unit lists and one of rent rolls, each read with its own CSV options."""
+    units = csv_files.read_csv_records(spark, unit_files, csv_lines.UNIT_COLUMNS, **(unit_options or {})).df
+    rents = csv_files.read_csv_records(spark, rent_roll_files, csv_lines.RENT_ROLL_COLUMNS, **(rent_roll_options or {})).df
+    return _migrate_csv(spark, "csv_folder_migration", target_dir, units, rents)
+
+
 def csv_folder_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Migrate a folder of CSV files: unit lists named ``unit*.csv`` and rent rolls named ``rentRoll*.csv``."""
     folder = source_dir.rstrip("/")
-    units = csv_files.read_csv_records(spark, f"{folder}/unit*.csv", csv_lines.UNIT_COLUMNS).df
-    rents = csv_files.read_csv_records(spark, f"{folder}/rentRoll*.csv", csv_lines.RENT_ROLL_COLUMNS).df
-    return _migrate_csv(spark, "csv_folder_migration", target_dir, units, rents)
+    return migrate_csv_folders(spark, f"{folder}/unit*.csv", f"{folder}/rentRoll*.csv", target_dir)
+
+
+# both legacy systems -------------------------------------------------------------
+
+
+def unified_facility_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a facility name in both legacy systems with the one that stands for it."""
+    units = _unit_lines(spark, source_dir).select("facilityName").unionAll(ingest_unit_csv_files(spark, source_dir).select("facilityName"))
+    rents = _rent_lines(spark, source_dir).select("facilityName").unionAll(ingest_rent_roll_csv_files(spark, source_dir).select("facilityName"))
+    return unified.unified_names(units, rents)
+
+
+@owned_scratch()
+def unified_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Migrate the exports of both legacy systems into one set of tables, with unified facility names."""
+    exports = _build(spark, source_dir)
+    lines = read_table(spark, source_dir, EXPORT_LINES)
+    units = csv_lines.read_csv_lines(lines, UNIT_FILE_PREFIX, csv_lines.UNIT_COLUMNS)
+    rents = csv_lines.read_csv_lines(lines, RENT_ROLL_FILE_PREFIX, csv_lines.RENT_ROLL_COLUMNS)
+    files = _csv_build(units.df, rents.df)
+    systems = [
+        unified.System("legacy_a", exports.staged_units, exports.staged_rent_roll),
+        unified.System("legacy_b", Keyed(files.units, units.rows), Keyed(files.rent_rows, rents.rows)),
+    ]
+    build = unified.stage_together(systems, _store(spark, "unified_migration", target_dir, "unified-staging"))
+    return unified.publish_together(build, _store(spark, "unified_migration", target_dir))[1]
 
 
 # incremental loads -------------------------------------------------------------
 
 
+@owned_scratch()
 def incremental_tenant_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Tenants loaded in two batches by extraction time, load-1 keys kept."""
     store = _store(spark, "incremental_tenant_load", target_dir, "incremental-tenants")
     return incremental.incremental_tenants(_build(spark, source_dir).rent_rows, store)
 
 
+@owned_scratch()
 def incremental_unit_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Units loaded in two batches by extraction time, load-1 facility and unit keys kept."""
     store = _store(spark, "incremental_unit_load", target_dir, "incremental-units")
@@ -505,6 +586,16 @@ def incremental_unit_load(spark: SparkSession, source_dir: str, target_dir: str
     return incremental.incremental_units(b.units, b.rent_rows, store)
 
 
+@owned_scratch()
+def incremental_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish the older lines, then all of them with every issued key kept; rows added, changed and removed per table."""
+    exports = Exports.read(spark, source_dir)
+    store = _store(spark, "incremental_migration", target_dir, "incremental")
+    first = incremental.merge_delivery(RentalBuild.from_exports(incremental.exports_before(exports)), store, first=True)
+    second = incremental.merge_delivery(RentalBuild.from_exports(exports), store)
+    return incremental.run_changes(store, first, second)
+
+
 # streaming ---------------------------------------------------------------------
 
 

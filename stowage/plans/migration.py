@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.operators.compare import fingerprint, same_rows
 from stowage.operators.materialize import materialize
 from stowage.operators.publish import PublishedRun, PublishError, RunStore
 from stowage.plans import quality, staging
-from stowage.plans.build import RentalBuild
+from stowage.plans.build import IssuedKeys, RentalBuild
 from stowage.plans.schema import TARGET_BY_NAME
 from stowage.sources.exports import Exports
 
@@ -39,10 +40,10 @@ class Flagged:
     def quarantine(self) -> DataFrame:
         return quality.quarantine(self.units, self.rent_rows)
 
-    def kept(self) -> RentalBuild:
+    def kept(self, issued: IssuedKeys | None = None) -> RentalBuild:
         units = self.units.where(F.size("reasons") == 0).drop("reasons")
         rents = self.rent_rows.where(F.size("reasons") == 0).drop("reasons")
-        return RentalBuild(units, rents, keyed=True)
+        return RentalBuild(units, rents, keyed=True, issued=issued)
 
 
 def flag_rows(build: RentalBuild) -> Flagged:
@@ -83,19 +84,29 @@ def violations_of(report: DataFrame) -> list[tuple[str, str, str, int]]:
 def publish_kept(build: RentalBuild, store: RunStore) -> PublishedRun:
     """Quarantine flagged rows, build the five tables from the rest, audit, then publish all six."""
     check_not_empty(build)
-    flagged = flag_rows(build)
-    kept = flagged.kept()
+    return publish_flagged(flag_rows(build), store)
+
+
+def publish_flagged(flagged: Flagged, store: RunStore, issued: IssuedKeys | None = None, *, with_lines: bool = False) -> PublishedRun:
+    """Build the five tables from the rows without a reason, audit, then publish them with the quarantine.
+
+    ``with_lines`` also stores ``contractLine``, the landed line of each contract and
+    invoice, which a later run needs to keep the keys ``issued`` by this one.
+    """
+    kept = flagged.kept(issued)
     bad = violations_of(quality.constraint_report(quality.audit_frames(kept)))
     if bad:
         raise PublishError(f"built tables violate constraints: {bad}")
     tables = conformed_targets(kept)
     tables["quarantine"] = flagged.quarantine
+    if with_lines:
+        tables["contractLine"] = kept.contract.select("line_id", "rentalcontractid", "invoiceid")
     return store.publish(tables)
 
 
 def run_report(store: RunStore, run: PublishedRun) -> DataFrame:
     """Rows stored per table of a run, read from the run log."""
-    return store.runs().where(F.col("run_id") == run.run_id).select("table_name", "rows")
+    return store.runs().where(F.col("run_id") == run.run_id).select("table_name", "rows").distinct()
 
 
 def strict_violations(build: RentalBuild) -> DataFrame:
@@ -135,11 +146,6 @@ def build_from_staging(store: RunStore, run_id: str | None = None) -> RentalBuil
     return RentalBuild(units, rents, keyed=True)
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold exactly the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 def rerun_comparison(spark: SparkSession, exports: Exports, store: RunStore) -> DataFrame:
     """Migrate twice from the same input and compare what each run stored."""
     first = publish_kept(RentalBuild.from_exports(exports), store)
@@ -166,6 +172,21 @@ def failed_publish_comparison(spark: SparkSession, exports: Exports, failing: Ex
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, unchanged boolean")
 
 
+def rollback_comparison(spark: SparkSession, first: Exports, second: Exports, store: RunStore) -> DataFrame:
+    """Migrate twice, undo the second run, and compare what readers see with what they saw after the first."""
+    one = publish_kept(RentalBuild.from_exports(first), store)
+    seen = {t: fingerprint(df) for t, df in store.tables().items()}
+    two = publish_kept(RentalBuild.from_exports(second), store)
+    store.rollback()
+    rows = []
+    for t, df in store.tables().items():
+        now = fingerprint(df)
+        rows.append((t, one.rows[t], two.rows[t], now[0], now == seen[t]))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_first bigint, rows_second bigint, rows_restored bigint, restored boolean"
+    )
+
+
 def nan_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: (table_name, nan_free); raises when a double or decimal holds NaN."""
     parts = []

@@ -179,8 +179,8 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
 
 
 def quarantine(units_flagged: DataFrame, rents_flagged: DataFrame) -> DataFrame:
-    """Flagged rows of both sources: source, line_id, id, reasons."""
-    u = units_flagged.where(F.size("reasons") > 0).select(F.lit("unit").alias("source"), "line_id", "id", "reasons")
-    r = rents_flagged.where(F.size("reasons") > 0).select(F.lit("rent_roll").alias("source"), "line_id", "id", "reasons")
+    """Flagged rows of both sources: source, line_id, id, reasons, and the source system where several are staged together."""
+    columns = ["line_id", "id", "reasons", *[c for c in ("source_system",) if c in units_flagged.columns]]
+    u = units_flagged.where(F.size("reasons") > 0).select(F.lit("unit").alias("source"), *columns)
+    r = rents_flagged.where(F.size("reasons") > 0).select(F.lit("rent_roll").alias("source"), *columns)
     return u.unionByName(r)
-

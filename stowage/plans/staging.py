@@ -126,11 +126,11 @@ def stage_rent_roll_output(staged: DataFrame) -> DataFrame:
     return staged.select(*STAGE_RENT_ROLL.column_names)
 
 
-def stored_units(staged: DataFrame) -> DataFrame:
-    """The unit staging table as stored: typed columns plus the landed unit number text."""
-    return staged.select(*STAGE_UNIT.column_names, *UNIT_LANDED_TEXT)
+def stored_units(staged: DataFrame, *extra: str) -> DataFrame:
+    """The unit staging table as stored: typed columns, the landed unit number text and any ``extra`` columns."""
+    return staged.select(*STAGE_UNIT.column_names, *UNIT_LANDED_TEXT, *extra)
 
 
-def stored_rent_roll(staged: DataFrame) -> DataFrame:
-    """The rent-roll staging table as stored: typed columns plus the landed number and money text."""
-    return staged.select(*STAGE_RENT_ROLL.column_names, *RENT_ROLL_LANDED_TEXT)
+def stored_rent_roll(staged: DataFrame, *extra: str) -> DataFrame:
+    """The rent-roll staging table as stored: typed columns, the landed number and money text and any ``extra`` columns."""
+    return staged.select(*STAGE_RENT_ROLL.column_names, *RENT_ROLL_LANDED_TEXT, *extra)

@@ -2,6 +2,7 @@
 
 Every builder takes typed staging frames (see ``staging``) and returns a keyed
 frame: the target columns plus the natural-key columns later builders join on.  ``line_id`` stands for file order throughout.
+Given the keys ``issued`` before, a builder keeps them and numbers only new rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
-from stowage.operators.keys import Keyed, assign_dense_key, number_where
+from stowage.operators.keys import Keyed, assign_dense_key, extend_key, extend_where, number_where
 from stowage.operators.lookup import null_safe_join
 from stowage.operators.materialize import materialize
 from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, UNIT
@@ -31,9 +32,15 @@ def facility_names(units: DataFrame) -> DataFrame:
     return units.where(F.col("facilityName").isNotNull()).select(F.col("facilityName").alias("name")).distinct()
 
 
-def build_facility(units: DataFrame) -> Keyed:
+def _keyed(rows: DataFrame, natural: list[str], order: list[str], key: str, issued: DataFrame | None, label: str) -> Keyed:
+    if issued is None:
+        return assign_dense_key(rows, order, key, label=label)
+    return extend_key(rows, natural, order, key, issued, label=label)
+
+
+def build_facility(units: DataFrame, issued: DataFrame | None = None) -> Keyed:
     """One facility per distinct non-NULL facility name of the unit list, keyed in binary name order."""
-    return assign_dense_key(facility_names(units), ["name"], "facilityid", label="facility")
+    return _keyed(facility_names(units), ["name"], ["name"], "facilityid", issued, "facility")
 
 
 def facility_lookup(facility: DataFrame) -> DataFrame:
@@ -70,9 +77,9 @@ def unit_rows(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> Da
     return shaped
 
 
-def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> Keyed:
+def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame, issued: DataFrame | None = None) -> Keyed:
     """The unit table, keyed by facility name (binary) then unit number (numeric)."""
-    return assign_dense_key(unit_rows(units, rent_rows, facility), UNIT_KEY, "unitid", label="unit")
+    return _keyed(unit_rows(units, rent_rows, facility), UNIT_KEY, UNIT_KEY, "unitid", issued, "unit")
 
 
 def unit_lookup(unit: DataFrame) -> DataFrame:
@@ -84,9 +91,9 @@ def tenant_rows(rent_rows: DataFrame) -> DataFrame:
     return rent_rows.groupBy(*TENANT_KEY).agg(F.min("line_id").alias("first_line"))
 
 
-def build_tenant(rent_rows: DataFrame) -> Keyed:
+def build_tenant(rent_rows: DataFrame, issued: DataFrame | None = None) -> Keyed:
     """Distinct cleaned tenants of every rent-roll row, keyed by first appearance."""
-    return assign_dense_key(tenant_rows(rent_rows), ["first_line"], "tenantid", label="tenant")
+    return _keyed(tenant_rows(rent_rows), TENANT_KEY, ["first_line"], "tenantid", issued, "tenant")
 
 
 def tenant_lookup(tenant: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def with_unit_id(rows: DataFrame, unit: DataFrame) -> DataFrame:
     return rows.join(unit_lookup(unit), UNIT_KEY, "left")
 
 
-def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) -> DataFrame:
+def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame, issued: DataFrame | None = None) -> DataFrame:
     """One contract per rent-roll row with a start date text, keyed by file order.
 
     The lookups neither add nor drop rows, so contracts and their invoices (one
@@ -112,7 +119,8 @@ def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame) ->
     dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull()).select(
         "id", "line_id", *UNIT_KEY, *TENANT_KEY, "startdate", "enddate", "monthlyRent", "currentRentOwed"
     )
-    numbered = number_where(dated, "id", {"rentalcontractid": F.lit(True), "invoiceid": F.col("startdate").isNotNull()})
+    keys = {"rentalcontractid": F.lit(True), "invoiceid": F.col("startdate").isNotNull()}
+    numbered = number_where(dated, "id", keys) if issued is None else extend_where(dated, "line_id", "id", keys, issued)
     shaped = with_unit_id(with_tenant_id(numbered, tenant), unit).select(
         "rentalcontractid",
         "invoiceid",

@@ -46,15 +46,17 @@ def read_csv_records(spark: SparkSession, path: str, columns: tuple[str, ...], *
     """Records of the CSV files that ``path`` (a folder or pattern) names, line breaks inside quotes included.
 
     ``options`` go to Spark's CSV reader, such as ``sep``, ``quote`` or ``encoding``.
-    ``line_no`` counts the records of a file, its header being 1.  File names must
+    A quote inside a quoted field is doubled unless ``escape`` says otherwise.  ``line_no`` counts the records of a file, its header being 1.  File names must
     differ.  Empty lines are skipped.
     """
-    separator = options.get("sep", ",")
-    separators = spark.read.text(path).select(F.size(F.split("value", F.concat(F.lit("\\Q"), F.lit(separator), F.lit("\\E")), -1)).alias("n"))
+    options = {**CSV_OPTIONS, "escape": options.get("quote", CSV_OPTIONS["escape"]), **options, "multiLine": "true", "header": "false"}
+    # Whole lines in the files' own encoding: neither separator nor quote occurs in text.
+    lines = spark.read.schema("line STRING").options(**{**options, "sep": "\x01", "quote": "\x02", "escape": "\x02"}).csv(path)
+    separator = F.concat(F.lit("\\Q"), F.lit(options.get("sep", ",")), F.lit("\\E"))
     # No header is wider than the line with most separators.
-    width = int(separators.agg(F.max("n")).first()[0] or 1)
+    width = int(lines.agg(F.max(F.size(F.split("line", separator, -1)))).first()[0] or 1)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    reader = spark.read.schema(schema).options(**{**CSV_OPTIONS, **options, "multiLine": "true", "header": "false"})
+    reader = spark.read.schema(schema).options(**options)
     raw = reader.csv(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("pos"),

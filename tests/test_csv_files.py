@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+from stowage.operators.publish import RunStore
 from stowage.plans import jobs
 from stowage.sources.csv_files import read_csv_files, read_lines
 
@@ -52,3 +53,22 @@ def test_a_folder_of_csv_files_becomes_the_five_tables(spark):
     )
     found = {r["table_name"]: r["rows"] for r in jobs.csv_folder_migration(spark, str(base), target).collect()}
     assert found == {"facility": 2, "unit": 2, "tenant": 1, "rentalContract": 1, "rentalInvoice": 1, "quarantine": 0}
+
+
+def test_each_folder_has_its_own_separator_quote_and_encoding(spark):
+    """Made-up files: unit lists as usual, rent rolls in UTF-16 with semicolons and single quotes."""
+    folder = Path(tempfile.mkdtemp(prefix="stowage-test-csv-"))
+    (folder / "units").mkdir()
+    (folder / "rents").mkdir()
+    (folder / "units" / "a.csv").write_text('notes,facilityName,unitNumber,unitSize,unitType\n"a\nb","Elm ""9""",4,5x5x8 (WxLxH),\n', encoding="utf-8")
+    header = "facilityName;unitNumber;firstName;lastName;phone;email;rentStartDate;rentEndDate;monthlyRent;currentRentOwed;notes"
+    row = "Elm \"9\";4; Zoë;'O''Dell';555;;2025-01-01;;'10';0;'x;\ny'"
+    (folder / "rents" / "b.csv").write_text(f"{header}\n{row}\n{row.replace('4;', '5;')}\n", encoding="utf-16")
+    target = str(folder / "target")
+    options = {"sep": ";", "quote": "'", "encoding": "UTF-16"}
+    stored = jobs.migrate_csv_folders(spark, str(folder / "units"), str(folder / "rents"), target, rent_roll_options=options)
+    assert {r["table_name"]: r["rows"] for r in stored.collect()} == {
+        "facility": 1, "unit": 1, "tenant": 1, "rentalContract": 1, "rentalInvoice": 1, "quarantine": 1,
+    }
+    tenant = RunStore(spark, f"{target}/target").read("tenant").first()
+    assert (tenant["firstname"], tenant["lastname"], tenant["email"]) == ("Zoë", "O'Dell", None)
