@@ -79,7 +79,10 @@ class TextRun:
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words (runs without ASCII white space), and each row's bounds among them."""
-        solid = ~SPACE[self.data]
+        return self.pieces(~SPACE[self.data])
+
+    def pieces(self, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the longest runs of marked bytes that lie in one row, and each row's bounds among them."""
         first, last = solid.copy(), solid.copy()
         first[1:] &= ~solid[:-1]
         last[:-1] &= ~solid[1:]

@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm import balanced_shards, decontamination, host_reputation, language_model, length_buckets, near_duplicates, page_text, quality_rules, repeated_passages, token_codes
+from stowage.llm import (
+    balanced_shards,
+    decontamination,
+    exact_copies,
+    hard_negatives,
+    host_reputation,
+    language_model,
+    length_buckets,
+    near_duplicates,
+    page_text,
+    quality_rules,
+    ranked_search,
+    repeated_passages,
+    token_codes,
+)
+from stowage.operators.materialize import new_scratch_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -87,3 +102,22 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(_table(spark, source_dir, "pages"))
+
+
+def document_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays, by way of a new digest index."""
+    index = exact_copies.DigestIndex(spark, new_scratch_path(spark, "digest-index"))
+    return exact_copies.mark_copies(_table(spark, source_dir, "documents"), index, "documents")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    index = ranked_search.build_index(_table(spark, source_dir, "documents"))
+    return ranked_search.rank_documents(index, _table(spark, source_dir, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector counts to the next of ten labels."""
+    vectors = _table(spark, source_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
