@@ -19,8 +19,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages that they share with others."""
-    return repeated_passages.without_repeats(docs)
+    """The documents without the passages that they share with others, as far as enough is left to pass the quality rules again."""
+    return quality_rules.keep_passing(repeated_passages.without_repeats(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

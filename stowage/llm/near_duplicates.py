@@ -228,6 +228,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """The documents without their near copies, with all columns: the smallest id of each component stays."""
+    """The documents without their near copies, with all columns: the smallest id of each component stays.
+
+    Rows with equal id and text are copies as well, and one of them stays.
+    """
     dropped = near_duplicate_groups(docs, doc_id, text, percent).where("not kept").select(F.col(doc_id).alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[doc_id] == dropped["dropped_id"], "left_anti")
+    kept = docs.join(dropped, docs[doc_id] == dropped["dropped_id"], "left_anti")
+    again = docs.groupBy(doc_id).agg(F.count("*").alias("n")).where("n > 1").select(F.col(doc_id).alias("dropped_id"))
+    if again.isEmpty():
+        return kept
+    # Only rows that share an id are compared by text.
+    same = kept[doc_id].eqNullSafe(again["dropped_id"])
+    return kept.join(again, same, "left_anti").union(kept.join(again, same, "left_semi").dropDuplicates([doc_id, text]))

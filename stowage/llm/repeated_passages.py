@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from stowage.operators.materialize import materialize
 
 WINDOW = 200
 ANCHOR = 50
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _ZONES = "start int, windows int, anchor long, content long"
 _SPANS = "array<struct<start:int,stop:int>>"
@@ -103,25 +104,29 @@ def _runs_of(marked: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> tuple
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows in blocks of about ``BLOCK_BYTES`` that never part the zones of an anchor.  Rows come sorted by anchor."""
-    held: list[pa.RecordBatch] = []
+    held = None
     for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= BLOCK_BYTES:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            anchors = rows["anchor"].to_numpy()
-            last = int(np.searchsorted(anchors, anchors[-1]))
-            if last:
-                yield rows[:last]
-                held = rows[last:].to_batches()
+        rows = pa.Table.from_batches([batch])
+        held = (pa.concat_tables([held, rows]) if held else rows).combine_chunks()
+        anchors = held["anchor"].to_numpy()
+        # An anchor may go on in the next batch, so the last one waits.
+        ends = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        size = np.cumsum(pc.binary_length(held["piece"]).to_numpy())
+        first = 0
+        for end in ends:
+            if size[end - 1] - (size[first - 1] if first else 0) >= BLOCK_BYTES:
+                yield held[first:end].combine_chunks()
+                first = end
+        held = held[first:]
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        yield held.combine_chunks()
 
 
 def _repeated_windows(run: TextRun) -> np.ndarray:
     """Marks the bytes at which a window starts that the rows hold twice: suffixes are sorted and neighbours compared."""
     # Each row ends in a symbol of its own, so that no suffix runs on into the next row.
     ends = run.bounds[1:]
-    order = suffix_order(np.insert(run.data.astype(np.int64), ends, 256 + np.arange(len(run))))
+    order = suffix_order(np.insert(run.data.astype(np.int32), ends, 256 + np.arange(len(run))))
     at = np.insert(np.arange(len(run.data)), ends, -1)[order]
     at = at[at >= 0]
     at = at[at + WINDOW <= ends[in_rows(run.bounds)[at]]]
@@ -235,7 +240,7 @@ def _with_spans(docs: DataFrame, text: str, crowd: int) -> DataFrame:
     return coded.join(lists, "code", "left")
 
 
-def repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text", crowd: int = 20_000) -> DataFrame:
+def repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text", crowd: int = 5_000) -> DataFrame:
     """The kept columns of each row with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     Texts are judged as UTF-8 bytes and on the input, so that every copy of a
@@ -251,7 +256,7 @@ def repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text", crowd:
     return map_text(rows, "text", [*kept, "spans"], added, _digest).drop("spans")
 
 
-def without_repeats(docs: DataFrame, text: str = "text", crowd: int = 20_000) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", crowd: int = 5_000) -> DataFrame:
     """All rows and columns, with repeated passages cut from the text.
 
     A character of which a part was cut goes whole.  A text that was null is empty.

@@ -25,19 +25,21 @@ def _tuples(*columns: np.ndarray) -> np.ndarray:
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix of a sequence of non-negative numbers, in sorted order."""
     n = len(symbols)
-    text = np.zeros(n + 4, np.int64)
+    text = np.zeros(n + 4, np.int32)
     text[:n] = symbols
     text[:n] += 1
 
     # The names of the second half must not run on from the first, so a cover position at the very end is added if needed.
-    first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
+    first, second = np.arange(1, n + (n % 3 == 1), 3, np.int32), np.arange(2, n, 3, np.int32)
     cover = np.concatenate([first, second])
     distinct, names = np.unique(_tuples(text[cover], text[cover + 1], text[cover + 2]), return_inverse=True)
+    names = names.astype(np.int32)
     order = suffix_order(names) if len(distinct) < len(cover) else np.argsort(names)
-    rank = np.zeros(n + 4, np.int64)
+    del distinct, names
+    rank = np.zeros(n + 4, np.int32)
     rank[cover[order]] = np.arange(1, len(cover) + 1)
 
-    other, first = np.arange(0, n, 3), first[first < n]
+    other, first = np.arange(0, n, 3, np.int32), first[first < n]
     pairs = np.concatenate([other, first])
     pairs = _tuples(text[pairs], rank[pairs + 1])
     triples = np.concatenate([other, second])
@@ -46,7 +48,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     by_pair = np.argsort(pairs[:k])
     before = np.searchsorted(np.sort(pairs[k:]), pairs[:k][by_pair]) + np.searchsorted(np.sort(triples[k:]), triples[:k][by_pair])
 
-    merged = np.full(n, -1, np.int64)
+    merged = np.full(n, -1, np.int32)
     merged[before + np.arange(k)] = other[by_pair]
     covered = cover[order]
     merged[merged < 0] = covered[covered < n]

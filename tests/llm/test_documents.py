@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -92,7 +93,7 @@ def test_leftover_pairs_meet_in_the_first_bucket_they_share():
 def test_repeated_passages(docs, texts, no_docs):
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
-    for crowd in (20_000, 1):
+    for crowd in (5_000, 1):
         found = by_id(repeated_passages.repeated_bytes(docs, ["doc_id"], crowd=crowd))
         for i, text in enumerate(data):
             gone = np.zeros(len(text), bool)
@@ -219,3 +220,49 @@ def test_benchmark_leaks(spark, docs, texts, no_docs):
     assert {r["doc_id"] for r in found} == {i for i, t in enumerate(texts) if item in " ".join((t or "").split())}
     assert decontamination.without_leaks(docs, benchmark, percent=10).columns == docs.columns
     assert decontamination.leaked_passages(no_docs, benchmark, ["doc_id"]).count() == 0
+
+
+def test_leaks_match_plain_edit_distance(spark):
+    """Random items with random edits, against the smallest edit distance to any part of the text."""
+
+    def distance(item: bytes, text: bytes) -> int:
+        row = np.zeros(len(text) + 1, int)
+        for i, byte in enumerate(item, 1):
+            step = np.minimum(row[:-1] + (np.frombuffer(text, np.uint8) != byte), row[1:] + 1)
+            reach = np.minimum.accumulate(np.append(i, step) - np.arange(len(row)))
+            row = reach + np.arange(len(row))
+        return int(row.min())
+
+    rng = random.Random(4)
+    letters = "abcdefgh "
+    items = ["".join(rng.choices(letters, k=n)).strip() for n in (24, 41, 60, 61, 75, 100, 130, 240) for _ in range(3)]
+    texts = []
+    for item in items:
+        for edits in range(0, len(item) // 7, 2):
+            copy = list(item)
+            for _ in range(edits):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice(["", "x", copy[at] + "y"])
+            texts.append("".join(rng.choices(letters, k=50)) + "".join(copy) + "".join(rng.choices(letters, k=50)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for percent in (5, 10):
+        found = {(r["doc_id"], r["item_id"]): r for r in decontamination.leaked_passages(docs, benchmark, ["doc_id"], percent=percent).collect()}
+        expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if distance(item.encode(), t.encode()) <= len(item) * percent // 100}
+        assert set(found) == expected
+        assert all(r["edits"] == distance(items[i].encode(), texts[d][r["start_byte"] : r["end_byte"]].encode()) for (d, i), r in found.items())
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: YES, it is"), (2, "yesterday, eyes"), (3, "éyes"), (4, "no\tway at all")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "yes"), ("b", "Yes"), ("c", "no way"), ("d", " ")], "item_id string, text string")
+    found = decontamination.leaked_passages(docs, benchmark, ["doc_id"], block_bytes=4).collect()
+    assert {tuple(r)[:4] for r in found} == {(1, "a", 4, 7), (1, "b", 4, 7), (4, "c", 0, 6)}
+
+
+def test_equal_rows_leave_one_document(spark, texts):
+    """A document that the table holds twice stays once, with its whole text."""
+    rows = [(1, texts[3]), (1, texts[3]), (2, texts[11]), (2, texts[0]), (None, texts[4])]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), percent=80)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted((i or 0, t) for i, t in set(rows))
+    assert corpus_pipeline.cut_repeated_passages(spark, kept.where("doc_id = 1"), "").first()["text"] == texts[3]
