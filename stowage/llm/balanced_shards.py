@@ -1,9 +1,14 @@
-"""Shards of equal row counts that keep equal texts together.
+"""Shards of equal row counts that keep linked documents, those with equal texts, together.
 
-Texts with copies are placed first, those with most copies before the others, each
-in one shard.  Only the number of groups of each size is needed to plan that.  A
-group is split only if no shard has room for it.  Documents without copies start in
-the shard of their id's hash and fill the shards up to exactly equal counts.
+Every document starts in the shard of its id's hash.  Then labels spread in rounds: the
+documents of a text count where their neighbours are, and those elsewhere move to the
+shard with most of them, as far as that shard has room.  Documents of one text that
+started in one shard move as one, so a round joins at most one row per text and shard,
+however many copies there are.
+
+What the rounds can't settle is planned at the end: texts with more copies than a shard
+holds, for which whole shards are kept free, and those that found no room.  Documents
+without copies fill the shards up to exactly equal counts.
 """
 
 from __future__ import annotations
@@ -58,9 +63,66 @@ def plan_groups(sizes: dict[int, int], quotas: list[int]) -> tuple[list[tuple[in
     return whole, split
 
 
+def admitted_shares(flows: dict[tuple[int, int], int], quotas: list[int]) -> list[int]:
+    """How many in a thousand of those who want to come each shard takes, from the documents wanting to go from one shard to another.
+
+    Those who leave make room, but only as far as their own goals take them, so the
+    shares start at all and shrink until every quota holds.
+    """
+    shares = [1000] * len(quotas)
+    while True:
+        room = list(quotas)
+        wanted = [0] * len(quotas)
+        for (shard, goal), n in flows.items():
+            if shard == goal:
+                room[shard] -= n
+            else:
+                room[shard] -= n * (1000 - shares[goal]) // 1000
+                wanted[goal] += n
+        held = [min(old, max(0, 1000 * r // w)) if w else old for old, r, w in zip(shares, room, wanted, strict=True)]
+        if held == shares:
+            return shares
+        shares = held
+
+
+def spread_labels(rows: DataFrame, same: list[str], quotas: list[int], rounds: int = 8) -> DataFrame:
+    """Where the documents of each repeated text go: ``start`` and ``shard`` for its ``n`` documents that started together.
+
+    ``quotas`` is how many such documents each shard takes.  Each round lowers the
+    number of links between shards; the rounds end when nothing wants to move or can.
+    """
+    parts = rows.groupBy(*same, "shard").agg(F.count("*").alias("n"))
+    copies = parts.groupBy(*same).agg(F.sum("n").alias("copies")).where("copies > 1")
+    parts = materialize(parts.join(copies, same).withColumn("start", F.col("shard")), "parts")
+    for turn in range(rounds):
+        open_ = _by_shard(quotas) > 0
+        neighbours = parts.groupBy(*same, "shard").agg(F.sum("n").alias("near")).where(open_)
+        best = neighbours.groupBy(*same).agg(F.max(F.struct("near", (-F.col("shard")).alias("s"))).alias("best"))
+        moves = parts.join(best.select(*same, (-F.col("best.s")).alias("goal")), same, "left")
+        moves = materialize(moves.withColumn("goal", F.coalesce("goal", "shard")), "moves")
+        flows = {(r["shard"], r["goal"]): r["n"] for r in moves.groupBy("shard", "goal").agg(F.sum("n").alias("n")).collect()}
+        shares = admitted_shares(flows, quotas)
+        if not any(shares[goal] for shard, goal in flows if shard != goal):
+            break
+        share = F.element_at(F.array(*[F.lit(v) for v in shares]), F.col("goal") + 1)
+        admitted = F.pmod(F.xxhash64(*same, F.lit(turn)), F.lit(1000)) < share
+        parts = materialize(moves.withColumn("shard", F.when(admitted, F.col("goal")).otherwise(F.col("shard"))).drop("goal"), "parts")
+    return parts
+
+
 def _place_copies(rows: DataFrame, same: list[str], quotas: list[int]) -> DataFrame:
     """The rows with ``linked``, whether their text has copies, and the shard of those that have."""
-    copies = rows.groupBy(*same).agg(F.count("*").alias("copies")).where("copies > 1")
+    sizes = rows.groupBy(*same).agg(F.count("*").alias("copies"))
+    # Texts that no shard can hold get the last shards to themselves.
+    large = sizes.where(F.col("copies") > quotas[0]).agg(F.sum("copies")).first()[0] or 0
+    free = min(len(quotas), -(-large // max(1, quotas[0])))
+    parts = spread_labels(rows, same, [*quotas[: len(quotas) - free], *[0] * free])
+    found = parts.groupBy(*same).agg(F.first("copies").alias("copies"), F.min("shard").alias("shard"), F.max("shard").alias("last"))
+    found = materialize(found.withColumn("settled", (F.col("shard") == F.col("last")) & (F.col("shard") < len(quotas) - free)), "texts")
+    settled = found.where("settled")
+    taken = {r["shard"]: r["n"] for r in settled.groupBy("shard").agg(F.sum("copies").alias("n")).collect()}
+    copies = found.where("not settled").select(*same, "copies")
+    quotas = [max(0, q - taken.get(s, 0)) for s, q in enumerate(quotas)]
     groups = assign_dense_key(copies, ["copies", *same], "number", start=-1, label="groups").df
     # One row per different number of copies: these are few, as they add up to the number of rows at most.
     sizes = {r["copies"]: r["count"] for r in groups.groupBy("copies").count().orderBy("copies").collect()}
@@ -68,8 +130,10 @@ def _place_copies(rows: DataFrame, same: list[str], quotas: list[int]) -> DataFr
     whole, split = plan_groups(sizes, quotas)
     plan = [(n, first[n] + a, first[n] + b, s, None) for n, a, b, s in whole]
     plan += [(n, first[n] + a, first[n] + a + 1, None, list(accumulate(parts))) for n, a, parts in split]
-    plan = F.broadcast(rows.sparkSession.createDataFrame(plan, "copies long, first long, stop long, goal int, filled array<long>"))
+    plan = rows.sparkSession.createDataFrame(plan, "copies long, first long, stop long, goal int, filled array<long>")
     placed = groups.join(plan, "copies").where("number >= first and number < stop").select(*same, "number", "goal", "filled")
+    kept = settled.select(*same, F.lit(-1).cast("long").alias("number"), F.col("shard").alias("goal"), F.lit(None).cast("array<long>").alias("filled"))
+    placed = placed.union(kept)
     known = materialize(rows.join(materialize(placed, "plan"), same, "left"), "copies")
     known = known.withColumn("linked", F.col("number").isNotNull()).withColumn("shard", F.coalesce("goal", "shard"))
     if split:

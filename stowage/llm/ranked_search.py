@@ -30,7 +30,7 @@ _TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 # Weight of a document's length against its terms, in percent.
 LENGTH_SHARE = 90
 _MOST_POSTINGS = 400_000
-_WIDTH = 6_000
+_WIDTH = 4_000
 
 
 def _terms(run: TextRun) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +110,7 @@ class Block:
         place = number[place]
         sort = np.lexsort((place, term))
         term, place, impact = term[sort], place[sort], impact[sort]
-        bounds = np.searchsorted(term, np.arange(len(weights) + 1))
+        bounds = np.searchsorted(term, np.arange(len(weights) + 1)).astype(np.int32)
         # Row k: where the largest of the 2**k impacts from each posting on lies, the leftmost if equal.
         levels = int(np.diff(bounds).max(initial=1)).bit_length()
         table = np.zeros((levels, len(impact)), np.int32)
@@ -118,7 +118,7 @@ class Block:
         for k in range(1, levels):
             left, right = table[k - 1, : -(1 << k - 1)], table[k - 1, 1 << k - 1 :]
             table[k, : len(left)] = np.where(impact[left] >= impact[right], left, right)
-        return cls(ids[order], bounds, place, impact, table)
+        return cls(ids[order], bounds, place.astype(np.int32), impact, table)
 
     def largest(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The largest impact in each range of postings and its document; 0 for empty ranges."""

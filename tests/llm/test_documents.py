@@ -266,3 +266,22 @@ def test_equal_rows_leave_one_document(spark, texts):
     kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), percent=80)
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted((i or 0, t) for i, t in set(rows))
     assert corpus_pipeline.cut_repeated_passages(spark, kept.where("doc_id = 1"), "").first()["text"] == texts[3]
+
+
+def test_labels_spread_until_copies_are_together(spark):
+    """Groups of 2 to 40 copies in shards with little room: each round leaves fewer links between shards."""
+    rows = [(g, g * 1000 + i) for g in range(120) for i in range(2 + g % 39)]
+    shards, total = 6, len(rows)
+    table = spark.createDataFrame(rows, "copy_of long, id long").selectExpr("copy_of", "cast(pmod(xxhash64(id), 6) as int) as shard")
+
+    def cut(rounds: int) -> int:
+        found = balanced_shards.spread_labels(table, ["copy_of"], [total // shards + 40] * shards, rounds)
+        placed = found.groupBy("copy_of", "shard").agg({"n": "sum"}).collect()
+        assert sum(r["sum(n)"] for r in placed) == total
+        sizes = Counter()
+        for r in placed:
+            sizes[r["copy_of"]] += r["sum(n)"]
+        return sum(n * n for n in sizes.values()) - sum(r["sum(n)"] ** 2 for r in placed)
+
+    by_hash, one, many = cut(0), cut(1), cut(8)
+    assert by_hash > 3 * one and one > many
