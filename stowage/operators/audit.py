@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.casts import double_text, money_out_of_range
 from stowage.functions.text import width
+from stowage.operators import intervals
 
 DECIMAL_RULE = "decimal(10,2)"
 
@@ -54,6 +55,22 @@ def duplicate_values(df: DataFrame, table: str, rule: str, columns: list[str]) -
     )
 
 
+def suspect_keys(df: DataFrame, key: str, blocks: DataFrame, span: int = 1 << 20) -> DataFrame:
+    """The rows whose key may occur twice, given that each row took its key from a block of its own.
+
+    Keys inside a block differ, so only blocks that overlap can repeat one.  Blocks are
+    compared within spans of keys; where none overlaps, the table itself isn't read.
+    """
+    first, last = F.floor(F.col("start") / span), F.floor((F.col("stop") - 1) / span)
+    cut = blocks.withColumn("span", F.explode(F.sequence(first, last))).select(
+        "span", F.greatest("start", F.col("span") * span).alias("start"), F.least("stop", (F.col("span") + 1) * span).alias("stop")
+    )
+    shared = intervals.overlapping(cut, ["span"], "start", "stop").select("span")
+    if shared.isEmpty():
+        return df.where(F.lit(False))
+    return df.join(shared, F.floor(F.col(key) / span) == F.col("span"), "left_semi")
+
+
 def orphans(child: DataFrame, table: str, column: str, child_key: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent key."""
     parents = parent.select(F.col(parent_column).alias(column))

@@ -31,10 +31,14 @@ _MOST_BLOCKS = 10_000
 
 @dataclass(frozen=True)
 class Keyed:
-    """A DataFrame with a dense key column and its exact row count."""
+    """A DataFrame with a dense key column and its exact row count.
+
+    Where rows took their keys from blocks, ``blocks`` holds these as ``start`` and ``stop``.
+    """
 
     df: DataFrame
     rows: int
+    blocks: DataFrame | None = None
 
 
 def _order_cols(order_by) -> list[Column]:

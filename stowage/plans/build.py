@@ -55,6 +55,14 @@ class RentalBuild:
         self._rent_rows = rent_rows
         self._keyed = keyed
         self._issued = issued
+        self._let: DataFrame | None = None
+
+    def with_rentals(self, rent_rows: DataFrame) -> "RentalBuild":
+        """The same facilities, units and tenants, but contracts and invoices from these staged rows only."""
+        other = RentalBuild(self._units, self._rent_rows, keyed=self._keyed, issued=self._issued)
+        other.__dict__.update(facility=self.facility, unit=self.unit, tenant=self.tenant)
+        other._let = rent_rows
+        return other
 
     def _keys_of(self, table: str) -> DataFrame | None:
         return getattr(self._issued, table) if self._issued else None
@@ -124,7 +132,7 @@ class RentalBuild:
 
     @cached_property
     def contract(self) -> DataFrame:
-        return tables.build_contract(self.rent_rows, self.unit.df, self.tenant.df, self._keys_of("contract"))
+        return tables.build_contract(self._let or self.rent_rows, self.unit.df, self.tenant.df, self._keys_of("contract"))
 
     @cached_property
     def invoice(self) -> DataFrame:

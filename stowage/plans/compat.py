@@ -55,11 +55,27 @@ def build_unit_compat(units: DataFrame, rent_rows: DataFrame, facility: DataFram
     return assign_dense_key(shaped, [*UNIT_KEY, "line_id", "rent_first"], "unitid", label="unit-compat")
 
 
+def tenants_by_name_and_email(dated: DataFrame, tenant: DataFrame, block: int = 1000) -> DataFrame:
+    """Each row with every tenant of its name and email, NULL equal to NULL.
+
+    A name and email of more than ``block`` tenants, as when both are missing, is cut
+    into parts that each meet its rows in a task of their own.
+    """
+    tenants = tenant.select(*NAME_EMAIL, "tenantid")
+    crowds = tenants.groupBy(*NAME_EMAIL).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).where("parts > 1")
+    if crowds.isEmpty():
+        return null_safe_join(dated, tenants, NAME_EMAIL, "left")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = null_safe_join(tenants, crowds, NAME_EMAIL).withColumn("part", F.pmod(F.xxhash64("tenantid"), parts).cast("int")).drop("parts")
+    rows = null_safe_join(dated, crowds, NAME_EMAIL).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    # Every row gave a tenant, so only parts without tenants find nothing.
+    return null_safe_join(rows, dealt, [*NAME_EMAIL, "part"], "inner").drop("part")
+
+
 def build_contract_compat(rent_rows: DataFrame, tenant: DataFrame, unit_compat: DataFrame) -> Keyed:
     """Dated rows x tenants equal on name and email x unit rows of the same facility and number."""
     dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull())
-    tenants = tenant.select(*NAME_EMAIL, "tenantid")
-    with_tenants = null_safe_join(dated, tenants, NAME_EMAIL, "left")
+    with_tenants = tenants_by_name_and_email(dated, tenant)
     units = unit_compat.select(*UNIT_KEY, "unitid")
     joined = with_tenants.join(units, UNIT_KEY, "left")
     shaped = joined.select(
@@ -122,7 +138,8 @@ def build_invoice_compat(
         F.col("unit_rent").alias("invoiceamount"),
         money("currentRentOwed").alias("invoicebalance"),
     )
-    return Keyed(shaped, blocks.rows)
+    first = F.col("first_invoice")
+    return Keyed(shaped, blocks.rows, blocks.df.select(first.alias("start"), (first + F.col("pairings")).alias("stop")))
 
 
 def compat_invoice_counts(rent_rows: DataFrame, contract_compat: DataFrame, unit_compat: DataFrame) -> DataFrame:

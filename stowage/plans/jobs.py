@@ -19,8 +19,8 @@ from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
 from stowage.operators import profile
 from stowage.operators.keys import Keyed
 from stowage.operators.materialize import owned_scratch
-from stowage.operators.publish import RunStore, new_run_id
-from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, published, quality, staging, tables, unified
+from stowage.operators.publish import PublishedRun, RunStore, new_run_id
+from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, published, quality, rentals, staging, tables, unified
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import TARGETS
 from stowage.plans.targets import target_root
@@ -166,7 +166,8 @@ def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated key values in the tables as the legacy migration builds them."""
-    return quality.unique_report(quality.compat_frames(_build(spark, source_dir)))
+    b = _build(spark, source_dir)
+    return quality.unique_report(quality.compat_frames(b), {"rentalInvoice": b.invoice_compat.blocks})
 
 
 def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,11 +312,27 @@ def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 @owned_scratch()
+def _published(spark: SparkSession, source_dir: str, store: RunStore) -> PublishedRun:
+    return migration.publish_kept(_build(spark, source_dir), store)
+
+
 def published_rent_roll(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every published rental with its facility, unit, tenant and invoice, read from the five tables of one run."""
     store = _store(spark, "published_rent_roll", target_dir)
-    run = migration.publish_kept(_build(spark, source_dir), store)
-    return published.rent_roll(store.tables(run.run_id))
+    return published.rent_roll(store.tables(_published(spark, source_dir, store).run_id))
+
+
+def monthly_invoices(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish a full migration, then bill every contract for each month it runs, with what is unpaid."""
+    store = _store(spark, "monthly_invoices", target_dir)
+    run = _published(spark, source_dir, store)
+    last = read_table(spark, source_dir, RENT_ROLL_EXPORT).agg(F.max("extracted_at")).first()[0]
+    return published.monthly_invoices(store.tables(run.run_id), last)
+
+
+def current_rentals(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Publish every rental once, as last exported; one row per rental with its number of exports."""
+    return rentals.publish_current(_build(spark, source_dir), _store(spark, "current_rentals", target_dir))
 
 
 # diagnostics -------------------------------------------------------------------

@@ -93,12 +93,16 @@ def publish_flagged(flagged: Flagged, store: RunStore, issued: IssuedKeys | None
     ``with_lines`` also stores ``contractLine``, the landed line of each contract and
     invoice, which a later run needs to keep the keys ``issued`` by this one.
     """
-    kept = flagged.kept(issued)
+    return publish_build(flagged.kept(issued), flagged.quarantine, store, with_lines=with_lines)
+
+
+def publish_build(kept: RentalBuild, quarantine: DataFrame, store: RunStore, *, with_lines: bool = False) -> PublishedRun:
+    """Audit the five built tables, then publish them with the quarantine."""
     bad = violations_of(quality.constraint_report(quality.audit_frames(kept)))
     if bad:
         raise PublishError(f"built tables violate constraints: {bad}")
     tables = conformed_targets(kept)
-    tables["quarantine"] = flagged.quarantine
+    tables["quarantine"] = quarantine
     if with_lines:
         tables["contractLine"] = kept.contract.select("line_id", "rentalcontractid", "invoiceid")
     return store.publish(tables)

@@ -10,7 +10,7 @@ from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
 from stowage.functions.text import width
 from stowage.operators import audit
 from stowage.plans.build import RentalBuild
-from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TARGETS, UNIT
+from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TARGET_BY_NAME, TARGETS, UNIT
 from stowage.plans.tables import UNIT_KEY, tenant_output
 from stowage.spec import TableSpec
 
@@ -55,9 +55,13 @@ def not_null_report(frames: dict[str, DataFrame]) -> DataFrame:
     return audit.union_all([audit.null_counts(frames[t.name], t.name, t.not_null) for t in TARGETS])
 
 
-def unique_report(frames: dict[str, DataFrame]) -> DataFrame:
-    """Repeated primary keys, repeated facility names and repeated unit natural keys."""
-    parts = [audit.duplicate_values(frames[t.name], t.name, "primary_key", [t.primary_key]) for t in TARGETS]
+def unique_report(frames: dict[str, DataFrame], blocks: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Repeated primary keys, repeated facility names and repeated unit natural keys.
+
+    ``blocks`` holds the key blocks of tables numbered that way; their rows are only grouped where blocks overlap.
+    """
+    rows = {t: audit.suspect_keys(frames[t], TARGET_BY_NAME[t].primary_key, b) for t, b in (blocks or {}).items()}
+    parts = [audit.duplicate_values(rows.get(t.name, frames[t.name]), t.name, "primary_key", [t.primary_key]) for t in TARGETS]
     parts.append(audit.duplicate_values(frames["facility"], "facility", "unique", ["name"]))
     parts.append(audit.duplicate_values(frames["unit"], "unit", "natural_key", ["facilityid", "number"]))
     return audit.union_all(parts)
