@@ -132,11 +132,13 @@ def map_text(
     keep: list[str | Column],
     added: str,
     measure: Callable[[TextRun, list[pa.Array]], tuple[np.ndarray | None, list]],
+    run_bytes: int = RUN_BYTES,
 ) -> DataFrame:
     """Rows with the kept columns and the ``added`` ones, which ``measure`` takes from the text.
 
     ``measure`` gets a run of rows and their kept columns.  It returns the row of
     each result (None: one result per row, in order) and one array per added column.
+    Functions that need much memory for each byte can ask for shorter runs.
     """
     source = df.select(*keep, F.col(text).alias("text"))
     kept = StructType(source.schema.fields[:-1])
@@ -146,7 +148,7 @@ def map_text(
         arrow = to_arrow_schema(schema)
         types = arrow.types[len(kept) :]
         for batch in batches:
-            for run in text_runs(batch.column(batch.num_columns - 1)):
+            for run in text_runs(batch.column(batch.num_columns - 1), run_bytes):
                 part = [c.slice(run.first, len(run)) for c in batch.columns[:-1]]
                 rows, columns = measure(run, part)
                 if rows is not None:

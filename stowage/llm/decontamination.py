@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.arrow_text import LOWER, SPACE, TextRun, map_text
+from stowage.llm.arrow_text import LOWER, RUN_BYTES, SPACE, TextRun, map_text
 from stowage.operators.materialize import materialize
 
 # Items below this size are looked up exactly, as whole words.
@@ -229,7 +229,7 @@ def leaked_passages(
         part = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block)
         rows = part.collect()
         search = _finder(*_indexes([r["t"] for r in rows], percent))
-        hits = map_text(docs, text, keep, "item long, start_byte long, end_byte long, edits long", search)
+        hits = map_text(docs, text, keep, "item long, start_byte long, end_byte long, edits long", search, RUN_BYTES // 2)
         names = F.array(*[F.lit(r["i"]).cast(id_type) for r in rows]) if rows else F.array(F.lit(None).cast(id_type))
         named = hits.select(*hits.columns[: len(keep)], names[F.col("item").cast("int")].alias("item_id"), "start_byte", "end_byte", "edits")
         found.append(named if blocks == 1 else materialize(named, "leaks"))

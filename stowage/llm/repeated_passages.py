@@ -209,7 +209,7 @@ def _with_spans(docs: DataFrame, text: str, crowd: int) -> DataFrame:
     """Each row as ``row`` and ``text`` with the ``spans`` of its repeated windows (null: none)."""
     # Equal rows share a code, and with it their spans.
     coded = docs.select(F.xxhash64(F.struct("*")).alias("code"), F.struct("*").alias("row"), F.col(text).alias("text"))
-    zones = map_text(coded, "text", ["code"], _ZONES, _zones)
+    zones = map_text(coded, "text", ["code"], _ZONES, _zones, BLOCK_BYTES)
     anchors = (
         zones.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))

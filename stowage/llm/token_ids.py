@@ -11,7 +11,9 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED = 1_000_000
+# What an encoder remembers at most, and what each word takes besides its own bytes.
+_HELD_BYTES = 48 << 20
+_WORD_BYTES = 150
 _JOINED = 10_000
 _CUT = re.compile(r" (?=\S)")
 
@@ -35,6 +37,7 @@ class Encoder:
     Byte-level BPE never joins what comes before a space and a visible character
     with what follows, so texts are cut there, and new words are encoded many at a
     time as one text.  The tokens' lengths in bytes tell which word each belongs to.
+    What it remembers is bounded by bytes, as text without spaces is one long word.
     """
 
     def __init__(self, tokenizer: str):
@@ -48,6 +51,7 @@ class Encoder:
     def _forget(self) -> None:
         self._codes, self._ids = _Codes(), np.zeros(0, np.int32)
         self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._held = 0
 
     def _encode(self, texts: list[str]) -> np.ndarray:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -62,7 +66,9 @@ class Encoder:
         alone = [new[i][1:] for i in order[:n_heads]]
         words = [" " + new[i] for i in order[n_heads:]]
         ids = self._encode(alone + ["".join(words[i : i + _JOINED]) for i in range(0, len(words), _JOINED)])
-        stops = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in alone + words]), "right")
+        length = [len(w.encode()) for w in alone + words]
+        self._held += sum(length) + _WORD_BYTES * len(new)
+        stops = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(length), "right")
         starts, sizes = np.empty((2, len(new)), np.int64)
         starts[order] = len(self._ids) + np.concatenate([[0], stops[:-1]])
         sizes[order] = np.diff(stops, prepend=0)
@@ -76,7 +82,7 @@ class Encoder:
         A word is known without the space before it; the start of a text, which has
         none, is known with a space added, as no word starts with one.
         """
-        if len(self._codes) > _CACHED:
+        if self._held > _HELD_BYTES:
             self._forget()
         known, rows = len(self._codes), []
         for text in texts:
