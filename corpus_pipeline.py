@@ -20,7 +20,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages that they share with others, as far as enough is left to pass the quality rules again."""
-    return quality_rules.keep_passing(repeated_passages.without_repeats(docs))
+    # Stored in between, so that a task never holds the Python workers of both steps.
+    return quality_rules.keep_passing(materialize(repeated_passages.without_repeats(docs), "cut"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
