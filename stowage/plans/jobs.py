@@ -9,6 +9,7 @@ Every job returns a DataFrame; jobs that write have already written when they re
 
 from __future__ import annotations
 
+import secrets
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from stowage.operators import profile
 from stowage.operators.keys import Keyed
 from stowage.operators.materialize import owned_scratch
 from stowage.operators.publish import PublishedRun, RunStore, new_run_id
-from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, published, quality, rentals, staging, tables, unified
+from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, people, published, quality, rentals, staging, tables, unified
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import TARGETS
 from stowage.plans.targets import target_root
@@ -335,6 +336,19 @@ def current_rentals(spark: SparkSession, source_dir: str, target_dir: str | None
     return rentals.publish_current(_build(spark, source_dir), _store(spark, "current_rentals", target_dir))
 
 
+@owned_scratch()
+def masked_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """Publish a full migration and, in a store of its own, a copy with masked personal data; one row per masked tenant.
+
+    Without a ``secret``, each run draws a new one, and its masks can't be compared with another run's.
+    """
+    store = _store(spark, "masked_publish", target_dir)
+    run = migration.publish_kept(_build(spark, source_dir), store)
+    copy = _store(spark, "masked_publish", f"{target_dir.rstrip('/')}/masked" if target_dir else None, "masked")
+    masked = people.publish_masked(store.tables(run.run_id), copy, secret or secrets.token_hex())
+    return people.masked_tenants(copy.tables(masked.run_id))
+
+
 # diagnostics -------------------------------------------------------------------
 
 
@@ -585,6 +599,13 @@ def unified_migration(spark: SparkSession, source_dir: str, target_dir: str | No
     return unified.publish_together(build, _store(spark, "unified_migration", target_dir))[1]
 
 
+@owned_scratch()
+def unified_tenants(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every tenant of both legacy systems with the person behind it; stored as ``person``."""
+    found = people.known_people([_rent_lines(spark, source_dir), ingest_rent_roll_csv_files(spark, source_dir)])
+    return _stored(spark, "unified_tenants", target_dir, "person", found)
+
+
 # incremental loads -------------------------------------------------------------
 
 
