@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from stowage.operators.materialize import materialize
 
 LEVELS = ("suffix", "domain", "host")
+#: Second labels under which country domains register names, as in "co.uk".
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ne", "net", "or", "org")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -29,6 +31,18 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def domain_parts(host: Column) -> tuple[Column, Column]:
+    """``suffix`` and registered ``domain`` of a host; an IP address is its own domain and suffix, and ports don't count."""
+    name = F.regexp_replace(host, r":\d*$", "")
+    is_address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    suffix = rf"(?:(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}|[^.]*)$"
+    domain = F.regexp_extract(name, rf"[^.]+\.{suffix}", 0)
+    return (
+        F.when(is_address, name).otherwise(F.regexp_extract(name, rf"(?:^|(?<=\.)){suffix}", 0)).alias("suffix"),
+        F.when(is_address | (domain == ""), name).otherwise(domain).alias("domain"),
+    )
+
+
 def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest rule that fits: its host or a subdomain of it, with a path that starts like the rule's."""
     fits = []
@@ -67,8 +81,7 @@ def host_shares(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.where("host is not null").groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
     hosts = materialize(hosts, "hosts").select(
         F.lit("all").alias("top"),
-        F.substring_index("host", ".", -1).alias("suffix"),
-        F.substring_index("host", ".", -2).alias("domain"),
+        *domain_parts(F.col("host")),
         "host",
         "pages",
         "bad",
