@@ -21,12 +21,13 @@ from stowage.operators import profile
 from stowage.operators.keys import Keyed
 from stowage.operators.materialize import owned_scratch
 from stowage.operators.publish import PublishedRun, RunStore, new_run_id
-from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, people, published, quality, rentals, staging, tables, unified
+from stowage.plans import compat, deliveries, diagnostics, incremental, migration, occupancy, people, published, quality, rentals, repair, staging, tables, unified
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import TARGETS
 from stowage.plans.targets import target_root
 from stowage.sources import csv_files, csv_lines
 from stowage.sources.exports import EXPORT_FILES, EXPORT_LINES, RENT_ROLL_EXPORT, UNIT_EXPORT, Exports, read_table
+from stowage.streaming import migration as migration_stream
 from stowage.streaming import rent_roll as rent_stream
 
 
@@ -226,6 +227,13 @@ def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None
     return migration.run_report(store, run)
 
 
+@owned_scratch()
+def repaired_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Correct unusually written values, then migrate; every row faulted at first with the reasons that remain."""
+    found = repair.publish_repaired(_build(spark, source_dir), _store(spark, "repaired_migration", target_dir))
+    return _stored(spark, "repaired_migration", target_dir, "repair", found)
+
+
 def strict_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every violation of a fail-on-error run; the five tables are published only when there is none."""
     store = _store(spark, "strict_migration", target_dir)
@@ -661,6 +669,20 @@ def streaming_late_lines(spark: SparkSession, source_dir: str, target_dir: str |
     return rent_stream.latest_hour_counts(spark, f"{base}/hours")
 
 
+def streaming_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stream both exports into the five published tables, resumable; every published rental by its landed line."""
+    # The same place on every call, so that a stopped migration goes on where it was.
+    part = f"streamed-{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    store = _store(spark, "streaming_migration", target_dir, part)
+    schemas = {name: read_table(spark, source_dir, name).schema for name in migration_stream.EXPORTS}
+    migration_stream.migrate_streams(
+        spark, source_dir, f"{store.root}/arrived", f"{store.root}/checkpoint", schemas, store
+    )
+    if store.latest_run_id() is None:
+        return spark.createDataFrame([], published.RENTAL_LINES)
+    return published.rent_roll_lines(store.tables())
+
+
 # schema and counts ---------------------------------------------------------------
 
 

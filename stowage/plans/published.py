@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from stowage.functions.casts import MONEY_TYPE
 from stowage.operators.keys import assign_dense_key
 
+RENTAL_LINES = (
+    "line_id bigint, facility_name string, number string, unittype string, monthlyrent decimal(10,2), firstname string, "
+    "lastname string, email string, phone string, startdate timestamp_ntz, enddate timestamp_ntz, "
+    "currentamountowed decimal(10,2), invoiceduedate timestamp_ntz, invoiceamount decimal(10,2), invoicebalance decimal(10,2)"
+)
+
 
 def rent_roll(run: dict[str, DataFrame]) -> DataFrame:
     """Every contract of a published run with its facility, unit, tenant and invoice."""
@@ -26,6 +32,13 @@ def rent_roll(run: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def rent_roll_lines(run: dict[str, DataFrame]) -> DataFrame:
+    """The same rentals by the landed line of each, which stays the same however keys were issued, with the unit's rent."""
+    lines = run["contractLine"].select("rentalcontractid", "line_id")
+    rents = run["rentalContract"].join(run["unit"], "unitid").select("rentalcontractid", "monthlyrent")
+    columns = [part.split()[0] for part in RENTAL_LINES.split(", ")]
+    return rent_roll(run).join(lines, "rentalcontractid").join(rents, "rentalcontractid").select(*columns)
+
 
 def _months_to(due: Column, limit: Column, included: bool) -> Column:
     """How many months after ``due``, a first of a month, another invoice is due up to the limit."""
