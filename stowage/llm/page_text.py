@@ -15,11 +15,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ LEAST_PAGES = 10
 TEMPLATE_SHARE = 0.8
 #: Elements nested deeper than this are compared with all they hold as one part.
 DEEPEST = 60
-#: Siblings are compared each with each up to this many pairs.
+#: Lists of siblings with more pairs than this are compared a row of pairs at a time, with the same result.
 MOST_CELLS = 40_000
 
 _OTHER = frozenset("aside button dialog footer form head label menu nav".split())
@@ -124,9 +124,8 @@ def match(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
 def _match_parts(xs: list[Shape], ys: list[Shape]) -> tuple[int, list[tuple[Shape, Shape]]]:
     """The best match of two lists of siblings, in order.
 
-    Equal siblings at both ends belong to a best match and are taken first.  If over
-    ``MOST_CELLS`` pairs of siblings are left to compare, the lists are parted at
-    their longest runs of equal siblings, and what lies between is paired by position.
+    Equal siblings at both ends belong to a best match and are taken first.  All
+    others are compared each with each.
     """
     start, end = 0, 0
     shorter = min(len(xs), len(ys))
@@ -137,7 +136,9 @@ def _match_parts(xs: list[Shape], ys: list[Shape]) -> tuple[int, list[tuple[Shap
     ends = [*zip(xs[:start], ys[:start], strict=True), *zip(xs[len(xs) - end :], ys[len(ys) - end :], strict=True)]
     xs, ys = xs[start : len(xs) - end], ys[start : len(ys) - end]
     if len(xs) * len(ys) > MOST_CELLS:
-        return _sum(match(x, y) for x, y in [*ends, *_aligned_runs(xs, ys)])
+        worth, pairs = _sum(match(x, y) for x, y in ends)
+        more, found = _match_rows(xs, ys)
+        return worth + more, pairs + found
 
     # The worth of each best match so far, and its last pair of siblings with the chain of those before.
     row: list[int] = [0] * (len(ys) + 1)
@@ -165,12 +166,37 @@ def _match_parts(xs: list[Shape], ys: list[Shape]) -> tuple[int, list[tuple[Shap
     return worth + best, pairs
 
 
-def _aligned_runs(xs: list[Shape], ys: list[Shape]) -> Iterator[tuple[Shape, Shape]]:
-    at_x = at_y = 0
-    for run in SequenceMatcher(None, [x.content for x in xs], [y.content for y in ys]).get_matching_blocks():
-        yield from zip(xs[at_x : run.a], ys[at_y : run.b], strict=False)
-        yield from zip(xs[run.a : run.a + run.size], ys[run.b : run.b + run.size], strict=True)
-        at_x, at_y = run.a + run.size, run.b + run.size
+def _match_rows(xs: list[Shape], ys: list[Shape]) -> tuple[int, list[tuple[Shape, Shape]]]:
+    """The best match of two long lists of siblings, holding two bits for each pair of them."""
+    kinds: dict[str, int] = {}
+    kind = np.array([kinds.setdefault(y.key, len(kinds)) for y in ys])
+    content = np.array([y.content for y in ys], np.int64)
+    nested = np.array([bool(y.parts) for y in ys])
+    row = np.zeros(len(ys) + 1, np.int64)
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    for x in xs:
+        same = kind == kinds.get(x.key, -1)
+        worth = np.where(same, _ELEMENT + (content == x.content), 0)
+        if x.parts:
+            for j in np.flatnonzero(same & nested):
+                worth[j] = match(x, ys[j])[0]
+        above, row = row, np.zeros_like(row)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + worth), out=row[1:])
+        steps.append((np.packbits(row[1:] == row[:-1]), np.packbits(row[1:] == above[1:])))
+
+    pairs: list[tuple[Shape, Shape]] = []
+    i, j = len(xs) - 1, len(ys) - 1
+    while i >= 0 and j >= 0:
+        without_y, without_x = (bits[j >> 3] >> (7 - (j & 7)) & 1 for bits in steps[i])
+        if without_y:
+            j -= 1
+        elif without_x:
+            i -= 1
+        else:
+            x, y = xs[i], ys[j]
+            pairs += match(x, y)[1] if x.parts and y.parts else [(x, y)]
+            i, j = i - 1, j - 1
+    return int(row[-1]), pairs
 
 
 def _sum(matches: Iterable[tuple[int, list[tuple[Shape, Shape]]]]) -> tuple[int, list[tuple[Shape, Shape]]]:

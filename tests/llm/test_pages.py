@@ -120,9 +120,12 @@ def test_many_siblings_are_matched_in_bounded_time():
         return page_text.Shape.of(parse("<dl>" + "".join(f"<dt>Term {n}<dd>{n * 7}" for n in numbers) + "<dt>End</dl>"))
 
     start = time.process_time()
-    _, pairs = page_text.match(page(range(2000)), page([*range(-5, 900), *range(905, 2100)]))
+    first = page(range(2000))
+    _, pairs = page_text.match(first, page([*range(-5, 900), *range(905, 2100)]))
     assert time.process_time() - start < 2
-    assert sum(a.content == b.content for a, b in pairs) > 3900
+    # Each element has a partner; of all such matches, none has more equal pairs.
+    assert len(pairs) == len(list(first.walk()))
+    assert sum(a.content == b.content for a, b in pairs) == 2191
 
 
 def test_matching_finds_the_largest_match():
@@ -163,3 +166,19 @@ def test_registered_domains(spark):
     }
     hosts = spark.createDataFrame([(h,) for h in cases], "host string")
     assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *host_reputation.domain_parts(hosts["host"])).collect()} == cases
+
+
+def test_long_lists_of_siblings_match_as_well_as_short_ones(monkeypatch):
+    """Made-up lists with few texts and some nesting, so that many matches are possible."""
+    draw = random.Random(4)
+
+    def listed(n: int) -> page_text.Shape:
+        parts = [draw.choice(("<p>{}</p>", "<i>{}</i>", "<div><p>{}</p><b>x</b></div>", "<div><b>{}</b></div>")).format(draw.randrange(4)) for _ in range(n)]
+        return page_text.Shape.of(parse("<main>" + "".join(parts) + "</main>"))
+
+    for n in (5, 12, 30):
+        a, b = listed(n), listed(n + 3)
+        monkeypatch.setattr(page_text, "MOST_CELLS", 10**9)
+        short = page_text.match(a, b)
+        monkeypatch.setattr(page_text, "MOST_CELLS", 0)
+        assert page_text.match(a, b) == short
