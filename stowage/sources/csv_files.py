@@ -62,12 +62,15 @@ def read_csv_records(spark: SparkSession, path: str, columns: tuple[str, ...], *
         F.monotonically_increasing_id().alias("pos"),
         F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
     )
-    keyed = assign_dense_key(raw, ["file_name", "pos"], "seq", label="csv-file-records").df
-    first = keyed.groupBy("file_name").agg(F.min("seq").alias("first_seq"), F.min_by("fields", "seq").alias("header"))
-    headers = first.select("file_name", F.transform("header", lambda h: F.regexp_replace(h, "^\ufeff", "")).alias("header"))
-    numbered = keyed.join(first.select("file_name", "first_seq"), "file_name").select(
-        "file_name", (F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"), "fields"
+    keyed = assign_dense_key(raw, ["file_name", "pos"], "seq", label="csv-file-records")
+    first = keyed.df.groupBy("file_name").agg(F.min("seq").alias("seq"))
+    header = F.transform("fields", lambda h: F.regexp_replace(h, "^\ufeff", "")).alias("header")
+    named = keyed.df.join(first, ["file_name", "seq"]).select("file_name", F.col("seq").alias("first_seq"), header)
+    files = assign_dense_key(named, ["file_name"], "file_no", label="csv-headers")
+    # Each file up to a record's own has one header before it, so the records are numbered already.
+    numbered = (
+        keyed.df.join(files.df.select("file_name", "first_seq", "file_no"), "file_name")
+        .where(F.col("seq") > F.col("first_seq"))
+        .select((F.col("seq") - F.col("file_no")).alias("id"), "file_name", (F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"), "fields")
     )
-    bound = bind_by_header(numbered.where("line_no > 1"), headers, columns)
-    records = assign_dense_key(bound, ["file_name", "line_no"], "id", label="csv-records")
-    return Keyed(records.df.select("id", "file_name", "line_no", *columns), records.rows)
+    return Keyed(bind_by_header(numbered, files.df, columns), keyed.rows - files.rows)

@@ -35,14 +35,19 @@ def _fields(text: Column, width: int) -> Column:
 
 
 def bind_by_header(records: DataFrame, headers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """``(file_name, line_no, *columns)``: each column from the field at the place its name has in the file's ``header``."""
+    """The records with ``columns`` for their ``fields``: each from the place its name has in the file's ``header``.
 
-    def column(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
+    The places are looked up once per file, not once per record.
+    """
+    places = F.array(*[F.array_position(F.col("header"), F.lit(c)).cast("int") for c in columns])
+    others = [c for c in records.columns if c != "fields"]
+
+    def column(i: int, name: str) -> Column:
+        value = F.get(F.col("fields"), F.get(F.col("places"), F.lit(i)) - 1)
         return F.when(value != "", value).alias(name)
 
-    return records.join(headers, "file_name").select("file_name", "line_no", *[column(c) for c in columns])
+    placed = records.join(headers.select("file_name", places.alias("places")), "file_name")
+    return placed.select(*others, *[column(i, c) for i, c in enumerate(columns)])
 
 
 def read_csv_lines(lines: DataFrame, file_prefix: str, columns: tuple[str, ...]) -> Keyed:

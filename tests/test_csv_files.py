@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+from stowage.operators.keys import assign_dense_key
 from stowage.operators.publish import RunStore
 from stowage.plans import jobs
+from stowage.sources import csv_files
 from stowage.sources.csv_files import read_csv_files, read_lines
 
 UNIT_COLUMNS = ("facilityName", "unitNumber", "unitSize", "unitType")
@@ -72,3 +74,26 @@ def test_each_folder_has_its_own_separator_quote_and_encoding(spark):
     }
     tenant = RunStore(spark, f"{target}/target").read("tenant").first()
     assert (tenant["firstname"], tenant["lastname"], tenant["email"]) == ("Zoë", "O'Dell", None)
+
+
+def test_records_are_numbered_across_files_with_one_sort(spark, monkeypatch):
+    """Made-up files, whose headers come between the records."""
+    base = Path(tempfile.mkdtemp(prefix="stowage-test-csv-"))
+    (base / "a.csv").write_text("facilityName,unitNumber\nNorth,1\nNorth,2\n")
+    (base / "b.csv").write_text("unitNumber,facilityName\n3,West\n")
+    (base / "c.csv").write_text("facilityName\n")
+    (base / "d.csv").write_text("unitNumber\n4\n")
+    sorted_rows = []
+
+    def counted(df, *args, **options):
+        keyed = assign_dense_key(df, *args, **options)
+        sorted_rows.append(keyed.rows)
+        return keyed
+
+    monkeypatch.setattr(csv_files, "assign_dense_key", counted)
+    got = csv_files.read_csv_records(spark, str(base), ("facilityName", "unitNumber"))
+    rows = [tuple(r) for r in got.df.orderBy("id").collect()]
+    assert rows == [(1, "a.csv", 2, "North", "1"), (2, "a.csv", 3, "North", "2"), (3, "b.csv", 2, "West", "3"), (4, "d.csv", 2, None, "4")]
+    assert got.rows == 4
+    # All lines once, then only the four headers.
+    assert sorted_rows == [8, 4]
