@@ -1,9 +1,9 @@
 """Mixed-format date text to TIMESTAMP_NTZ, and invoice due dates.
 
-Each layout is matched against the whole text with a regular expression and
-built with ``try_make_timestamp_ntz``, which yields NULL for impossible dates
-such as 2025-02-30.  Building the value from its fields never goes through a
-time zone, so no daylight-saving shift can occur whatever the session zone.
+Each layout is matched against the whole text with a regular expression, written
+anew as ``year-month-day`` and cast to TIMESTAMP_NTZ, which yields NULL for impossible
+dates such as 2025-02-30.  The cast never goes through a time zone, so no
+daylight-saving shift can occur whatever the session zone.
 """
 
 from __future__ import annotations
@@ -41,19 +41,22 @@ _MS = "([0-5][0-9])"    # two-digit minute or second
 _WORD3 = "([A-Za-z]{3})"
 _WORD = "([A-Za-z]+)"
 
-# layout -> (whole-text regex up to \z, as $ would let a line break follow, role of each capture group in order)
+# layout -> (whole-text regex up to \z, as $ would let a line break follow; its groups in year-month-day order)
 _LAYOUTS = {
-    "yyyy-M-d": (f"^{_Y}-{_N}-{_N}\\z", ("year", "month", "day")),
-    "M/d/yyyy": (f"^{_N}/{_N}/{_Y}\\z", ("month", "day", "year")),
-    "d/M/yyyy": (f"^{_N}/{_N}/{_Y}\\z", ("day", "month", "year")),
-    "yyyy/M/d": (f"^{_Y}/{_N}/{_N}\\z", ("year", "month", "day")),
-    "yyyyMMdd": ("^([0-9]{4})([0-9]{2})([0-9]{2})\\z", ("year", "month", "day")),
-    "MMM d, yyyy": (f"^{_WORD3} {_N}, {_Y}\\z", ("month_abbr", "day", "year")),
-    "MMMM d, yyyy": (f"^{_WORD} {_N}, {_Y}\\z", ("month_name", "day", "year")),
-    "d MMM yyyy": (f"^{_N} {_WORD3} {_Y}\\z", ("day", "month_abbr", "year")),
-    "yyyy-M-d H:mm:ss": (f"^{_Y}-{_N}-{_N} {_N}:{_MS}:{_MS}\\z", ("year", "month", "day", "hour", "minute", "second")),
-    "yyyy-M-d'T'H:mm:ss": (f"^{_Y}-{_N}-{_N}T{_N}:{_MS}:{_MS}\\z", ("year", "month", "day", "hour", "minute", "second")),
-    "M/d/yyyy H:mm": (f"^{_N}/{_N}/{_Y} {_N}:{_MS}\\z", ("month", "day", "year", "hour", "minute")),
+    "yyyy-M-d": (f"^{_Y}-{_N}-{_N}\\z", "$1-$2-$3"),
+    "M/d/yyyy": (f"^{_N}/{_N}/{_Y}\\z", "$3-$1-$2"),
+    "d/M/yyyy": (f"^{_N}/{_N}/{_Y}\\z", "$3-$2-$1"),
+    "yyyy/M/d": (f"^{_Y}/{_N}/{_N}\\z", "$1-$2-$3"),
+    "yyyyMMdd": ("^([0-9]{4})([0-9]{2})([0-9]{2})\\z", "$1-$2-$3"),
+    "yyyy-M-d H:mm:ss": (f"^{_Y}-{_N}-{_N} {_N}:{_MS}:{_MS}\\z", "$1-$2-$3 $4:$5:$6"),
+    "yyyy-M-d'T'H:mm:ss": (f"^{_Y}-{_N}-{_N}T{_N}:{_MS}:{_MS}\\z", "$1-$2-$3 $4:$5:$6"),
+    "M/d/yyyy H:mm": (f"^{_N}/{_N}/{_Y} {_N}:{_MS}\\z", "$3-$1-$2 $4:$5"),
+}
+# layout with a month's name -> (whole-text regex, the groups of year, month and day, month names)
+_NAMED_LAYOUTS = {
+    "MMM d, yyyy": (f"^{_WORD3} {_N}, {_Y}\\z", (3, 1, 2), MONTH_ABBREVIATIONS),
+    "MMMM d, yyyy": (f"^{_WORD} {_N}, {_Y}\\z", (3, 1, 2), MONTH_NAMES),
+    "d MMM yyyy": (f"^{_N} {_WORD3} {_Y}\\z", (3, 2, 1), MONTH_ABBREVIATIONS),
 }
 
 
@@ -65,30 +68,24 @@ def _month_number(name: Column, names: tuple[str, ...]) -> Column:
 def parse_with(c: Column | str, pattern: str) -> Column:
     """TIMESTAMP_NTZ when the whole text has this layout and is a real date and time, else NULL."""
     c = _col(c)
-    regex, roles = _LAYOUTS[pattern]
-    fields: dict[str, Column] = {}
-    for i, role in enumerate(roles, start=1):
-        g = F.regexp_extract(c, regex, i)
-        if role == "month_abbr":
-            fields["month"] = _month_number(g, MONTH_ABBREVIATIONS)
-        elif role == "month_name":
-            fields["month"] = _month_number(g, MONTH_NAMES)
-        else:
-            fields[role] = g.cast("int")
-    ts = F.try_make_timestamp_ntz(
-        fields["year"],
-        fields["month"],
-        fields["day"],
-        fields.get("hour", F.lit(0)),
-        fields.get("minute", F.lit(0)),
-        fields.get("second", F.lit(0)).cast("decimal(16,6)"),
-    )
-    return F.when(c.rlike(regex), ts)
+    if pattern in _NAMED_LAYOUTS:
+        regex, groups, names = _NAMED_LAYOUTS[pattern]
+        year, month, day = (F.regexp_extract(c, regex, group) for group in groups)
+        text = F.concat(year, F.lit("-"), _month_number(month, names).cast("string"), F.lit("-"), day)
+    else:
+        regex, ordered = _LAYOUTS[pattern]
+        text = F.regexp_replace(c, regex, ordered)
+    return F.when(c.rlike(regex), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(c: Column | str, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
-    """First layout, in order, that reads the text; NULL for NULL or unreadable text."""
-    return F.coalesce(*[parse_with(c, p) for p in patterns])
+    """First layout, in order, that reads the text; NULL for NULL or unreadable text.
+
+    The layouts are tried inside ``transform``, over an array of one text.  Written out
+    side by side they make a generated method too long for the JVM to compile, and
+    every column beside them would be computed several times slower.
+    """
+    return F.transform(F.array(_col(c)), lambda text: F.coalesce(*[parse_with(text, p) for p in patterns]))[0]
 
 
 def date_pattern(c: Column | str, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:

@@ -19,6 +19,7 @@ from stowage.operators.publish import PublishedRun, PublishError, RunStore
 from stowage.plans import quality, staging
 from stowage.plans.build import IssuedKeys, RentalBuild
 from stowage.plans.schema import TARGET_BY_NAME
+from stowage.plans.tables import RENTAL_SOURCES, UNIT_SOURCES
 from stowage.sources.exports import Exports
 
 TARGET_TABLES = ("facility", "unit", "tenant", "rentalContract", "rentalInvoice")
@@ -46,12 +47,20 @@ class Flagged:
         return RentalBuild(units, rents, keyed=True, issued=issued)
 
 
-def flag_rows(build: RentalBuild) -> Flagged:
-    """Attach quarantine reasons to every staged line, materialised once for all consumers."""
-    units = materialize(quality.unit_line_reasons(build.units), "flagged-units")
+def flag_rows(build: RentalBuild, also: tuple[str, ...] | None = ()) -> Flagged:
+    """Attach quarantine reasons to every staged line, materialised once for all consumers.
+
+    Of the staged columns, those that the tables are built from are stored, and the
+    ones named in ``also`` where a staged table has them; with None, all columns.
+    """
+
+    def stored(rows: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
+        names = [c for c in rows.columns if also is None or c in (*columns, *also, "reasons")]
+        return materialize(rows.select(*names), label)
+
+    units = stored(quality.unit_line_reasons(build.units), UNIT_SOURCES, "flagged-units")
     clean = units.where(F.size("reasons") == 0)
-    rents = materialize(quality.rent_row_reasons(build.rent_rows, clean), "flagged-rent-roll")
-    return Flagged(units, rents)
+    return Flagged(units, stored(quality.rent_row_reasons(build.rent_rows, clean), RENTAL_SOURCES, "flagged-rent-roll"))
 
 
 def conformed_targets(build: RentalBuild) -> dict[str, DataFrame]:

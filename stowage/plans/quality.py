@@ -156,10 +156,10 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
     """Staged rent-roll rows with every reason they cannot be published.
 
     ``clean_unit_lines`` are the unit lines without any reason; a row whose unit
-    is not among them is an unknown unit.
+    is not among them is an unknown unit.  All other reasons are found before the
+    units are looked up, so that the landed texts they rest on need not be shuffled.
     """
     known = clean_unit_lines.select(*UNIT_KEY).distinct().withColumn("__known", F.lit(True))
-    rows = rent_rows.join(known, UNIT_KEY, "left")
     number_text = blank_to_null("unit_number")
 
     def too_long(c: str, n: int) -> Column:
@@ -176,10 +176,11 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
             ("name_too_long", too_long("first_clean", 50) | too_long("last_clean", 50)),
             ("email_too_long", too_long("email", 100)),
             ("phone_too_long", too_long("phone_clean", 20)),
-            ("unknown_unit", F.col("__known").isNull()),
         ]
     )
-    return rows.withColumn("reasons", reasons).drop("__known")
+    rows = rent_rows.withColumn("reasons", reasons).join(known, UNIT_KEY, "left")
+    with_unknown = F.array_sort(F.array_append("reasons", F.lit("unknown_unit")))
+    return rows.withColumn("reasons", F.when(F.col("__known").isNull(), with_unknown).otherwise(F.col("reasons"))).drop("__known")
 
 
 def quarantine(units_flagged: DataFrame, rents_flagged: DataFrame) -> DataFrame:

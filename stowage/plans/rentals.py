@@ -28,7 +28,7 @@ def last_exports(kept: RentalBuild) -> DataFrame:
 def publish_current(build: RentalBuild, store: RunStore) -> DataFrame:
     """Publish the five tables with one contract and invoice per rental; returns the rentals, stored as ``rental``."""
     migration.check_not_empty(build)
-    flagged = migration.flag_rows(build)
+    flagged = migration.flag_rows(build, ("extracted_at",))
     kept = flagged.kept()
     rentals = materialize(last_exports(kept), "rentals")
     current = kept.with_rentals(kept.rent_rows.join(rentals.select("line_id"), "line_id", "left_semi"))

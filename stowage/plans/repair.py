@@ -48,10 +48,10 @@ def publish_repaired(build: RentalBuild, store: RunStore) -> DataFrame:
     the row is now published.  Both judgements lie on the same rows, so the report needs no join.
     """
     migration.check_not_empty(build)
-    first = migration.flag_rows(build)
+    first = migration.flag_rows(build, None)
     units = repaired_units(first.units.withColumnRenamed("reasons", "faults"))
     rents = repaired_rent_rows(first.rent_rows.withColumnRenamed("reasons", "faults"))
-    again = migration.flag_rows(RentalBuild(units, rents, keyed=True))
+    again = migration.flag_rows(RentalBuild(units, rents, keyed=True), ("faults",))
     migration.publish_flagged(again, store)
     report = [
         rows.where(F.size("faults") > 0).select(

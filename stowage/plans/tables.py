@@ -20,6 +20,9 @@ from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, UNIT
 
 UNIT_KEY = ["facilityName", "unitNumber"]
 TENANT_KEY = ["first_clean", "last_clean", "phone_clean", "email"]
+# Staged columns that the builders below read.
+UNIT_SOURCES = ("id", "line_id", *UNIT_KEY, "unitSize", "unitType")
+RENTAL_SOURCES = ("id", "line_id", *UNIT_KEY, *TENANT_KEY, "rentStartDate", "startdate", "enddate", "monthlyRent", "currentRentOwed")
 
 
 def unit_lines(units: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def _shared(rows: DataFrame, natural: list[str], table: str) -> DataFrame:
 def publish_together(build: RentalBuild, store: RunStore) -> tuple[PublishedRun, DataFrame]:
     """Publish the five tables and the quarantine; report the rows stored and those that several systems give."""
     migration.check_not_empty(build)
-    flagged = migration.flag_rows(build)
+    flagged = migration.flag_rows(build, (SYSTEM,))
     run = migration.publish_flagged(flagged, store)
     kept = flagged.kept()
     shared = (

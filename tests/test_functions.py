@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -123,3 +124,11 @@ def test_a_trailing_line_break_is_not_part_of_a_value(spark):
     df = spark.createDataFrame([("2025-04-01\n", "2015550123\n")], "day string, phone string")
     row = df.select(dates.parse_with("day", "yyyy-M-d").alias("day"), text.is_phone_shaped("phone").alias("phone")).first()
     assert row["day"] is None and row["phone"] is False
+
+
+def test_parsed_dates_keep_generated_methods_short(spark, capsys):
+    """The JVM does not compile methods of over 8,000 bytes, and all columns of a projection share one."""
+    df = spark.createDataFrame([("2025-01-02", "1/2/2025")], "a string, b string")
+    df.select(dates.parse_date("a"), dates.parse_date("b")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000
