@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold exactly the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two tables hold exactly the same multiset of rows.
+
+    Both are counted against each other in one grouping, so each is read and shuffled once.
+    """
+    both = a.withColumn("__more", F.lit(1)).unionAll(b.withColumn("__more", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("__more").alias("__more")).where(F.col("__more") != 0).isEmpty()
 
 
 def fingerprint(df: DataFrame) -> tuple:

@@ -130,3 +130,18 @@ def test_scratch_tables_are_removed(spark, sf0001):
         materialize(spark.range(5), "dropped")
         raise ZeroDivisionError
     assert set(folder.iterdir()) == before and kept.agg(F.sum("id")).first()[0] == 10
+
+
+def test_comparing_tables_reads_each_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def table(values):
+        def seen(value):
+            read.add(1)
+            return (value,)
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(values, 1).map(seen), "v int")
+
+    assert same_rows(table([1, 1, None]), table([None, 1, 1]))
+    assert read.value == 6
+    assert not same_rows(table([1, 1, 2]), table([1, 2, 2]))
