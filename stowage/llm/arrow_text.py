@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -67,8 +67,12 @@ class TextRun:
     @cached_property
     def sums(self) -> np.ndarray:
         forward, _ = powers(len(self.data))
+        # Worked out in place: each byte takes eight here, so every copy would weigh on a worker's memory.
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * forward[: len(self.data)], out=sums[1:])
+        values = sums[1:]
+        np.take(_CODES, self.data, out=values, mode="clip")
+        values *= forward[: len(self.data)]
+        np.cumsum(values, out=values)
         return sums
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -186,9 +186,11 @@ class Block:
 def _unpacked(index_rows: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Ids and lengths of each run of documents, and the postings of the given terms: term, place, count."""
     for batch in index_rows:
-        for row in batch.to_pylist():
+        for i in range(len(batch)):
+            # Views of the batch: a copy of all its postings would take as much memory again.
             ids, lengths, found, places, counts = (
-                np.frombuffer(row[c], t) for c, t in (("ids", np.int64), ("lengths", np.int32), ("terms", np.uint64), ("places", np.int32), ("counts", np.int32))
+                np.frombuffer(batch[c][i].as_buffer(), t)
+                for c, t in (("ids", np.int64), ("lengths", np.int32), ("terms", np.uint64), ("places", np.int32), ("counts", np.int32))
             )
             first, stop = np.searchsorted(found, terms, "left"), np.searchsorted(found, terms, "right")
             sizes = stop - first
