@@ -63,6 +63,8 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, list]:
 
 
 def _words(run: TextRun, _kept: list) -> tuple[np.ndarray, list]:
+    # A worker may still hold the model it scored with last.
+    _parts.cache_clear()
     return _counted(_tokens(run)[0])
 
 
@@ -78,10 +80,19 @@ def _unary(counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _sums(bits: np.ndarray, counts: int, total: int) -> np.ndarray:
-    """The running sums of counts in unary, from 0 on."""
-    clear = np.flatnonzero(np.unpackbits(bits, count=counts + total) == 0)
-    return np.concatenate([[0], clear - np.arange(counts)]).astype(np.int32)
+class _Sums:
+    """The running sums of counts in unary, from 0 on: one in 16 whole, the others as what they add to it."""
+
+    def __init__(self, bits: np.ndarray, counts: int, total: int):
+        clear = np.flatnonzero(np.unpackbits(bits, count=counts + total) == 0)
+        sums = np.concatenate([[0], clear - np.arange(counts)])
+        self._whole = sums[::16].astype(np.int64)
+        added = sums - np.repeat(self._whole, 16)[: len(sums)]
+        # Mostly one byte each, as a bucket holds about one entry.
+        self._added = added.astype(np.min_scalar_type(int(added.max())))
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self._whole[at >> 4] + self._added[at]
 
 
 def _quantised(share: np.ndarray) -> np.ndarray:
@@ -160,15 +171,15 @@ class Part:
         self.bucket_bits = head["bucket_bits"]
         self.count, self.left, self.share = arrays["count"], arrays["left"], arrays["share"]
         self._word_low, self._pair_low = arrays["word_low"], arrays["pair_low"]
-        self._words = _sums(arrays["word_buckets"], 1 << self.bucket_bits, head["words"])
-        self.pointers = _sums(arrays["pointers"], head["words"], head["pairs"])
-        self._pairs = _sums(arrays["pair_buckets"], head["pairs"], head["pairs"])
+        self._words = _Sums(arrays["word_buckets"], 1 << self.bucket_bits, head["words"])
+        self._pointers = _Sums(arrays["pointers"], head["words"], head["pairs"])
+        self._pairs = _Sums(arrays["pair_buckets"], head["pairs"], head["pairs"])
 
     @staticmethod
-    def _search(low: np.ndarray, starts: np.ndarray, buckets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def _search(low: np.ndarray, starts: _Sums, buckets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Where each wanted low part stands in its bucket; -1 if nowhere."""
         found = np.full(len(wanted), -1, np.int64)
-        at, stop = starts[buckets].astype(np.int64), starts[buckets + 1]
+        at, stop = starts[buckets], starts[buckets + 1]
         left = np.flatnonzero(at < stop)
         while len(left):
             hit = low[at[left]] == wanted[left]
@@ -185,7 +196,8 @@ class Part:
 
     def successors(self, contexts: np.ndarray, names: np.ndarray) -> np.ndarray:
         """The second-level entry of each (context entry, successor name); -1 if there is none."""
-        first, fanout = self.pointers[contexts].astype(np.int64), np.diff(self.pointers)[contexts]
+        first = self._pointers[contexts]
+        fanout = self._pointers[contexts + 1] - first
         place = first + ((names * fanout.astype(np.uint64)) >> _HALF).astype(np.int64)
         found = np.full(len(contexts), -1, np.int64)
         some = fanout > 0

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from stowage.llm import arrow_text, ranked_search
+from stowage.llm import arrow_text, language_model, ranked_search
 
 
 def peak(work) -> int:
@@ -33,3 +33,11 @@ def test_postings_are_read_without_copies():
     found = []
     assert peak(lambda: found.extend(ranked_search._unpacked(iter([batch]), np.array([5, 7], np.uint64)))) < 100_000
     assert found[0][3].tolist() == [5, 7] and found[0][4].tolist() == [5, 7]
+
+
+def test_running_sums_take_about_a_byte_each():
+    counts = np.random.default_rng(3).poisson(1, 50_000)
+    counts[[0, 17, 49_999]] = [0, 200, 3]
+    sums = language_model._Sums(language_model._unary(counts), len(counts), int(counts.sum()))
+    assert (sums[np.arange(len(counts) + 1)] == np.concatenate([[0], np.cumsum(counts)])).all()
+    assert sums._whole.nbytes + sums._added.nbytes < 2 * len(counts)
