@@ -660,12 +660,23 @@ def streaming_rent_roll_ingest(spark: SparkSession, source_dir: str, target_dir:
     return spark.read.parquet(f"{base}/staging")
 
 
-def streaming_late_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Rent-roll lines per extraction hour as a stream, lines behind the watermark dropped."""
+def streaming_late_lines(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, by_delivery: bool = False
+) -> DataFrame:
+    """Rent-roll lines per extraction hour as a stream, lines behind the watermark dropped.
+
+    Each file counts as one delivery.  With ``by_delivery`` all files that arrived since
+    the last call do, in as many parts as they like, and the count goes on where it was.
+    """
     path = f"{source_dir.rstrip('/')}/{RENT_ROLL_EXPORT}.parquet"
-    base = _fresh(spark, "streaming_late_lines", target_dir)
+    if by_delivery:
+        part = f"rent-roll-{zlib.crc32(path.encode()):08x}"
+        base = f"{target_root(spark, 'streaming_late_lines', target_dir)}/{part}"
+    else:
+        base = _fresh(spark, "streaming_late_lines", target_dir)
     schema = spark.read.parquet(path).schema
-    rent_stream.count_lines_per_hour(spark, path, f"{base}/hours", f"{base}/checkpoint", schema)
+    files = None if by_delivery else 1
+    rent_stream.count_lines_per_hour(spark, path, f"{base}/hours", f"{base}/checkpoint", schema, max_files_per_trigger=files)
     return rent_stream.latest_hour_counts(spark, f"{base}/hours")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from stowage.plans import staging
+from stowage.plans import jobs, staging
 from stowage.streaming import rent_roll
 from tests.rental_rows import RENT_SCHEMA, WHEN
 
@@ -50,3 +50,22 @@ def test_hourly_counts_drop_lines_behind_watermark(spark):
     rent_roll.count_lines_per_hour(spark, src, f"{base}/out", f"{base}/ckpt", schema, watermark="1 day")
     got = {r["hour_start"]: r["lines"] for r in rent_roll.latest_hour_counts(spark, f"{base}/out").collect()}
     assert got == {dt.datetime(2025, 3, 1, 10): 5, dt.datetime(2025, 3, 4, 10): 3, dt.datetime(2025, 3, 4, 11): 1}
+
+
+def test_hourly_counts_are_the_same_with_a_stop_after_each_delivery(spark):
+    import datetime as dt
+
+    t0, day = dt.datetime(2025, 3, 1, 10, 15), dt.timedelta(days=1)
+    deliveries = [(0, 6, t0), (6, 10, t0 + 3 * day), (10, 14, t0 + day), (14, 18, t0 + day), (18, 20, t0 + 3 * day)]
+    base = tempfile.mkdtemp(prefix="stowage-test-deliveries-")
+    for first, last, when in deliveries:
+        rows = spark.createDataFrame(_rows(first, last, when), RENT_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/whole/rent_roll_export.parquet")
+        # The same delivery in two files.
+        rows.repartition(2, "line_id").write.mode("append").parquet(f"{base}/parts/rent_roll_export.parquet")
+        stopped = jobs.streaming_late_lines(spark, f"{base}/parts", f"{base}/stopped", by_delivery=True)
+    at_once = jobs.streaming_late_lines(spark, f"{base}/whole", f"{base}/at-once")
+    got = {r["hour_start"]: r["lines"] for r in stopped.collect()}
+    assert got == {r["hour_start"]: r["lines"] for r in at_once.collect()}
+    # The third delivery is judged by the first one's watermark, the fourth by the second one's.
+    assert got == {t0.replace(minute=0): 6, (t0 + 3 * day).replace(minute=0): 6, (t0 + day).replace(minute=0): 4}
