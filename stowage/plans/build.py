@@ -56,6 +56,7 @@ class RentalBuild:
         self._keyed = keyed
         self._issued = issued
         self._let: DataFrame | None = None
+        self._staged_columns: tuple[str, ...] | None = None
 
     def with_rentals(self, rent_rows: DataFrame) -> "RentalBuild":
         """The same facilities, units and tenants, but contracts and invoices from these staged rows only."""
@@ -71,18 +72,26 @@ class RentalBuild:
     def from_exports(cls, exports: Exports) -> "RentalBuild":
         return cls(exports.unit_export, exports.rent_roll_export)
 
+    @classmethod
+    def to_publish(cls, exports: Exports, *also: str) -> "RentalBuild":
+        """A build that stages only what judging the rows and building the five tables take, and the columns in ``also``."""
+        build = cls.from_exports(exports)
+        landed = (*staging.UNIT_LANDED_TEXT, *staging.RENT_ROLL_LANDED_TEXT, "valid")
+        build._staged_columns = (*tables.UNIT_SOURCES, *tables.RENTAL_SOURCES, *landed, *also)
+        return build
+
     # staging -------------------------------------------------------------
     @cached_property
     def staged_units(self) -> Keyed:
         if self._keyed:
             return Keyed(self._units, -1)
-        return staging.stage_unit_lines(self._units)
+        return staging.stage_unit_lines(self._units, self._staged_columns)
 
     @cached_property
     def staged_rent_roll(self) -> Keyed:
         if self._keyed:
             return Keyed(self._rent_rows, -1)
-        return staging.stage_rent_rows(self._rent_rows)
+        return staging.stage_rent_rows(self._rent_rows, self._staged_columns)
 
     @property
     def units(self) -> DataFrame:

@@ -35,6 +35,10 @@ def _build(spark: SparkSession, source_dir: str) -> RentalBuild:
     return RentalBuild.from_exports(Exports.read(spark, source_dir))
 
 
+def _migration(spark: SparkSession, source_dir: str, *also: str) -> RentalBuild:
+    return RentalBuild.to_publish(Exports.read(spark, source_dir), *also)
+
+
 # staging -----------------------------------------------------------------
 
 
@@ -196,7 +200,7 @@ def long_facility_names(spark: SparkSession, source_dir: str) -> DataFrame:
 @owned_scratch()
 def quarantine_bad_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every staged unit line and rent-roll row that cannot be published, with all its reasons; stored as ``quarantine``."""
-    rows = migration.flag_rows(_build(spark, source_dir)).quarantine
+    rows = migration.flag_rows(_migration(spark, source_dir)).quarantine
     return _stored(spark, "quarantine_bad_rows", target_dir, "quarantine", rows)
 
 
@@ -223,21 +227,21 @@ def _staging_store(spark: SparkSession, source_dir: str, target_dir: str | None)
 def full_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stage, quarantine, build, audit and publish the five tables; rows stored per table."""
     store = _store(spark, "full_migration", target_dir)
-    run = migration.publish_kept(_build(spark, source_dir), store)
+    run = migration.publish_kept(_migration(spark, source_dir), store)
     return migration.run_report(store, run)
 
 
 @owned_scratch()
 def repaired_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Correct unusually written values, then migrate; every row faulted at first with the reasons that remain."""
-    found = repair.publish_repaired(_build(spark, source_dir), _store(spark, "repaired_migration", target_dir))
+    found = repair.publish_repaired(_migration(spark, source_dir), _store(spark, "repaired_migration", target_dir))
     return _stored(spark, "repaired_migration", target_dir, "repair", found)
 
 
 def strict_migration(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every violation of a fail-on-error run; the five tables are published only when there is none."""
     store = _store(spark, "strict_migration", target_dir)
-    found, _ = migration.publish_strict(_build(spark, source_dir), store)
+    found, _ = migration.publish_strict(_migration(spark, source_dir), store)
     return found
 
 
@@ -304,7 +308,7 @@ def rollback_publish(spark: SparkSession, source_dir: str, target_dir: str | Non
 def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish a full migration, then check each stored key runs exactly 1..N."""
     store = _store(spark, "dense_key_check", target_dir)
-    run = migration.publish_kept(_build(spark, source_dir), store)
+    run = migration.publish_kept(_migration(spark, source_dir), store)
     keys = {"facility": "facilityid", "unit": "unitid", "tenant": "tenantid",
             "rentalContract": "rentalcontractid", "rentalInvoice": "invoiceid"}
     parts = [
@@ -322,7 +326,7 @@ def dense_key_check(spark: SparkSession, source_dir: str, target_dir: str | None
 
 @owned_scratch()
 def _published(spark: SparkSession, source_dir: str, store: RunStore) -> PublishedRun:
-    return migration.publish_kept(_build(spark, source_dir), store)
+    return migration.publish_kept(_migration(spark, source_dir), store)
 
 
 def published_rent_roll(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -341,7 +345,7 @@ def monthly_invoices(spark: SparkSession, source_dir: str, target_dir: str | Non
 
 def current_rentals(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish every rental once, as last exported; one row per rental with its number of exports."""
-    return rentals.publish_current(_build(spark, source_dir), _store(spark, "current_rentals", target_dir))
+    return rentals.publish_current(_migration(spark, source_dir, "extracted_at"), _store(spark, "current_rentals", target_dir))
 
 
 @owned_scratch()
@@ -351,7 +355,7 @@ def masked_publish(spark: SparkSession, source_dir: str, target_dir: str | None
     Without a ``secret``, each run draws a new one, and its masks can't be compared with another run's.
     """
     store = _store(spark, "masked_publish", target_dir)
-    run = migration.publish_kept(_build(spark, source_dir), store)
+    run = migration.publish_kept(_migration(spark, source_dir), store)
     copy = _store(spark, "masked_publish", f"{target_dir.rstrip('/')}/masked" if target_dir else None, "masked")
     masked = people.publish_masked(store.tables(run.run_id), copy, secret or secrets.token_hex())
     return people.masked_tenants(copy.tables(masked.run_id))
@@ -637,8 +641,8 @@ def incremental_migration(spark: SparkSession, source_dir: str, target_dir: str
     """Publish the older lines, then all of them with every issued key kept; rows added, changed and removed per table."""
     exports = Exports.read(spark, source_dir)
     store = _store(spark, "incremental_migration", target_dir, "incremental")
-    first = incremental.merge_delivery(RentalBuild.from_exports(incremental.exports_before(exports)), store, first=True)
-    second = incremental.merge_delivery(RentalBuild.from_exports(exports), store)
+    first = incremental.merge_delivery(RentalBuild.to_publish(incremental.exports_before(exports)), store, first=True)
+    second = incremental.merge_delivery(RentalBuild.to_publish(exports), store)
     return incremental.run_changes(store, first, second)
 
 

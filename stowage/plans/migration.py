@@ -161,8 +161,8 @@ def build_from_staging(store: RunStore, run_id: str | None = None) -> RentalBuil
 
 def rerun_comparison(spark: SparkSession, exports: Exports, store: RunStore) -> DataFrame:
     """Migrate twice from the same input and compare what each run stored."""
-    first = publish_kept(RentalBuild.from_exports(exports), store)
-    second = publish_kept(RentalBuild.from_exports(exports), store)
+    first = publish_kept(RentalBuild.to_publish(exports), store)
+    second = publish_kept(RentalBuild.to_publish(exports), store)
     rows = []
     for t in STORED_TABLES:
         same = same_rows(store.read(t, first.run_id), store.read(t, second.run_id))
@@ -172,8 +172,8 @@ def rerun_comparison(spark: SparkSession, exports: Exports, store: RunStore) ->
 
 def failed_publish_comparison(spark: SparkSession, exports: Exports, failing: Exports, store: RunStore) -> DataFrame:
     """Publish from ``exports``, then run strictly on ``failing``; show the first tables are still what readers see."""
-    first = publish_kept(RentalBuild.from_exports(exports), store)
-    violations, run = publish_strict(RentalBuild.from_exports(failing), store)
+    first = publish_kept(RentalBuild.to_publish(exports), store)
+    violations, run = publish_strict(RentalBuild.to_publish(failing), store)
     if run is not None:
         raise PublishError("the strict run was expected to fail its audit but published")
     rows = []
@@ -187,9 +187,9 @@ def failed_publish_comparison(spark: SparkSession, exports: Exports, failing: Ex
 
 def rollback_comparison(spark: SparkSession, first: Exports, second: Exports, store: RunStore) -> DataFrame:
     """Migrate twice, undo the second run, and compare what readers see with what they saw after the first."""
-    one = publish_kept(RentalBuild.from_exports(first), store)
+    one = publish_kept(RentalBuild.to_publish(first), store)
     seen = {t: fingerprint(df) for t, df in store.tables().items()}
-    two = publish_kept(RentalBuild.from_exports(second), store)
+    two = publish_kept(RentalBuild.to_publish(second), store)
     store.rollback()
     rows = []
     for t, df in store.tables().items():

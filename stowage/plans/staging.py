@@ -102,14 +102,18 @@ def key_lines(df: DataFrame, label: str, prepare=None) -> Keyed:
     return assign_dense_key(df, ["line_id"], "id", dedup_on=["line_id"], prepare=prepare, label=label)
 
 
-def stage_unit_lines(unit_export: DataFrame) -> Keyed:
-    """Typed unit staging with dense ids, materialised."""
-    return key_lines(unit_export, "stage-unit", type_unit_lines)
+def _only(df: DataFrame, columns: tuple[str, ...] | None) -> DataFrame:
+    return df if columns is None else df.select(*[c for c in df.columns if c in columns])
 
 
-def stage_rent_rows(rent_roll_export: DataFrame) -> Keyed:
-    """Typed and cleaned rent-roll staging with dense ids, materialised."""
-    return key_lines(rent_roll_export, "stage-rent-roll", lambda df: with_tenant_cleaning(type_rent_roll(df)))
+def stage_unit_lines(unit_export: DataFrame, columns: tuple[str, ...] | None = None) -> Keyed:
+    """Typed unit staging with dense ids, materialised; of its columns all or those named."""
+    return key_lines(unit_export, "stage-unit", lambda df: _only(type_unit_lines(df), columns))
+
+
+def stage_rent_rows(rent_roll_export: DataFrame, columns: tuple[str, ...] | None = None) -> Keyed:
+    """Typed and cleaned rent-roll staging with dense ids, materialised; of its columns all or those named."""
+    return key_lines(rent_roll_export, "stage-rent-roll", lambda df: _only(with_tenant_cleaning(type_rent_roll(df)), columns))
 
 
 # Landed text kept beside the typed staging columns, so audits can tell a

@@ -35,10 +35,10 @@ def facility_names(units: DataFrame) -> DataFrame:
     return units.where(F.col("facilityName").isNotNull()).select(F.col("facilityName").alias("name")).distinct()
 
 
-def _keyed(rows: DataFrame, natural: list[str], order: list[str], key: str, issued: DataFrame | None, label: str) -> Keyed:
+def _keyed(rows: DataFrame, natural: list[str], order: list[str], key: str, issued: DataFrame | None, label: str, prepare=None) -> Keyed:
     if issued is None:
-        return assign_dense_key(rows, order, key, label=label)
-    return extend_key(rows, natural, order, key, issued, label=label)
+        return assign_dense_key(rows, order, key, label=label, prepare=prepare)
+    return extend_key(rows, natural, order, key, issued, label=label, prepare=prepare)
 
 
 def build_facility(units: DataFrame, issued: DataFrame | None = None) -> Keyed:
@@ -59,30 +59,37 @@ def latest_rents(rent_rows: DataFrame) -> DataFrame:
     )
 
 
-def unit_rows(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> DataFrame:
-    """One row per (facilityName, unitNumber); attributes from its first line, rent from its latest row."""
+def _found_units(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> DataFrame:
+    """One row per (facilityName, unitNumber) with its facility, first line and latest rent."""
     first = unit_lines(units).groupBy(*UNIT_KEY).agg(
         F.min(F.struct("line_id", "unitSize", "unitType")).alias("first_line")
     )
-    joined = first.join(latest_rents(rent_rows), UNIT_KEY, "left").join(facility_lookup(facility), "facilityName", "left")
-    dims = unit_dimensions(F.col("first_line.unitSize"))
-    shaped = joined.select(
-        *UNIT_KEY,
-        "facilityid",
-        F.col("unitNumber").cast("string").alias("number"),
-        dims["unitwidth"].alias("unitwidth"),
-        dims["unitlength"].alias("unitlength"),
-        dims["unitheight"].alias("unitheight"),
-        F.col("first_line.unitType").alias("unittype"),
-        money("latest_rent").alias("monthlyrent"),
-        "latest_rent",
-    )
-    return shaped
+    return first.join(latest_rents(rent_rows), UNIT_KEY, "left").join(facility_lookup(facility), "facilityName", "left")
+
+
+def _unit_attributes(found: DataFrame) -> DataFrame:
+    """The columns of the unit table, read from each unit's first line and latest rent."""
+    measured = found.withColumn("dims", unit_dimensions("first_line.unitSize"))
+    return measured.withColumns(
+        {
+            "number": F.col("unitNumber").cast("string"),
+            "unitwidth": F.col("dims.unitwidth"),
+            "unitlength": F.col("dims.unitlength"),
+            "unitheight": F.col("dims.unitheight"),
+            "unittype": F.col("first_line.unitType"),
+            "monthlyrent": money("latest_rent"),
+        }
+    ).drop("first_line", "dims")
+
+
+def unit_rows(units: DataFrame, rent_rows: DataFrame, facility: DataFrame) -> DataFrame:
+    """One row per (facilityName, unitNumber); attributes from its first line, rent from its latest row."""
+    return _unit_attributes(_found_units(units, rent_rows, facility))
 
 
 def build_unit(units: DataFrame, rent_rows: DataFrame, facility: DataFrame, issued: DataFrame | None = None) -> Keyed:
     """The unit table, keyed by facility name (binary) then unit number (numeric)."""
-    return _keyed(unit_rows(units, rent_rows, facility), UNIT_KEY, UNIT_KEY, "unitid", issued, "unit")
+    return _keyed(_found_units(units, rent_rows, facility), UNIT_KEY, UNIT_KEY, "unitid", issued, "unit", _unit_attributes)
 
 
 def unit_lookup(unit: DataFrame) -> DataFrame:
@@ -117,14 +124,16 @@ def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame, iss
     """One contract per rent-roll row with a start date text, keyed by file order.
 
     The lookups neither add nor drop rows, so contracts and their invoices (one
-    per readable start date) are numbered together, before the lookups.
+    per readable start date) are numbered together, after them: names, phones and
+    emails are then shuffled once only, to find the tenant.
     """
     dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull()).select(
         "id", "line_id", *UNIT_KEY, *TENANT_KEY, "startdate", "enddate", "monthlyRent", "currentRentOwed"
     )
     keys = {"rentalcontractid": F.lit(True), "invoiceid": F.col("startdate").isNotNull()}
-    numbered = number_where(dated, "id", keys) if issued is None else extend_where(dated, "line_id", "id", keys, issued)
-    shaped = with_unit_id(with_tenant_id(numbered, tenant), unit).select(
+    let = with_unit_id(with_tenant_id(dated, tenant), unit).drop(*UNIT_KEY, *TENANT_KEY)
+    numbered = number_where(let, "id", keys, dated) if issued is None else extend_where(let, "line_id", "id", keys, issued, dated)
+    shaped = numbered.select(
         "rentalcontractid",
         "invoiceid",
         "line_id",

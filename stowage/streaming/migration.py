@@ -19,7 +19,7 @@ from stowage.operators.materialize import owned_scratch
 from stowage.operators.publish import RunStore
 from stowage.plans import incremental
 from stowage.plans.build import RentalBuild
-from stowage.sources.exports import RENT_ROLL_EXPORT, UNIT_EXPORT
+from stowage.sources.exports import RENT_ROLL_EXPORT, UNIT_EXPORT, Exports
 from stowage.streaming.rent_roll import read_stream
 
 EXPORTS = (UNIT_EXPORT, RENT_ROLL_EXPORT)
@@ -57,7 +57,7 @@ def migrate_streams(
         arrived = [spark.read.schema(schemas[n]).parquet(f"{arrived_path}/{n}/batch_id=*") for n in EXPORTS]
         if any(lines.isEmpty() for lines in arrived):
             return
-        incremental.merge_delivery(RentalBuild(*arrived), store)
+        incremental.merge_delivery(RentalBuild.to_publish(Exports(*arrived)), store)
 
     query = (
         _both_streams(streams)

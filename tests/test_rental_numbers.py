@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stowage.operators.keys import number_where
 from stowage.plans import compat, diagnostics
 from stowage.plans.build import RentalBuild
+from stowage.plans.migration import flag_rows
 from tests.rental_rows import GOLDEN_RENTS, GOLDEN_UNITS, exports
 
 # Made up for the tests: a rental without a start date, one with an unreadable date, one of an unlisted unit.
@@ -55,6 +56,25 @@ def test_a_number_used_everywhere_gives_the_same_pairs_in_small_blocks(spark):
     assert counted == len(found)
 
 
+def test_a_build_for_publishing_stages_fewer_columns_and_gives_the_same_tables(spark):
+    landed = exports(spark, GOLDEN_UNITS, ODD_RENTS + GOLDEN_RENTS)
+    whole, lean = RentalBuild.from_exports(landed), RentalBuild.to_publish(landed)
+    assert not {"file_name", "extracted_at", "firstName", "phone"} & set(lean.rent_rows.columns)
+    assert "extracted_at" in RentalBuild.to_publish(landed, "extracted_at").rent_rows.columns
+    flagged = [flag_rows(b).quarantine.select("source", "line_id", "id", "reasons") for b in (whole, lean)]
+    assert sorted(map(str, flagged[0].collect())) == sorted(map(str, flagged[1].collect())) != []
+    for table, rows in whole.targets().items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, lean.targets()[table].collect()))
+
+
+def test_rows_are_numbered_by_the_counts_of_an_earlier_frame(spark):
+    rows = spark.range(1, 10_001).where("id % 5 != 2")
+    later = rows.withColumn("seen", F.lit(1))
+    held = {"even": F.col("id") % 2 == 0}
+    found = number_where(later, "id", held, rows.withColumn("only_here", F.lit(0))).where("even is not null").orderBy("id").collect()
+    assert [r["even"] for r in found] == list(range(1, len(found) + 1))
+
+
 def test_reports_on_unusual_rentals(spark):
     b = RentalBuild.from_exports(exports(spark, GOLDEN_UNITS, GOLDEN_RENTS + ODD_RENTS))
     assert [r["line_id"] for r in diagnostics.undated_rentals(b).collect()] == [1003]
