@@ -31,21 +31,28 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _number_text(c: Column | str, plain: str, spaced: str) -> Column:
+    """The number a text holds, without the white space around it; NULL for any other text.
+
+    Nearly all texts are plain numbers, which are told by a much faster expression than white space is.
+    """
+    c = _col(c)
+    number = F.regexp_extract(c, spaced, 1)
+    return F.when(c.rlike(plain), c).when(number != "", number)
+
+
 def strict_int(c: Column | str) -> Column:
     """Text to INT: optional white space, optional sign, digits; else NULL (incl. overflow)."""
-    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast("int")
+    return _number_text(c, PLAIN_INTEGER, INTEGER_TEXT).try_cast("int")
 
 
 def strict_bigint(c: Column | str) -> Column:
-    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+    return _number_text(c, PLAIN_INTEGER, INTEGER_TEXT).try_cast("bigint")
 
 
 def strict_double(c: Column | str) -> Column:
     """Text to DOUBLE: optional white space and sign, digits, optional fraction; else NULL."""
-    number = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    return F.when(number != "", number).try_cast("double")
+    return _number_text(c, PLAIN_DECIMAL, DECIMAL_TEXT).try_cast("double")
 
 
 def cast_failed(source: Column | str, result: Column | str) -> Column:
@@ -65,10 +72,14 @@ def money(c: Column | str) -> Column:
 
 
 def money_out_of_range(c: Column | str) -> Column:
-    """True when a non-NULL double does not fit DECIMAL(10,2) after rounding."""
+    """True when a non-NULL double does not fit DECIMAL(10,2) after rounding.
+
+    Only amounts near the limit or beyond it are rounded: no other can reach it.
+    """
     c = _col(c)
     r = rounded_money(c)
-    return c.isNotNull() & (r.isNull() | (F.abs(r) >= F.lit(MONEY_LIMIT)))
+    near = ~(F.abs(c) < F.lit(MONEY_LIMIT - 1))
+    return c.isNotNull() & near & (r.isNull() | (F.abs(r) >= F.lit(MONEY_LIMIT)))
 
 
 def double_text(c: Column | str) -> Column:

@@ -35,17 +35,21 @@ def _axis(parts: Column, letter: str) -> Column:
 
 def unit_dimensions(c: Column | str) -> Column:
     """Struct of width, length and height (DOUBLE, NULL when unresolved) for a size text."""
-    parts = size_parts(c)
-    return F.struct(
-        _axis(parts, "W").alias("unitwidth"),
-        _axis(parts, "L").alias("unitlength"),
-        _axis(parts, "H").alias("unitheight"),
-    )
+
+    def axes(parts: Column) -> Column:
+        return F.struct(
+            _axis(parts, "W").alias("unitwidth"),
+            _axis(parts, "L").alias("unitlength"),
+            _axis(parts, "H").alias("unitheight"),
+        )
+
+    # Inside ``transform`` the text is taken apart once, not once per axis.
+    return F.transform(F.array(size_parts(c)), axes)[0]
 
 
 def dimensions_resolved(size: Column | str, dims: Column | str) -> Column:
     """A NULL size is fine; otherwise all three dimensions must be present."""
     size, dims = _col(size), _col(dims)
-    return size.isNull() | (
-        dims["unitwidth"].isNotNull() & dims["unitlength"].isNotNull() & dims["unitheight"].isNotNull()
+    return size.isNull() | F.forall(
+        F.array(dims), lambda d: d["unitwidth"].isNotNull() & d["unitlength"].isNotNull() & d["unitheight"].isNotNull()
     )

@@ -11,11 +11,14 @@ from stowage.functions.casts import _col
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Anything that is not a Unicode letter, a Unicode digit, an underscore or white space.
 _PUNCTUATION = r"(?U)[^\p{L}\p{Nd}_\s]"
+# Printable ASCII text without a space at either end, which is told much faster than Unicode white space is found.
+_ASCII_STRIPPED = r"^[!-~](?:[ -~]*[!-~])?\z"
 
 
 def strip_space(c: Column | str) -> Column:
     """Remove all leading and trailing Unicode white space; inner space, case and accents stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    c = _col(c)
+    return F.when(c.rlike(_ASCII_STRIPPED), c).otherwise(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
 def clean_phone(c: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +134,9 @@ RENT_ROLL_REASONS = (
 
 
 def _reasons(pairs: list[tuple[str, Column]]) -> Column:
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in pairs]))))
+    """The reasons that hold, sorted; rows without any, which are nearly all, need no array work."""
+    found = F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in pairs]))))
+    return F.when(reduce(lambda a, b: a | b, [cond for _, cond in pairs]), found).otherwise(F.array().cast("array<string>"))
 
 
 def unit_line_reasons(units: DataFrame) -> DataFrame:

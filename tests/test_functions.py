@@ -77,6 +77,20 @@ def test_unit_dimensions(spark, size, expected):
     assert tuple(r) == expected
 
 
+def test_a_size_text_is_taken_apart_once(spark, capsys):
+    lines = spark.createDataFrame([("8x10x12 (HxWxL)",)], "s string")
+    lines.select(dimensions.unit_dimensions("s").alias("d")).select("d.*", dimensions.dimensions_resolved(F.lit("x"), "d")).explain()
+    assert capsys.readouterr().out.count("upper(") == 1
+
+
+def test_white_space_around_numbers_and_names(spark):
+    # Made-up texts with unusual white space.
+    odd = ["\u00a012\u2003", "\n12", "12\n", "+12", "1 2", "\u0661"]
+    assert one_col(spark, odd, casts.strict_int) == [12, 12, 12, 12, None, None]
+    assert one_col(spark, odd, casts.strict_double) == [12.0, 12.0, 12.0, 12.0, None, None]
+    assert one_col(spark, ["\u00a0Zo\u00eb\n", "Ana\n", "A", "~ B ~", ""], text.strip_space) == ["Zo\u00eb", "Ana", "A", "~ B ~", ""]
+
+
 def test_parse_date_layouts_and_order(spark):
     values = ["05/01/2025", "20/03/2025", "Apr 1, 2025", "September 3, 2024", "1 Sep 2024", "20250401",
               "2025-4-1", "2025-12-31 13:45:00", "2025-12-31T13:45:00", "12/31/2025 13:45", "2025/04/02",
