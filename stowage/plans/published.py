@@ -20,11 +20,12 @@ RENTAL_LINES = (
 def rent_roll(run: dict[str, DataFrame]) -> DataFrame:
     """Every contract of a published run with its facility, unit, tenant and invoice."""
     units = run["unit"].join(run["facility"].withColumnRenamed("name", "facility_name"), "facilityid", "left")
+    # Ids and amounts are joined before texts, so that names and emails are shuffled once.
     return (
         run["rentalContract"]
+        .join(run["rentalInvoice"].drop("invoiceid"), "rentalcontractid", "left")
         .join(units.select("unitid", "facility_name", "number", "unittype"), "unitid", "left")
         .join(run["tenant"], "tenantid", "left")
-        .join(run["rentalInvoice"].drop("invoiceid"), "rentalcontractid", "left")
         .select(
             "rentalcontractid", "facility_name", "number", "unittype", "firstname", "lastname", "email", "phone",
             "startdate", "enddate", "currentamountowed", "invoiceduedate", "invoiceamount", "invoicebalance",

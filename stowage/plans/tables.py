@@ -14,7 +14,7 @@ from stowage.functions.casts import blank_to_null, money
 from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key, extend_key, extend_where, number_where
-from stowage.operators.lookup import null_safe_join
+from stowage.operators.lookup import null_safe_join, text_key_join
 from stowage.operators.materialize import materialize
 from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, UNIT
 
@@ -124,14 +124,14 @@ def build_contract(rent_rows: DataFrame, unit: DataFrame, tenant: DataFrame, iss
     """One contract per rent-roll row with a start date text, keyed by file order.
 
     The lookups neither add nor drop rows, so contracts and their invoices (one
-    per readable start date) are numbered together, after them: names, phones and
-    emails are then shuffled once only, to find the tenant.
+    per readable start date) are numbered together, after them.  Names, phones and
+    emails only serve to find the tenant and aren't shuffled.
     """
     dated = rent_rows.where(blank_to_null("rentStartDate").isNotNull()).select(
         "id", "line_id", *UNIT_KEY, *TENANT_KEY, "startdate", "enddate", "monthlyRent", "currentRentOwed"
     )
     keys = {"rentalcontractid": F.lit(True), "invoiceid": F.col("startdate").isNotNull()}
-    let = with_unit_id(with_tenant_id(dated, tenant), unit).drop(*UNIT_KEY, *TENANT_KEY)
+    let = with_unit_id(text_key_join(dated, tenant_lookup(tenant), TENANT_KEY), unit).drop(*UNIT_KEY)
     numbered = number_where(let, "id", keys, dated) if issued is None else extend_where(let, "line_id", "id", keys, issued, dated)
     shaped = numbered.select(
         "rentalcontractid",
