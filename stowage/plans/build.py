@@ -75,9 +75,13 @@ class RentalBuild:
     @classmethod
     def to_publish(cls, exports: Exports, *also: str) -> "RentalBuild":
         """A build that stages only what judging the rows and building the five tables take, and the columns in ``also``."""
+        return cls.to_build(exports, *staging.UNIT_LANDED_TEXT, *staging.RENT_ROLL_LANDED_TEXT, "valid", *also)
+
+    @classmethod
+    def to_build(cls, exports: Exports, *also: str) -> "RentalBuild":
+        """A build that stages only the columns that tables are built from, and those in ``also``."""
         build = cls.from_exports(exports)
-        landed = (*staging.UNIT_LANDED_TEXT, *staging.RENT_ROLL_LANDED_TEXT, "valid")
-        build._staged_columns = (*tables.UNIT_SOURCES, *tables.RENTAL_SOURCES, *landed, *also)
+        build._staged_columns = (*tables.UNIT_SOURCES, *tables.RENTAL_SOURCES, *also)
         return build
 
     # staging -------------------------------------------------------------

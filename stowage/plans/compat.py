@@ -19,7 +19,7 @@ from stowage.functions.dates import next_month_start
 from stowage.functions.dimensions import unit_dimensions
 from stowage.operators.keys import Keyed, assign_dense_key
 from stowage.operators.materialize import materialize
-from stowage.operators.lookup import null_safe_join
+from stowage.operators.lookup import hashed_keys, null_safe_join
 from stowage.plans.tables import UNIT_KEY, facility_lookup, unit_lines
 
 NAME_EMAIL = ["first_clean", "last_clean", "email"]
@@ -56,20 +56,21 @@ def build_unit_compat(units: DataFrame, rent_rows: DataFrame, facility: DataFram
 
 
 def tenants_by_name_and_email(dated: DataFrame, tenant: DataFrame, block: int = 1000) -> DataFrame:
-    """Each row with every tenant of its name and email, NULL equal to NULL.
+    """Each row with every tenant of its name and email, NULL equal to NULL; without the names and emails.
 
     A name and email of more than ``block`` tenants, as when both are missing, is cut
     into parts that each meet its rows in a task of their own.
     """
     tenants = tenant.select(*NAME_EMAIL, "tenantid")
-    crowds = tenants.groupBy(*NAME_EMAIL).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).where("parts > 1")
+    (dated, tenants), people = hashed_keys([dated, tenants], NAME_EMAIL, tenants.select(*NAME_EMAIL).distinct())
+    crowds = tenants.groupBy(*people).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).where("parts > 1")
     if crowds.isEmpty():
-        return null_safe_join(dated, tenants, NAME_EMAIL, "left")
+        return null_safe_join(dated, tenants, people, "left").drop(*people)
     parts = F.coalesce("parts", F.lit(1))
-    dealt = null_safe_join(tenants, crowds, NAME_EMAIL).withColumn("part", F.pmod(F.xxhash64("tenantid"), parts).cast("int")).drop("parts")
-    rows = null_safe_join(dated, crowds, NAME_EMAIL).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    dealt = null_safe_join(tenants, crowds, people).withColumn("part", F.pmod(F.xxhash64("tenantid"), parts).cast("int")).drop("parts")
+    rows = null_safe_join(dated, crowds, people).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
     # Every row gave a tenant, so only parts without tenants find nothing.
-    return null_safe_join(rows, dealt, [*NAME_EMAIL, "part"], "inner").drop("part")
+    return null_safe_join(rows, dealt, [*people, "part"], "inner").drop(*people, "part")
 
 
 def build_contract_compat(rent_rows: DataFrame, tenant: DataFrame, unit_compat: DataFrame) -> Keyed:

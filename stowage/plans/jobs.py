@@ -720,7 +720,7 @@ def target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the landed, staged and built tables, corrected and legacy-compatible."""
-    b = _build(spark, source_dir)
+    b = RentalBuild.to_build(Exports.read(spark, source_dir))
     counts: list[tuple[str, DataFrame]] = [
         (t, read_table(spark, source_dir, t)) for t in (UNIT_EXPORT, RENT_ROLL_EXPORT, EXPORT_LINES, EXPORT_FILES)
     ]

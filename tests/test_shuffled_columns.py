@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage.operators import lookup
-from stowage.plans import migration, published, tables
+from stowage.plans import compat, migration, published, tables
 from stowage.plans.build import RentalBuild
 from tests.rental_rows import GOLDEN_RENTS, GOLDEN_UNITS, exports
 from tests.test_plans import plan_text
@@ -50,6 +50,11 @@ def test_contracts_find_their_tenants_without_moving_emails(spark, monkeypatch,
     assert not moved(tables.build_contract(rows, unit, tenant), "email")
 
 
+def test_legacy_contracts_find_their_tenants_without_moving_emails(spark, no_broadcast):
+    b = RentalBuild.from_exports(exports(spark, GOLDEN_UNITS, GOLDEN_RENTS))
+    assert not moved(compat.tenants_by_name_and_email(b.rent_rows, b.tenant.df), "email")
+
+
 def test_published_rent_roll_shuffles_emails_once(spark, no_broadcast):
     b = RentalBuild.from_exports(exports(spark, GOLDEN_UNITS, GOLDEN_RENTS))
     rentals = published.rent_roll(migration.conformed_targets(b))
@@ -57,3 +62,10 @@ def test_published_rent_roll_shuffles_emails_once(spark, no_broadcast):
     assert sorted((r["email"], r["invoiceamount"]) for r in rentals.collect()) == [
         ("jules@example.org", 40), ("noor@example.org", Decimal("95.75")), ("noor@example.org", 310)
     ]
+
+
+def test_a_build_of_tables_alone_stages_no_landed_texts(spark):
+    landed = exports(spark, GOLDEN_UNITS, GOLDEN_RENTS)
+    lean, whole = RentalBuild.to_build(landed), RentalBuild.from_exports(landed)
+    assert not {"monthly_rent", "phone", "file_name"} & set(lean.rent_rows.columns)
+    assert sorted(lean.contract_compat.df.collect()) == sorted(whole.contract_compat.df.collect())
