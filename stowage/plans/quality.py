@@ -11,6 +11,7 @@ from stowage.functions.casts import blank_to_null, cast_failed, money_out_of_ran
 from stowage.functions.dimensions import dimensions_resolved, unit_dimensions
 from stowage.functions.text import width
 from stowage.operators import audit
+from stowage.operators.materialize import materialize
 from stowage.plans.build import RentalBuild
 from stowage.plans.schema import FACILITY, RENTAL_CONTRACT, RENTAL_INVOICE, TARGET_BY_NAME, TARGETS, UNIT
 from stowage.plans.tables import UNIT_KEY, tenant_output
@@ -160,10 +161,12 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
     """Staged rent-roll rows with every reason they cannot be published.
 
     ``clean_unit_lines`` are the unit lines without any reason; a row whose unit
-    is not among them is an unknown unit.  All other reasons are found before the
-    units are looked up, so that the landed texts they rest on need not be shuffled.
+    is not among them is an unknown unit.  The units that rows name but no line lists
+    are found first: they are few, so the rows need not be shuffled to be told apart.
     """
-    known = clean_unit_lines.select(*UNIT_KEY).distinct().withColumn("__known", F.lit(True))
+    no_unit = F.col("facilityName").isNull() | F.col("unitNumber").isNull()
+    named = rent_rows.where(~no_unit).select(*UNIT_KEY).distinct()
+    unlisted = materialize(named.join(clean_unit_lines.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti"), "unlisted-units")
     number_text = blank_to_null("unit_number")
 
     def too_long(c: str, n: int) -> Column:
@@ -182,9 +185,10 @@ def rent_row_reasons(rent_rows: DataFrame, clean_unit_lines: DataFrame) -> DataF
             ("phone_too_long", too_long("phone_clean", 20)),
         ]
     )
-    rows = rent_rows.withColumn("reasons", reasons).join(known, UNIT_KEY, "left")
+    rows = rent_rows.withColumn("reasons", reasons).join(unlisted.withColumn("__unlisted", F.lit(True)), UNIT_KEY, "left")
     with_unknown = F.array_sort(F.array_append("reasons", F.lit("unknown_unit")))
-    return rows.withColumn("reasons", F.when(F.col("__known").isNull(), with_unknown).otherwise(F.col("reasons"))).drop("__known")
+    unknown = no_unit | F.col("__unlisted").isNotNull()
+    return rows.withColumn("reasons", F.when(unknown, with_unknown).otherwise(F.col("reasons"))).drop("__unlisted")
 
 
 def quarantine(units_flagged: DataFrame, rents_flagged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowage.operators import lookup
-from stowage.plans import compat, migration, published, tables
+from stowage.plans import compat, migration, published, quality, tables
 from stowage.plans.build import RentalBuild
 from tests.rental_rows import GOLDEN_RENTS, GOLDEN_UNITS, exports
 from tests.test_plans import plan_text
@@ -55,6 +55,19 @@ def test_legacy_contracts_find_their_tenants_without_moving_emails(spark, no_bro
     assert not moved(compat.tenants_by_name_and_email(b.rent_rows, b.tenant.df), "email")
 
 
+def test_unlisted_units_are_found_without_shuffling_the_rows(spark, no_broadcast):
+    b = RentalBuild.from_exports(exports(spark, GOLDEN_UNITS, GOLDEN_RENTS))
+    many = spark.range(3000).select(F.lit("Made-up Hall").alias("facilityName"), F.col("id").cast("int").alias("unitNumber"))
+    listed = b.units.select("facilityName", "unitNumber").unionByName(many)
+    rows = b.rent_rows
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    found = quality.rent_row_reasons(rows, listed)
+    assert not moved(found, "email")
+    named = {(r["facilityName"], r["unitNumber"]) for r in listed.collect()}
+    for r in found.collect():
+        assert ("unknown_unit" in r["reasons"]) == ((r["facilityName"], r["unitNumber"]) not in named)
+
+
 def test_published_rent_roll_shuffles_emails_once(spark, no_broadcast):
     b = RentalBuild.from_exports(exports(spark, GOLDEN_UNITS, GOLDEN_RENTS))
     rentals = published.rent_roll(migration.conformed_targets(b))
