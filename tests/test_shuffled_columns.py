@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.operators import lookup
+from stowage.operators import keys, lookup
 from stowage.plans import compat, migration, published, quality, tables
 from stowage.plans.build import RentalBuild
 from tests.rental_rows import GOLDEN_RENTS, GOLDEN_UNITS, exports
@@ -77,6 +77,16 @@ def test_published_rent_roll_shuffles_emails_once(spark, no_broadcast):
     ]
 
 
+def test_copies_of_a_line_are_dropped_without_grouping_its_texts(spark, monkeypatch):
+    seen = []
+    write = keys.materialize
+    monkeypatch.setattr(keys, "materialize", lambda df, label: seen.append(plan_text(df)) or write(df, label))
+    df = spark.createDataFrame([(i // 3, f"r{i // 3}") for i in range(30)], "line_id bigint, t string")
+    got = keys.assign_dense_key(df, ["line_id"], "id", dedup_on=["line_id"])
+    assert sorted(tuple(r) for r in got.df.select("line_id", "t", "id").collect()) == [(i, f"r{i}", i + 1) for i in range(10)]
+    assert "SortAggregate" not in seen[0]
+
+
 def test_a_build_of_tables_alone_stages_no_landed_texts(spark):
     landed = exports(spark, GOLDEN_UNITS, GOLDEN_RENTS)
     lean, whole = RentalBuild.to_build(landed), RentalBuild.from_exports(landed)
